@@ -37,10 +37,11 @@ def rep_scorecard(wh: Warehouse, year: int = 2024, min_sales: int = 10,
     """
     sales = _year_sales(wh, [year]).join(
         wh.dim_product.select("product_id", "product_category"), "product_id")
-    stats = sales.agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_sum"),
-                      F.stddev_pop(F.col("total_amount").cast("double")).alias("_sigma"))
-    # one row of statistics; broadcasting it is always safe
-    scored = sales.crossJoin(F.broadcast(stats)).withColumns({
+    stats = (sales.groupBy("year")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_sum"),
+                  F.stddev_pop(F.col("total_amount").cast("double")).alias("_sigma")))
+    # one row of statistics per year: broadcasting it is always safe
+    scored = sales.join(F.broadcast(stats), "year").withColumns({
         "_high": (F.col("total_amount") * F.col("_n")) > (F.col("_sum") * 2),
         "_ratio": F.when(F.col("total_amount") != 0,
                          F.col("profit_margin").cast("double")

@@ -2,8 +2,9 @@
 
 Each function takes a :class:`Warehouse` and returns a lazy DataFrame.  Year
 parameters become a ``date_id`` range, so the filter reaches the fact scan;
-the small dimensions join by broadcast, and facts are aggregated by key
-before names are attached.
+the calendar (bounded by its date range) joins by broadcast, other
+dimensions as the planner's size check decides, and facts are aggregated by
+key before names are attached.
 """
 
 from __future__ import annotations
