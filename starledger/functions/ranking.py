@@ -83,8 +83,9 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     """
     keyed = global_rank(df, [F.col(g).asc_nulls_first() for g in groups] + list(order),
                         "_grank", partitions=partitions)
-    firsts = keyed.groupBy(*groups).agg(F.min("_grank").alias("_gfirst"))
-    return (keyed.join(firsts, [keyed[g].eqNullSafe(firsts[g]) for g in groups])
-            .select(*[keyed[c] for c in keyed.columns], firsts["_gfirst"])
+    firsts = keyed.groupBy(*groups).agg(F.min("_grank").alias("_gfirst")).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_gfirst")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    return (keyed.join(firsts, cond)
             .withColumn(rank_col, F.col("_grank") - F.col("_gfirst") + 1)
-            .drop("_grank", "_gfirst"))
+            .drop("_grank", "_gfirst", *[f"_g{i}" for i in range(len(groups))]))

@@ -9,13 +9,25 @@ checkpoint folder unless given another location.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.functions.calendar import calendar_dimension
+from starledger.operators import integrity, scd
+from starledger.operators.cleaning import (distinct_events, distinct_feedback, distinct_sales,
+                                           drop_copies)
+from starledger.plans import billing, models, usage
 from starledger.plans import customers as cust
 from starledger.plans import reps
+from starledger.plans import revenue as rev
 from starledger.plans import sales
+from starledger.plans import synthetic as synth
+from starledger.session import checkpoint_dir
 from starledger.sources import warehouse as whm
+from starledger.streaming import ingest
+from starledger.streaming import usage_stream as stream
 from starledger.sources.raw import RawTables
 from starledger.sources.warehouse import Warehouse
 
@@ -84,3 +96,407 @@ def table_row_counts_job(spark: SparkSession, location: str) -> DataFrame:
 
 def sales_summary_view_job(spark: SparkSession, location: str) -> DataFrame:
     return whm.sales_summary_view(_wh(spark, location))
+
+
+# --- shared inputs --------------------------------------------------------------
+
+def _raw(spark: SparkSession, location: str) -> RawTables:
+    return RawTables(spark, location)
+
+
+def _sales(raw: RawTables) -> DataFrame:
+    return distinct_sales(raw.fact_sales)
+
+
+def _events(raw: RawTables) -> DataFrame:
+    return distinct_events(raw.fact_usage)
+
+
+def _feedback(raw: RawTables) -> DataFrame:
+    return distinct_feedback(raw.fact_feedback)
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _cols(df: DataFrame, names: str) -> DataFrame:
+    return df.select(*[c.strip() for c in names.split(",")])
+
+
+# --- sales reports ----------------------------------------------------------------
+
+def daily_sales_rollup_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write the daily rollup, then refresh the months touched by late sales
+    (those arriving 30+ days after their sale day), and read it back."""
+    raw = _raw(spark, location)
+    sales = _sales(raw)
+    target = _out(spark, "daily_sales_rollup")
+    rev.write_daily_rollup(sales, raw.dim_product, target)
+    late = sales.where(F.datediff(F.to_date("created_at"), F.col("sale_date")) > 30)
+    rev.write_daily_rollup(sales, raw.dim_product, target, touched_days=late.select("sale_date"))
+    return rev.read_daily_rollup(spark, target)
+
+
+def store_type_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.store_type_revenue(_sales(raw), raw.dim_store),
+                 "year, store_type, stores, sales, revenue, share_pct")
+
+
+def supplier_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.supplier_revenue(_sales(raw), raw.dim_product, raw.dim_supplier),
+                 "supplier_id, supplier_name, rating, products_sold, sales, revenue, profit")
+
+
+def brand_region_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.brand_region_revenue(_sales(raw), raw.dim_product, raw.dim_customer),
+                 "region, brand, customers, sales, revenue, brand_rank")
+
+
+def weekend_holiday_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.weekend_holiday_sales(spark, _sales(raw), raw.holiday_dates),
+                 "year, day_kind, days, sales, revenue, revenue_per_day")
+
+
+def fiscal_quarter_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.fiscal_quarter_revenue(_sales(raw), raw.dim_product),
+                 "fiscal_year, fiscal_quarter, product_category, sales, revenue, profit")
+
+
+def discount_band_margin_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.discount_band_margin(_sales(raw), raw.dim_product),
+                 "product_category, discount_band, sales, revenue, profit, margin_pct")
+
+
+def new_vs_returning_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(rev.new_vs_returning_revenue(_sales(_raw(spark, location))),
+                 "month, new_customers, new_revenue, returning_customers, returning_revenue")
+
+
+def customer_rfm_scores_job(spark: SparkSession, location: str) -> DataFrame:
+    return rev.customer_rfm_scores(_sales(_raw(spark, location)))
+
+
+def customer_spend_quartiles_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(rev.customer_spend_quartiles(_sales(_raw(spark, location))),
+                 "customer_id, total_spent, quartile")
+
+
+def rep_commission_by_month_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.rep_commission_by_month(_sales(raw), raw.dim_sales_rep),
+                 "sales_rep_id, month, sales, revenue, commission_rate, commission")
+
+
+def year_over_year_category_growth_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.year_over_year_category_growth(_sales(raw), raw.dim_product),
+                 "product_category, year, revenue, previous_year_revenue, yoy_pct")
+
+
+def inactive_catalog_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(rev.inactive_catalog_sales(_sales(raw), raw.dim_product, raw.dim_sales_rep),
+                 "year, inactive_product_sales, inactive_product_revenue, inactive_rep_sales, "
+                 "inactive_rep_revenue")
+
+
+def customer_revenue_concentration_job(spark: SparkSession, location: str) -> DataFrame:
+    return rev.customer_revenue_concentration(_sales(_raw(spark, location)))
+
+
+def hourly_sales_pattern_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(rev.hourly_sales_pattern(_sales(_raw(spark, location))),
+                 "day_of_week, hour, sales, revenue, avg_sale")
+
+
+def late_sales_report_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(rev.late_sales_report(_sales(_raw(spark, location))),
+                 "arrival_month, lag_bucket, sales, revenue")
+
+
+def daily_revenue_anomalies_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return rev.daily_revenue_anomalies(_sales(raw), raw.dim_product)
+
+
+def approx_distinct_buyers_per_product_job(spark: SparkSession, location: str) -> DataFrame:
+    return rev.approx_distinct_buyers_per_product(_sales(_raw(spark, location)))
+
+
+def approx_sale_amount_quantiles_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return rev.approx_sale_amount_quantiles(_sales(raw), raw.dim_product)
+
+
+def sample_sales_by_category_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return rev.sample_sales_by_category(_sales(raw), raw.dim_product)
+
+
+def rep_team_rollup_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return rev.rep_team_rollup(raw.dim_sales_rep, _sales(raw))
+
+
+# --- product usage and billing -----------------------------------------------------
+
+def events_per_dau_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.events_per_dau(_events(_raw(spark, location)))
+
+
+def approx_daily_active_customers_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.approx_daily_active_customers(_raw(spark, location).fact_usage)
+
+
+def monthly_active_customers_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(usage.monthly_active_customers(_events(_raw(spark, location))),
+                 "month, active_users, new_users, retained_users, resurrected_users")
+
+
+def platform_usage_mix_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(usage.platform_usage_mix(_events(_raw(spark, location))),
+                 "month, platform, events, users, share_pct")
+
+
+def usage_anomalies_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.usage_anomalies(_events(_raw(spark, location)))
+
+
+def usage_sessions_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(usage.usage_sessions(_events(_raw(spark, location))),
+                 "customer_id, session_start, session_end, events, features, duration_seconds")
+
+
+def feature_adoption_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.feature_adoption(raw.dim_customer, _events(raw))
+
+
+def weekly_feature_retention_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.weekly_feature_retention(_events(_raw(spark, location)))
+
+
+def retention_30_60_90_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(usage.retention_30_60_90(raw.dim_customer, _events(raw)),
+                 "signup_month, horizon_days, eligible_users, retained_users, retention_rate")
+
+
+def declining_usage_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.declining_usage(_events(_raw(spark, location)))
+
+
+def usage_rating_correlation_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.usage_rating_correlation(_events(raw), _feedback(raw))
+
+
+def lowest_rated_features_job(spark: SparkSession, location: str) -> DataFrame:
+    return usage.lowest_rated_features(_feedback(_raw(spark, location)))
+
+
+def feature_rating_trend_job(spark: SparkSession, location: str) -> DataFrame:
+    return _cols(usage.feature_rating_trend(_feedback(_raw(spark, location))),
+                 "feature_id, month, ratings, avg_rating, previous_avg, change")
+
+
+def feature_usage_by_plan_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.feature_usage_by_plan(_events(raw), raw.fact_upgrades)
+
+
+def upgrade_triggers_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.upgrade_triggers(raw.fact_upgrades, _events(raw))
+
+
+def arpu_by_region_plan_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.arpu_by_region_plan(raw.dim_customer, raw.fact_payments, raw.fact_upgrades)
+
+
+def adoption_speed_segments_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return usage.adoption_speed_segments(raw.dim_customer, _events(raw), raw.fact_payments)
+
+
+def customer_profile_job(spark: SparkSession, location: str) -> DataFrame:
+    """Build the wide customer profile, write it, and read it back."""
+    raw = _raw(spark, location)
+    profile = usage.customer_profile(raw.dim_customer, _sales(raw), _events(raw),
+                                     raw.fact_upgrades, raw.fact_payments, _feedback(raw))
+    target = _out(spark, "customer_profile")
+    profile.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def plan_mrr_by_month_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(billing.plan_mrr_by_month(raw.fact_payments, raw.fact_upgrades),
+                 "month, plan, paying_customers, payments, mrr")
+
+
+def payment_retry_recovery_job(spark: SparkSession, location: str) -> DataFrame:
+    return billing.payment_retry_recovery(_raw(spark, location).fact_payments)
+
+
+def revenue_decomposition_job(spark: SparkSession, location: str) -> DataFrame:
+    return billing.revenue_decomposition(_raw(spark, location).fact_payments)
+
+
+# --- models -----------------------------------------------------------------------
+
+def churn_propensity_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return models.churn_propensity(raw.dim_customer, _events(raw), raw.fact_payments,
+                                   raw.fact_upgrades, _feedback(raw))
+
+
+def monthly_revenue_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return models.monthly_revenue_forecast(_sales(raw), raw.dim_product)
+
+
+def customer_segments_kmeans_job(spark: SparkSession, location: str) -> DataFrame:
+    return models.customer_segments_kmeans(_sales(_raw(spark, location)))
+
+
+# --- integrity and loading ------------------------------------------------------------
+
+_CHECKED = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep", "dim_customer",
+            "fact_sales")
+
+
+def _checked_tables(raw: RawTables) -> dict[str, DataFrame]:
+    return {name: raw[name] for name in _CHECKED}
+
+
+def check_not_null_job(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_not_null(_checked_tables(_raw(spark, location)))
+
+
+def check_unique_job(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_unique(_checked_tables(_raw(spark, location)))
+
+
+def check_foreign_keys_job(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_foreign_keys(_checked_tables(_raw(spark, location)))
+
+
+def check_domains_job(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_domains(_checked_tables(_raw(spark, location)))
+
+
+def derive_profit_job(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.derive_profit(_raw(spark, location).fact_sales)
+
+
+def assign_surrogate_keys_job(spark: SparkSession, location: str) -> DataFrame:
+    sales = _raw(spark, location).fact_sales
+    return _cols(integrity.assign_surrogate_keys(
+        sales, "sale_id", [F.col("created_at").asc(), F.col("sale_id").asc()], start=1),
+        "sale_id, seq")
+
+
+def quarantine_invalid_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write valid sales and the quarantine to separate tables; return the quarantine."""
+    raw = _raw(spark, location)
+    valid, quarantined = integrity.quarantine_invalid_sales(
+        raw.fact_sales, raw.dim_product, raw.dim_customer, raw.dim_store, raw.dim_sales_rep)
+    target = _out(spark, "sales_validation")
+    valid.write.mode("overwrite").parquet(f"{target}/valid")
+    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def dedupe_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write one row per sale and return how many copies of each arrived."""
+    raw = _raw(spark, location)
+    target = _out(spark, "sales_deduplicated")
+    drop_copies(raw.fact_sales, "sale_id").write.mode("overwrite").parquet(target)
+    return integrity.sale_copies(raw.fact_sales)
+
+
+def upsert_customers_job(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the change feed into dim_customer, write it, and read it back."""
+    raw = _raw(spark, location)
+    target = _out(spark, "dim_customer_merged")
+    scd.upsert_customers(raw.dim_customer, raw.customer_updates).write.mode(
+        "overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def customer_history_scd2_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    target = _out(spark, "customer_history")
+    scd.customer_history(raw.dim_customer, raw.customer_updates).write.mode(
+        "overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+# --- streams and incremental loads -------------------------------------------------------
+
+def usage_hourly_counts_stream_job(spark: SparkSession, location: str) -> DataFrame:
+    base = _out(spark, "usage_hourly_counts")
+    return stream.run_hourly_feature_counts(spark, location, f"{base}/table", f"{base}/checkpoint")
+
+
+def sales_stream_running_totals_job(spark: SparkSession, location: str) -> DataFrame:
+    base = _out(spark, "sales_daily_totals")
+    return stream.run_daily_sales_totals(spark, location, f"{base}/table", f"{base}/checkpoint")
+
+
+def ingest_usage_events_job(spark: SparkSession, location: str) -> DataFrame:
+    base = _out(spark, "usage_events")
+    return ingest.ingest_usage_events(spark, location, f"{base}/table", f"{base}/checkpoint")
+
+
+def ingest_sales_incremental_job(spark: SparkSession, location: str) -> DataFrame:
+    base = _out(spark, "sales_incremental")
+    ingest.ingest_sales_incremental(spark, _raw(spark, location).fact_sales,
+                                    f"{base}/table", f"{base}/progress")
+    return ingest.read_ingested_sales(spark, f"{base}/table")
+
+
+# --- synthetic data ----------------------------------------------------------------
+
+def _domains(raw: RawTables) -> dict[str, list[str]]:
+    """Free-text value lists observed in the given dimensions (small, bounded)."""
+    def values(df, col):
+        return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
+                .orderBy(col).collect()]
+    return {"category": values(raw.dim_product, "product_category"),
+            "brand": values(raw.dim_product, "brand"),
+            "country": values(raw.dim_customer, "country"),
+            "region": values(raw.dim_customer, "region"),
+            "territory": values(raw.dim_sales_rep, "territory"),
+            "industry": values(raw.dim_customer, "industry")}
+
+
+def _sizes(raw: RawTables) -> dict[str, int]:
+    return {name: raw[name].count() for name in
+            ("dim_supplier", "dim_product", "dim_customer", "dim_store", "dim_sales_rep")}
+
+
+def synthesize_dimensions_job(spark: SparkSession, location: str) -> DataFrame:
+    """Generate dimensions the size of the given ones; return the customers."""
+    raw = _raw(spark, location)
+    dims = synth.synthesize_dimensions(spark, _sizes(raw), _domains(raw))
+    return dims["dim_customer"]
+
+
+def synthesize_sales_job(spark: SparkSession, location: str) -> DataFrame:
+    """Generate forty sales per given customer over generated dimensions
+    drawn from the given products, reps, customers and stores."""
+    raw = _raw(spark, location)
+    rows = raw.dim_customer.count() * 40
+    return synth.synthesize_sales(raw.dim_product, raw.dim_customer, raw.dim_store,
+                                  raw.dim_sales_rep, rows)
