@@ -56,3 +56,18 @@ def distinct_feedback(fact_feedback: DataFrame) -> DataFrame:
 def normalise_platform(col) -> F.Column:
     """'Web', 'WEB ' and 'web' are one platform."""
     return F.lower(F.trim(col))
+
+
+# DuckDB text of the cleaned inputs, a WITH prefix for reference SQL in tests:
+# sales (one row per sale_id, filled measures, sale_date), events (one row per
+# event_id) and feedback (one row per feedback_id).
+DISTINCT_INPUTS_SQL = """
+WITH sales AS (
+  SELECT DISTINCT ON (sale_id) * REPLACE (
+           coalesce(discount_amount, 0.00) AS discount_amount,
+           coalesce(profit_margin, total_amount - cost_of_goods) AS profit_margin),
+         CAST(DATE '2020-01-01' + CAST(date_id - 1 AS INTEGER) AS DATE) AS sale_date
+  FROM fact_sales),
+events AS (SELECT DISTINCT ON (event_id) * FROM fact_usage),
+feedback AS (SELECT DISTINCT ON (feedback_id) * FROM fact_feedback)
+"""

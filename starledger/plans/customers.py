@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from starledger.functions.calendar import day_from_id
 from starledger.functions.money import half_up_ratio
+from starledger.functions.money import sql_half_up_ratio as _r
 from starledger.functions.ranking import ntile
 from starledger.plans.sales import mean_6dp
+from starledger.sources.warehouse import VALIDATED_WAREHOUSE_SQL as _WH
 from starledger.sources.warehouse import Warehouse
 
 
@@ -148,3 +150,84 @@ def clv_churn_risk(wh: Warehouse, as_of="2025-01-01", margin="0.3", min_orders:
                  "customer_id")
         .drop("quartile"))
     return out.limit(limit) if limit is not None else out
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+
+CUSTOMER_TYPE_SUMMARY_SQL = _WH + f"""
+SELECT c.customer_type, count(DISTINCT s.customer_id) AS customer_count,
+       CAST({_r('sum(s.total_amount)', 'count(*)', out_scale=6)} AS DECIMAL(16,6))
+         AS avg_order_value,
+       count(*) AS total_orders, sum(s.total_amount) AS total_revenue
+FROM wh_sales s JOIN wh_customer c USING (customer_id)
+GROUP BY c.customer_type ORDER BY avg_order_value DESC
+"""
+
+CUSTOMER_VALUE_SEGMENTS_SQL = _WH + f"""
+SELECT customer_type, customer_segment, count(*) AS customer_count,
+       {_r('sum(spent)', 'count(*)')} AS avg_spent_in_segment,
+       {_r('count(*)', 'sum(count(*)) OVER ()', 100, 0)} AS percentage_of_total
+FROM (SELECT c.customer_type, sum(s.total_amount) AS spent,
+             CASE WHEN sum(s.total_amount) > 10000 THEN 'High Value'
+                  WHEN sum(s.total_amount) >= 5000 THEN 'Medium Value'
+                  ELSE 'Low Value' END AS customer_segment
+      FROM wh_sales s JOIN wh_customer c USING (customer_id)
+      GROUP BY c.customer_id, c.customer_type)
+GROUP BY customer_type, customer_segment
+ORDER BY customer_type, CASE customer_segment WHEN 'High Value' THEN 1
+                                              WHEN 'Medium Value' THEN 2 ELSE 3 END
+"""
+
+COHORT_RETENTION_SQL = _WH + f"""
+, cohorts AS (
+  SELECT customer_id, strftime(acquisition_date, '%Y-%m') AS cohort_month,
+         year(acquisition_date) * 12 + month(acquisition_date) AS acq_m
+  FROM wh_customer WHERE acquisition_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+cells AS (
+  SELECT c.cohort_month, CAST(d.year * 12 + d.month - c.acq_m AS INTEGER)
+           AS months_since_acquisition, count(DISTINCT s.customer_id) AS active_customers
+  FROM wh_sales s JOIN wh_date d USING (date_id) JOIN cohorts c USING (customer_id)
+  WHERE d.year * 12 + d.month - c.acq_m <= 12
+  GROUP BY ALL)
+SELECT cohort_month, cohort_size, months_since_acquisition, active_customers,
+       {_r('active_customers', 'cohort_size', 100, 0)} AS retention_rate
+FROM cells JOIN sizes USING (cohort_month)
+ORDER BY cohort_month, months_since_acquisition
+LIMIT 50
+"""
+
+CLV_CHURN_RISK_SQL = _WH + f"""
+, per AS (
+  SELECT s.customer_id, c.customer_name, c.customer_type, count(*) AS total_orders,
+         sum(s.total_amount) AS spent, min(d.full_date) AS first_day, max(d.full_date) AS last_day
+  FROM wh_sales s JOIN wh_customer c USING (customer_id) JOIN wh_date d USING (date_id)
+  GROUP BY ALL HAVING count(*) >= 2),
+scored AS (
+  SELECT *, ntile(4) OVER (ORDER BY spent, customer_id) AS quartile,
+         CAST(DATE '2025-01-01' - last_day AS INTEGER) AS idle
+  FROM per),
+labelled AS (
+  SELECT customer_id, customer_name, customer_type, total_orders,
+         CAST(spent AS DECIMAL(22,2)) AS total_spent,
+         {_r('spent', 'total_orders')} AS avg_order_value,
+         CAST(last_day - first_day AS INTEGER) AS customer_lifespan_days,
+         idle AS days_since_last_purchase,
+         CAST(round(spent * 0.3, 2) AS DECIMAL(38,2)) AS calculated_clv,
+         CASE WHEN idle > 180 THEN 'High Risk' WHEN idle > 90 THEN 'Medium Risk'
+              ELSE 'Low Risk' END AS churn_risk,
+         CASE quartile WHEN 4 THEN 'VIP' WHEN 3 THEN 'High Value' WHEN 2 THEN 'Medium Value'
+              ELSE 'Low Value' END AS customer_segment,
+         quartile
+  FROM scored)
+SELECT * EXCLUDE (quartile),
+       CASE WHEN quartile = 4 AND churn_risk = 'High Risk' THEN 'URGENT - High Value at Risk'
+            WHEN quartile = 4 AND churn_risk = 'Medium Risk' THEN 'High Priority'
+            WHEN quartile >= 3 AND churn_risk <> 'Low Risk' THEN 'Medium Priority'
+            ELSE 'Low Priority' END AS retention_priority
+FROM labelled
+WHERE calculated_clv > 500
+ORDER BY calculated_clv DESC, days_since_last_purchase DESC, customer_id
+LIMIT 100
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.money import half_up_ratio
+from starledger.functions.money import sql_half_up_ratio as _r
 from starledger.plans.sales import _year_sales, mean_6dp
+from starledger.sources.warehouse import VALIDATED_WAREHOUSE_SQL as _WH
 from starledger.sources.warehouse import Warehouse
 
 
@@ -84,3 +86,58 @@ def rep_scorecard(wh: Warehouse, year: int = 2024, min_sales: int = 10,
                     "sales_rep_id", "product_category")
            .drop("sales_rep_id"))
     return out.limit(limit) if limit is not None else out
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+
+TOP_SALES_REPS_SQL = _WH + f"""
+SELECT r.rep_name, r.territory, r.performance_tier, sum(s.total_amount) AS total_revenue,
+       count(*) AS total_sales,
+       CAST({_r('sum(s.total_amount)', 'count(*)', out_scale=6)} AS DECIMAL(16,6))
+         AS avg_deal_size,
+       sum(s.profit_margin) AS total_profit
+FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_rep r USING (sales_rep_id)
+WHERE d.year = 2024 AND r.is_active
+GROUP BY r.sales_rep_id, r.rep_name, r.territory, r.performance_tier
+ORDER BY total_revenue DESC, r.sales_rep_id
+LIMIT 10
+"""
+
+REP_SCORECARD_SQL = _WH + f"""
+, yr AS (
+  SELECT s.*, p.product_category
+  FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_product p USING (product_id)
+  JOIN wh_rep r USING (sales_rep_id)
+  WHERE d.year = 2024),
+st AS (SELECT count(*) AS n, sum(total_amount) AS total,
+              stddev_pop(CAST(total_amount AS DOUBLE)) AS sigma FROM yr),
+g AS (
+  SELECT yr.sales_rep_id, yr.product_category, count(*) AS sales_count,
+         sum(total_amount) AS total_revenue,
+         avg(CASE WHEN total_amount <> 0 THEN CAST(profit_margin AS DOUBLE)
+                  / CAST(total_amount AS DOUBLE) END) AS mean_ratio,
+         count(*) FILTER (WHERE total_amount * st.n > 2 * st.total) AS high_value_deals,
+         CASE WHEN any_value(st.sigma) <> 0 THEN
+           (CAST(sum(total_amount) AS DOUBLE) / count(*)
+            - CAST(any_value(st.total) AS DOUBLE) / any_value(st.n)) / any_value(st.sigma)
+         END AS z
+  FROM yr, st GROUP BY 1, 2)
+SELECT r.rep_name, r.territory, r.performance_tier, g.product_category, g.sales_count,
+       g.total_revenue, {_r('g.total_revenue', 'g.sales_count')} AS avg_deal_size,
+       round(g.mean_ratio * 100, 2) AS avg_profit_margin_pct,
+       round(g.z, 2) AS performance_z_score, g.high_value_deals,
+       CASE WHEN g.z > 1.5 AND g.high_value_deals > 5 THEN 'Top Performer'
+            WHEN g.z > 0.5 THEN 'Above Average' WHEN g.z > -0.5 THEN 'Average'
+            ELSE 'Below Average' END AS performance_rating,
+       CASE WHEN g.z < -1 AND r.performance_tier IS NOT NULL AND r.performance_tier <> 'Trainee'
+              THEN 'Needs coaching and support'
+            WHEN g.high_value_deals = 0 THEN 'Focus on enterprise deals'
+            WHEN g.mean_ratio < 0.1 THEN 'Improve pricing strategy'
+            ELSE 'Continue current approach' END AS recommendation
+FROM g JOIN wh_rep r USING (sales_rep_id)
+WHERE g.sales_count >= 10
+ORDER BY g.total_revenue DESC, performance_z_score DESC NULLS LAST, r.sales_rep_id,
+         g.product_category
+LIMIT 50
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import year_id_range
-from starledger.functions.money import half_up_ratio
-from starledger.sources.warehouse import Warehouse
+from starledger.functions.money import half_up_ratio, sql_half_up_ratio
+from starledger.sources.warehouse import VALIDATED_WAREHOUSE_SQL, Warehouse
 
 
 def _year_sales(wh: Warehouse, years: Sequence[int]) -> DataFrame:
@@ -95,3 +95,68 @@ def category_dashboard(wh: Warehouse, years: Sequence[int] = (2023, 2024)) -> Da
         half_up_ratio("monthly_revenue", F.sum("monthly_revenue").over(month_total),
                       factor=100, num_scale=2, den_scale=2).alias("pct_of_monthly_total"))
         .orderBy("product_category", "year", "month"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _sql_ratio(num: str, den: str, factor: int = 1, num_scale: int = 2, den_scale: int = 0,
+               out_scale: int = 2) -> str:
+    return sql_half_up_ratio(num, den, factor, num_scale, den_scale, out_scale)
+
+
+def _wh_sql() -> str:
+    return VALIDATED_WAREHOUSE_SQL
+
+
+TOP_PRODUCTS_SQL = _wh_sql() + """
+SELECT p.product_name, sum(s.total_amount) AS total_revenue, count(*) AS total_transactions
+FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_product p USING (product_id)
+WHERE d.year = 2024
+GROUP BY p.product_id, p.product_name
+ORDER BY total_revenue DESC, p.product_id
+LIMIT 20
+"""
+
+MONTHLY_SALES_TREND_SQL = _wh_sql() + f"""
+SELECT month, month_name, count(*) AS total_transactions,
+       sum(total_amount) AS monthly_revenue,
+       CAST({_sql_ratio('sum(total_amount)', 'count(*)', out_scale=6)} AS DECIMAL(16,6))
+         AS avg_transaction_value
+FROM wh_sales JOIN wh_date USING (date_id)
+WHERE year = 2024
+GROUP BY month, month_name ORDER BY month
+"""
+
+QUARTERLY_CATEGORY_GROWTH_SQL = _wh_sql() + f"""
+SELECT product_category, year, quarter, quarterly_revenue, previous_quarter_revenue,
+       {_sql_ratio('quarterly_revenue - previous_quarter_revenue', 'previous_quarter_revenue',
+                   100, 2, 2)} AS growth_rate_percent
+FROM (
+  SELECT *, lag(quarterly_revenue) OVER (PARTITION BY product_category ORDER BY year, quarter)
+            AS previous_quarter_revenue
+  FROM (SELECT p.product_category, d.year, d.quarter, sum(s.total_amount) AS quarterly_revenue
+        FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_product p USING (product_id)
+        GROUP BY ALL))
+ORDER BY product_category, year, quarter
+"""
+
+CATEGORY_DASHBOARD_SQL = _wh_sql() + f"""
+SELECT product_category, year, month, month_name, monthly_revenue,
+       sum(monthly_revenue) OVER (PARTITION BY product_category ORDER BY year, month
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS running_total,
+       {_sql_ratio('sum(monthly_revenue) OVER (PARTITION BY product_category ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)',
+                   'count(*) OVER (PARTITION BY product_category ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')}
+         AS three_month_avg,
+       CAST(row_number() OVER (PARTITION BY product_category
+                               ORDER BY monthly_revenue DESC, year, month) AS INTEGER)
+         AS performance_rank,
+       {_sql_ratio('monthly_revenue', 'sum(monthly_revenue) OVER (PARTITION BY year, month)', 100, 2, 2)}
+         AS pct_of_monthly_total
+FROM (SELECT p.product_category, d.year, d.month, d.month_name,
+             sum(s.total_amount) AS monthly_revenue
+      FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_product p USING (product_id)
+      WHERE d.year IN (2023, 2024)
+      GROUP BY ALL)
+ORDER BY product_category, year, month
+"""

@@ -331,3 +331,123 @@ def sales_summary_view(wh: Warehouse, view_name: str = "v_sales_summary") -> Dat
                   "s.unit_price", "s.total_amount", "s.profit_margin"))
     df.createOrReplaceTempView(view_name)
     return df
+
+
+def _sql_len_ok(table: str) -> str:
+    return " AND ".join(f"coalesce(length({c}) <= {n}, true)"
+                        for c, n in MAX_LENGTHS.get(table, {}).items())
+
+
+def _sql_required(table: str) -> str:
+    return " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS[table])
+
+
+def _sql_enum_ok(table: str) -> str:
+    parts = []
+    for (t, c), domain in ENUM_DOMAINS.items():
+        if t == table:
+            values = ", ".join(f"'{v}'" for v in domain)
+            parts.append(f"({c} IS NULL OR {c} IN ({values}))")
+    return " AND ".join(parts) if parts else "true"
+
+
+def _sql_canon(table: str, col: str) -> str:
+    cases = " ".join(f"WHEN '{v.upper()}' THEN '{v}'" for v in ENUM_DOMAINS[(table, col)])
+    return f"CASE upper(trim({col})) {cases} ELSE {col} END AS {col}"
+
+
+# DuckDB text of the validated warehouse (a WITH prefix): wh_supplier,
+# wh_product, wh_customer, wh_store, wh_rep, wh_date and wh_sales hold the
+# rows load_warehouse accepts.  Reference SQL for tests of the analyses.
+VALIDATED_WAREHOUSE_SQL = f"""
+WITH wh_supplier AS (
+  SELECT * FROM dim_supplier
+  WHERE {_sql_required('dim_supplier')} AND {_sql_len_ok('dim_supplier')}),
+wh_product AS (
+  SELECT * FROM dim_product
+  WHERE {_sql_required('dim_product')} AND {_sql_len_ok('dim_product')}
+    AND (supplier_id IS NULL OR supplier_id IN (SELECT supplier_id FROM wh_supplier))),
+wh_customer0 AS (
+  SELECT * REPLACE ({_sql_canon('dim_customer', 'customer_type')},
+                    {_sql_canon('dim_customer', 'customer_tier')})
+  FROM dim_customer),
+wh_customer AS (
+  SELECT * FROM wh_customer0
+  WHERE {_sql_required('dim_customer')} AND {_sql_len_ok('dim_customer')}
+    AND {_sql_enum_ok('dim_customer')}),
+wh_store AS (
+  SELECT * FROM dim_store
+  WHERE {_sql_required('dim_store')} AND {_sql_len_ok('dim_store')}
+    AND {_sql_enum_ok('dim_store')}),
+wh_rep0 AS (
+  SELECT * REPLACE ({_sql_canon('dim_sales_rep', 'performance_tier')}) FROM dim_sales_rep),
+wh_rep1 AS (
+  SELECT * FROM wh_rep0 r
+  WHERE {_sql_required('dim_sales_rep')} AND {_sql_len_ok('dim_sales_rep')}
+    AND {_sql_enum_ok('dim_sales_rep')}
+    AND NOT EXISTS (SELECT 1 FROM dim_sales_rep o
+                    WHERE o.rep_email = r.rep_email AND o.sales_rep_id < r.sales_rep_id)),
+wh_rep AS (
+  SELECT * FROM wh_rep1
+  WHERE manager_id IS NULL OR manager_id IN (SELECT sales_rep_id FROM wh_rep1)),
+wh_date AS (
+  SELECT CAST(i + 1 AS BIGINT) AS date_id, d AS full_date,
+         CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name,
+         CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+         CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month,
+         monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+         CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend,
+         d IN (SELECT holiday_date FROM holiday_dates) AS is_holiday,
+         CAST(year(d - INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year,
+         CAST(((month(d) + 8) % 12) // 3 + 1 AS INTEGER) AS fiscal_quarter
+  FROM (SELECT i, CAST(DATE '2020-01-01' + CAST(i AS INTEGER) AS DATE) AS d
+        FROM range(1827) t(i))),
+wh_sales AS (
+  SELECT DISTINCT ON (sale_id) * REPLACE (
+           coalesce(discount_amount, 0.00) AS discount_amount,
+           coalesce(profit_margin, total_amount - cost_of_goods) AS profit_margin)
+  FROM fact_sales
+  WHERE {_sql_required('fact_sales')}
+    AND product_id IN (SELECT product_id FROM wh_product)
+    AND customer_id IN (SELECT customer_id FROM wh_customer)
+    AND store_id IN (SELECT store_id FROM wh_store)
+    AND sales_rep_id IN (SELECT sales_rep_id FROM wh_rep)
+    AND date_id BETWEEN 1 AND 1827)
+"""
+
+CALENDAR_DIMENSION_SQL = VALIDATED_WAREHOUSE_SQL + "SELECT * FROM wh_date"
+
+LOAD_WAREHOUSE_SQL = VALIDATED_WAREHOUSE_SQL + """
+SELECT 'dim_supplier' AS table_name, (SELECT count(*) FROM wh_supplier) AS loaded_rows,
+       (SELECT count(*) FROM dim_supplier) - (SELECT count(*) FROM wh_supplier) AS rejected_rows
+UNION ALL SELECT 'dim_date', 1827, 0
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM wh_product),
+       (SELECT count(*) FROM dim_product) - (SELECT count(*) FROM wh_product)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM wh_customer),
+       (SELECT count(*) FROM dim_customer) - (SELECT count(*) FROM wh_customer)
+UNION ALL SELECT 'dim_store', (SELECT count(*) FROM wh_store),
+       (SELECT count(*) FROM dim_store) - (SELECT count(*) FROM wh_store)
+UNION ALL SELECT 'dim_sales_rep', (SELECT count(*) FROM wh_rep),
+       (SELECT count(*) FROM dim_sales_rep) - (SELECT count(*) FROM wh_rep)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM wh_sales),
+       (SELECT count(DISTINCT sale_id) FROM fact_sales) - (SELECT count(*) FROM wh_sales)
+"""
+
+TABLE_ROW_COUNTS_SQL = VALIDATED_WAREHOUSE_SQL + """
+SELECT 'dim_supplier' AS table_name, (SELECT count(*) FROM wh_supplier) AS records
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM wh_date)
+UNION ALL SELECT 'dim_product', (SELECT count(*) FROM wh_product)
+UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM wh_customer)
+UNION ALL SELECT 'dim_store', (SELECT count(*) FROM wh_store)
+UNION ALL SELECT 'dim_sales_rep', (SELECT count(*) FROM wh_rep)
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM wh_sales)
+"""
+
+SALES_SUMMARY_VIEW_SQL = VALIDATED_WAREHOUSE_SQL + """
+SELECT s.sale_id, p.product_name, p.product_category, c.customer_name, c.customer_type,
+       st.store_name, st.store_type, d.full_date, d.year, d.month_name, d.quarter, r.rep_name,
+       s.quantity_sold, s.unit_price, s.total_amount, s.profit_margin
+FROM wh_sales s JOIN wh_product p USING (product_id) JOIN wh_customer c USING (customer_id)
+JOIN wh_store st USING (store_id) JOIN wh_date d USING (date_id)
+JOIN wh_rep r USING (sales_rep_id)
+"""
