@@ -225,3 +225,81 @@ def quarantine_invalid_sales(fact_sales: DataFrame, products: DataFrame, custome
 def sale_copies(fact_sales: DataFrame) -> DataFrame:
     """``sale_id, copies``: how many raw rows carried each sale."""
     return fact_sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _union_sql([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS null_rows FROM {t} "
+    f"WHERE {c} IS NULL HAVING count(*) > 0"
+    for t, cols in REQUIRED_COLUMNS.items() for c in cols])
+
+CHECK_UNIQUE_SQL = _union_sql([
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, CAST({k} AS VARCHAR) AS key_value, "
+    f"count(*) AS occurrences FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for t, k in UNIQUE_KEYS])
+
+CHECK_FOREIGN_KEYS_SQL = _union_sql([
+    f"SELECT '{c}.{col}' AS fk_name, {col} AS key_value, count(*) AS child_rows FROM {c} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) "
+    f"GROUP BY {col}"
+    for (c, col), (p, pc) in FOREIGN_KEYS.items()] + [
+    "SELECT 'fact_sales.date_id', date_id, count(*) FROM fact_sales "
+    "WHERE date_id IS NOT NULL AND date_id NOT BETWEEN 1 AND 1827 GROUP BY date_id"])
+
+
+def _domain_sql() -> str:
+    parts = []
+    tables = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep", "dim_customer")
+    for t in tables:
+        cols: dict[str, list[str]] = {}
+        for (tt, c), domain in ENUM_DOMAINS.items():
+            if tt == t:
+                values = ", ".join(f"'{v}'" for v in domain)
+                cols.setdefault(c, []).append(f"{c} NOT IN ({values})")
+        for c, n in MAX_LENGTHS.get(t, {}).items():
+            cols.setdefault(c, []).append(f"length({c}) > {n}")
+        for c, conds in cols.items():
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS violations "
+                         f"FROM {t} WHERE coalesce({' OR '.join(conds)}, false) HAVING count(*) > 0")
+    return _union_sql(parts)
+
+
+CHECK_DOMAINS_SQL = _domain_sql()
+
+DERIVE_PROFIT_SQL = """
+SELECT sale_id, total_amount - cost_of_goods AS profit_margin,
+       profit_margin = total_amount - cost_of_goods AS stored_matches
+FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales)
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT sale_id, row_number() OVER (ORDER BY created_at NULLS FIRST, sale_id) AS seq
+FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales)
+"""
+
+QUARANTINE_INVALID_SALES_SQL = """
+SELECT sale_id, reason FROM (
+  SELECT sale_id,
+         CASE WHEN product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
+                   OR product_id IS NULL THEN 'unknown_product'
+              WHEN customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL)
+                   OR customer_id IS NULL THEN 'unknown_customer'
+              WHEN store_id NOT IN (SELECT store_id FROM dim_store WHERE store_id IS NOT NULL)
+                   OR store_id IS NULL THEN 'unknown_store'
+              WHEN sales_rep_id NOT IN (SELECT sales_rep_id FROM dim_sales_rep WHERE sales_rep_id IS NOT NULL)
+                   OR sales_rep_id IS NULL THEN 'unknown_rep'
+              WHEN coalesce(date_id NOT BETWEEN 1 AND 1827, true) THEN 'bad_date'
+              WHEN coalesce(quantity_sold NOT BETWEEN 1 AND 50, true) THEN 'bad_quantity'
+              WHEN coalesce(total_amount <> (unit_price - coalesce(discount_amount, 0)) * quantity_sold
+                            OR cost_of_goods < 0, true) THEN 'amount_mismatch'
+         END AS reason
+  FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales))
+WHERE reason IS NOT NULL
+"""
+
+DEDUPE_SALES_SQL = "SELECT sale_id, count(*) AS copies FROM fact_sales GROUP BY sale_id"

@@ -67,9 +67,10 @@ def customer_history(current: DataFrame, updates: DataFrame) -> DataFrame:
     base = current.select("customer_id", *BUSINESS, F.col("created_at").alias("_ts"),
                           F.lit(-1).cast("bigint").alias("_uid"),
                           F.col("created_at").alias("_origin"))
-    origin = current.select("customer_id", F.col("created_at").alias("_origin"))
+    origin = current.select("customer_id", F.col("created_at").alias("_origin"),
+                            F.lit(True).alias("_known"))
     feed = (drop_copies(updates, "update_id").join(origin, "customer_id", "left")
-            .where(F.col("_origin").isNull() | (F.col("changed_at") > F.col("_origin")))
+            .where(F.col("_known").isNull() | (F.col("changed_at") > F.col("_origin")))
             .select("customer_id", *BUSINESS, F.col("changed_at").alias("_ts"),
                     F.col("update_id").alias("_uid"), "_origin"))
     rows = base.unionByName(feed)
@@ -88,3 +89,47 @@ def customer_history(current: DataFrame, updates: DataFrame) -> DataFrame:
         F.lead("_ts").over(vw).alias("valid_to"),
         F.lead("_ts").over(vw).isNull().alias("is_current"),
         *BUSINESS)
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _same_sql(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in BUSINESS)
+
+
+UPSERT_CUSTOMERS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM customer_updates),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                                  ORDER BY changed_at DESC, update_id DESC) AS rn
+                     FROM u) WHERE rn = 1),
+j AS (SELECT c.customer_id AS c_id, w.customer_id AS w_id, c.created_at AS c_created,
+             c.updated_at AS c_updated, w.changed_at,
+             (c.customer_id IS NULL OR (w.customer_id IS NOT NULL AND NOT ({_same_sql('c', 'w')})))
+               AS take_new,
+             {', '.join(f'c.{x} AS c_{x}, w.{x} AS w_{x}' for x in BUSINESS)}
+      FROM dim_customer c FULL JOIN w ON c.customer_id = w.customer_id)
+SELECT coalesce(c_id, w_id) AS customer_id,
+       {', '.join(f'CASE WHEN take_new THEN w_{x} ELSE c_{x} END AS {x}' for x in BUSINESS)},
+       CASE WHEN c_id IS NOT NULL THEN c_created ELSE changed_at END AS created_at,
+       CASE WHEN take_new THEN changed_at ELSE c_updated END AS updated_at
+FROM j
+"""
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (update_id) * FROM customer_updates),
+base AS (SELECT customer_id, {', '.join(BUSINESS)}, created_at AS ts, -1 AS uid FROM dim_customer),
+feed AS (SELECT u.customer_id, {', '.join('u.' + c for c in BUSINESS)}, u.changed_at AS ts,
+                u.update_id AS uid
+         FROM u LEFT JOIN dim_customer c ON u.customer_id = c.customer_id
+         WHERE c.customer_id IS NULL OR u.changed_at > c.created_at),
+al AS (SELECT * FROM base UNION ALL SELECT * FROM feed),
+lg AS (SELECT *, row_number() OVER w AS rn,
+              {', '.join(f'lag({c}) OVER w AS p_{c}' for c in BUSINESS)}
+       FROM al WINDOW w AS (PARTITION BY customer_id ORDER BY ts, uid)),
+v AS (SELECT * FROM lg
+      WHERE rn = 1 OR NOT ({' AND '.join(f'{c} IS NOT DISTINCT FROM p_{c}' for c in BUSINESS)}))
+SELECT customer_id, CAST(row_number() OVER w2 AS INTEGER) AS version, ts AS valid_from,
+       lead(ts) OVER w2 AS valid_to, lead(ts) OVER w2 IS NULL AS is_current,
+       {', '.join(BUSINESS)}
+FROM v WINDOW w2 AS (PARTITION BY customer_id ORDER BY ts, uid)
+"""

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.money import half_up_ratio
+from starledger.functions.money import half_up_ratio, sql_half_up_ratio
 from starledger.operators.asof import asof_lookup
 from starledger.plans.usage import plan_intervals
 
@@ -100,3 +100,54 @@ def revenue_decomposition(payments: DataFrame) -> DataFrame:
     return (months.join(sums, "month", "left")
             .select("month", *[F.coalesce(F.col(c), zero).cast("decimal(22,2)").alias(c)
                                for c in cols]))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+PLAN_MRR_BY_MONTH_SQL = """
+WITH pp AS (
+  SELECT p.*, coalesce(p.plan,
+           (SELECT u.to_plan FROM fact_upgrades u
+            WHERE u.customer_id = p.customer_id AND u.upgraded_at <= p.paid_at
+            ORDER BY u.upgraded_at DESC, u.upgrade_id DESC LIMIT 1), 'unknown') AS pl
+  FROM fact_payments p WHERE status = 'paid')
+SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, pl AS plan,
+       count(DISTINCT customer_id) AS paying_customers, count(*) AS payments, sum(amount) AS mrr
+FROM pp GROUP BY 1, 2
+"""
+
+PAYMENT_RETRY_RECOVERY_SQL = f"""
+WITH r AS (
+  SELECT f.amount, f.paid_at,
+         EXISTS (SELECT 1 FROM fact_payments p
+                 WHERE p.status = 'paid' AND p.customer_id = f.customer_id
+                   AND p.amount = f.amount AND p.paid_at > f.paid_at
+                   AND p.paid_at <= f.paid_at + INTERVAL 7 DAY) AS ok
+  FROM fact_payments f WHERE f.status = 'failed')
+SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, count(*) AS failed_payments,
+       count(*) FILTER (WHERE ok) AS recovered,
+       coalesce(sum(amount) FILTER (WHERE ok), 0.00) AS recovered_amount,
+       {sql_half_up_ratio('count(*) FILTER (WHERE ok)', 'count(*)', 100, 0)} AS recovery_rate
+FROM r GROUP BY 1
+"""
+
+REVENUE_DECOMPOSITION_SQL = """
+WITH cm AS (SELECT customer_id, CAST(date_trunc('month', paid_at) AS DATE) AS m,
+                   sum(amount) AS rev
+            FROM fact_payments WHERE status = 'paid' GROUP BY ALL),
+months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m
+           FROM cm),
+firsts AS (SELECT customer_id, min(m) AS f FROM cm GROUP BY 1),
+x AS (SELECT mo.m, c.f, cur.rev AS cur, prv.rev AS prv
+      FROM months mo JOIN firsts c ON c.f <= mo.m
+      LEFT JOIN cm cur ON cur.customer_id = c.customer_id AND cur.m = mo.m
+      LEFT JOIN cm prv ON prv.customer_id = c.customer_id
+                      AND prv.m = CAST(mo.m - INTERVAL 1 MONTH AS DATE))
+SELECT m AS month, coalesce(sum(cur), 0.00) AS revenue, coalesce(sum(prv), 0.00) AS previous_revenue,
+       coalesce(sum(cur) FILTER (WHERE m = f), 0.00) AS new_revenue,
+       coalesce(sum(cur - prv) FILTER (WHERE cur > prv), 0.00) AS expansion_revenue,
+       coalesce(sum(cur) FILTER (WHERE prv IS NULL AND m > f), 0.00) AS recovered_revenue,
+       coalesce(sum(cur - prv) FILTER (WHERE cur < prv), 0.00) AS contraction_revenue,
+       coalesce(-sum(prv) FILTER (WHERE cur IS NULL), 0.00) AS churned_revenue
+FROM x GROUP BY m
+"""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from starledger.functions.calendar import (CALENDAR_END, CALENDAR_START,
                                            calendar_dimension, day_of_week,
                                            fiscal_quarter, fiscal_year, month_start)
-from starledger.functions.money import half_up_ratio
+from starledger.functions.money import half_up_ratio, sql_half_up_ratio
+from starledger.operators.cleaning import DISTINCT_INPUTS_SQL
 from starledger.functions.ranking import ntile, rank_within
 from starledger.session import checkpoint_dir
 
@@ -436,3 +437,190 @@ def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) ->
     return (placed.join(teams, placed.rep == teams.anc)
             .select(F.col("rep").alias("sales_rep_id"), "depth", "root_id", "team_size",
                     "team_revenue"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _r(num: str, den: str, factor: int = 1, num_scale: int = 2, den_scale: int = 0) -> str:
+    return sql_half_up_ratio(num, den, factor, num_scale, den_scale)
+
+
+_S = DISTINCT_INPUTS_SQL
+
+DAILY_SALES_ROLLUP_SQL = _S + """
+SELECT sale_date, store_id, product_category, count(*) AS sales,
+       sum(quantity_sold) AS units, sum(total_amount) AS revenue,
+       sum(cost_of_goods) AS cost, sum(profit_margin) AS profit
+FROM sales JOIN dim_product USING (product_id) GROUP BY ALL
+"""
+
+STORE_TYPE_REVENUE_SQL = _S + f"""
+SELECT year, store_type, stores, sales, revenue,
+       {_r('revenue', 'sum(revenue) OVER (PARTITION BY year)', 100, 2, 2)} AS share_pct
+FROM (SELECT year(sale_date) AS year, store_type, count(DISTINCT store_id) AS stores,
+             count(*) AS sales, sum(total_amount) AS revenue
+      FROM sales JOIN dim_store USING (store_id) GROUP BY ALL)
+"""
+
+SUPPLIER_REVENUE_SQL = _S + """
+SELECT u.supplier_id, u.supplier_name, u.rating, count(DISTINCT s.product_id) AS products_sold,
+       count(*) AS sales, sum(s.total_amount) AS revenue, sum(s.profit_margin) AS profit
+FROM sales s JOIN dim_product p ON s.product_id = p.product_id
+LEFT JOIN dim_supplier u ON p.supplier_id = u.supplier_id
+GROUP BY ALL
+"""
+
+BRAND_REGION_REVENUE_SQL = _S + """
+SELECT region, brand, customers, sales, revenue,
+       CAST(row_number() OVER (PARTITION BY region ORDER BY revenue DESC, brand) AS INTEGER)
+         AS brand_rank
+FROM (SELECT c.region, p.brand, count(DISTINCT s.customer_id) AS customers,
+             count(*) AS sales, sum(s.total_amount) AS revenue
+      FROM sales s JOIN dim_product p USING (product_id) JOIN dim_customer c USING (customer_id)
+      GROUP BY ALL)
+"""
+
+WEEKEND_HOLIDAY_SALES_SQL = _S + f"""
+, cal AS (
+  SELECT d, year(d) AS year,
+         CASE WHEN d IN (SELECT holiday_date FROM holiday_dates) THEN 'holiday'
+              WHEN isodow(d) >= 6 THEN 'weekend' ELSE 'workday' END AS day_kind
+  FROM (SELECT CAST(DATE '2020-01-01' + CAST(i AS INTEGER) AS DATE) AS d
+        FROM range(1827) t(i))),
+per AS (SELECT sale_date AS d, count(*) AS n, sum(total_amount) AS rev FROM sales GROUP BY 1)
+SELECT year, day_kind, count(*) AS days, coalesce(sum(n), 0) AS sales,
+       coalesce(sum(rev), 0.00) AS revenue,
+       {_r('coalesce(sum(rev), 0.00)', 'count(*)')} AS revenue_per_day
+FROM cal LEFT JOIN per USING (d) GROUP BY 1, 2
+"""
+
+FISCAL_QUARTER_REVENUE_SQL = _S + """
+SELECT CAST(year(sale_date - INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year,
+       CAST(((month(sale_date) + 8) % 12) // 3 + 1 AS INTEGER) AS fiscal_quarter,
+       product_category, count(*) AS sales, sum(total_amount) AS revenue,
+       sum(profit_margin) AS profit
+FROM sales JOIN dim_product USING (product_id) GROUP BY ALL
+"""
+
+DISCOUNT_BAND_MARGIN_SQL = _S + f"""
+SELECT product_category, discount_band, count(*) AS sales, sum(total_amount) AS revenue,
+       sum(profit_margin) AS profit,
+       {_r('sum(profit_margin)', 'sum(total_amount)', 100, 2, 2)} AS margin_pct
+FROM (SELECT *, CASE WHEN unit_price = 0 THEN 'unknown' WHEN discount_amount = 0 THEN '0%'
+                     WHEN discount_amount <= unit_price * 0.05 THEN '0-5%'
+                     WHEN discount_amount <= unit_price * 0.10 THEN '5-10%'
+                     WHEN discount_amount <= unit_price * 0.15 THEN '10-15%'
+                     WHEN discount_amount <= unit_price * 0.20 THEN '15-20%'
+                     ELSE '>20%' END AS discount_band
+      FROM sales JOIN dim_product USING (product_id))
+GROUP BY ALL
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = _S + """
+, cm AS (SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS m,
+                sum(total_amount) AS rev FROM sales GROUP BY ALL),
+f AS (SELECT customer_id, min(m) AS fm FROM cm GROUP BY 1)
+SELECT m AS month, count(*) FILTER (WHERE m = fm) AS new_customers,
+       coalesce(sum(rev) FILTER (WHERE m = fm), 0.00) AS new_revenue,
+       count(*) FILTER (WHERE m <> fm) AS returning_customers,
+       coalesce(sum(rev) FILTER (WHERE m <> fm), 0.00) AS returning_revenue
+FROM cm JOIN f USING (customer_id) GROUP BY 1
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _S + """
+, per AS (SELECT customer_id, CAST(DATE '2025-01-01' - max(sale_date) AS INTEGER) AS recency_days,
+                 count(*) AS frequency, sum(total_amount) AS monetary
+          FROM sales GROUP BY 1),
+sc AS (SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+              CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+              CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+       FROM per)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM sc
+"""
+
+CUSTOMER_SPEND_QUARTILES_SQL = _S + """
+SELECT customer_id, total_spent,
+       CAST(ntile(4) OVER (ORDER BY total_spent, customer_id) AS INTEGER) AS quartile
+FROM (SELECT customer_id, sum(total_amount) AS total_spent FROM sales GROUP BY 1)
+"""
+
+REP_COMMISSION_BY_MONTH_SQL = _S + """
+SELECT s.sales_rep_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS month, count(*) AS sales,
+       sum(s.total_amount) AS revenue, r.commission_rate,
+       round(sum(s.total_amount) * r.commission_rate, 2) AS commission
+FROM sales s JOIN dim_sales_rep r USING (sales_rep_id)
+GROUP BY s.sales_rep_id, 2, r.commission_rate
+"""
+
+YEAR_OVER_YEAR_CATEGORY_GROWTH_SQL = _S + f"""
+, py AS (SELECT product_category, year(sale_date) AS y, sum(total_amount) AS rev
+         FROM sales JOIN dim_product USING (product_id) GROUP BY ALL)
+SELECT a.product_category, a.y AS year, a.rev AS revenue, b.rev AS previous_year_revenue,
+       {_r('a.rev - b.rev', 'b.rev', 100, 2, 2)} AS yoy_pct
+FROM py a LEFT JOIN py b ON a.product_category = b.product_category AND b.y = a.y - 1
+"""
+
+INACTIVE_CATALOG_SALES_SQL = _S + """
+SELECT year(s.sale_date) AS year,
+       count(*) FILTER (WHERE p.is_active = false) AS inactive_product_sales,
+       coalesce(sum(s.total_amount) FILTER (WHERE p.is_active = false), 0.00)
+         AS inactive_product_revenue,
+       count(*) FILTER (WHERE r.is_active = false) AS inactive_rep_sales,
+       coalesce(sum(s.total_amount) FILTER (WHERE r.is_active = false), 0.00)
+         AS inactive_rep_revenue
+FROM sales s LEFT JOIN dim_product p ON s.product_id = p.product_id
+LEFT JOIN dim_sales_rep r ON s.sales_rep_id = r.sales_rep_id
+GROUP BY 1
+"""
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = _S + f"""
+, cy AS (SELECT year(sale_date) AS y, customer_id, sum(total_amount) AS rev FROM sales GROUP BY ALL),
+rk AS (SELECT *, row_number() OVER (PARTITION BY y ORDER BY rev DESC, customer_id) AS k,
+              count(*) OVER (PARTITION BY y) AS buyers, sum(rev) OVER (PARTITION BY y) AS total
+       FROM cy)
+SELECT y AS year, any_value(buyers) AS buyers, any_value(total) AS revenue,
+       max(customer_id) FILTER (WHERE k = 1) AS top_customer_id,
+       {_r('sum(rev) FILTER (WHERE k = 1)', 'any_value(total)', 100, 2, 2)}
+         AS top_customer_share_pct,
+       {_r('sum(rev) FILTER (WHERE k <= ceil(buyers / 10.0))', 'any_value(total)', 100, 2, 2)}
+         AS top10pct_share_pct
+FROM rk GROUP BY y
+"""
+
+HOURLY_SALES_PATTERN_SQL = _S + f"""
+SELECT CAST(isodow(sale_timestamp) AS INTEGER) AS day_of_week,
+       CAST(hour(sale_timestamp) AS INTEGER) AS hour, count(*) AS sales,
+       sum(total_amount) AS revenue, {_r('sum(total_amount)', 'count(*)')} AS avg_sale
+FROM sales WHERE sale_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_SALES_REPORT_SQL = _S + """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS arrival_month,
+       CASE WHEN lag < 0 THEN 'negative' WHEN lag = 0 THEN 'same_day'
+            WHEN lag = 1 THEN 'next_day' WHEN lag <= 30 THEN '2_30_days'
+            ELSE 'over_30_days' END AS lag_bucket,
+       count(*) AS sales, sum(total_amount) AS revenue
+FROM (SELECT *, CAST(created_at AS DATE) - sale_date AS lag FROM sales
+      WHERE created_at IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_ANOMALIES_SQL = _S + """
+, daily AS (SELECT product_category, sale_date, count(*) AS n, sum(total_amount) AS revenue
+            FROM sales JOIN dim_product USING (product_id) GROUP BY ALL),
+grid AS (SELECT c.product_category, CAST(DATE '2020-01-01' + CAST(i AS INTEGER) AS DATE) AS sale_date
+         FROM (SELECT DISTINCT product_category FROM daily) c, range(1827) t(i)),
+dense AS (SELECT g.product_category, g.sale_date, d.n, coalesce(d.revenue, 0) AS rev
+          FROM grid g LEFT JOIN daily d USING (product_category, sale_date)),
+w AS (SELECT *, avg(CAST(rev AS DOUBLE)) OVER win AS m,
+             stddev_pop(CAST(rev AS DOUBLE)) OVER win AS sd, count(*) OVER win AS c
+      FROM dense
+      WINDOW win AS (PARTITION BY product_category ORDER BY sale_date
+                     ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT product_category, sale_date, CAST(rev AS DECIMAL(22,2)) AS revenue,
+       m AS trailing_mean, (CAST(rev AS DOUBLE) - m) / sd AS z_score
+FROM w
+WHERE sale_date >= DATE '2020-01-29' AND n > 0 AND c = 28 AND sd > 0
+  AND abs(CAST(rev AS DOUBLE) - m) >= 3 * sd
+"""

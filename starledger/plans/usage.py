@@ -18,9 +18,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.money import half_up_ratio
+from starledger.functions.money import half_up_ratio, sql_half_up_ratio
 from starledger.operators.asof import asof_lookup, validity_intervals
-from starledger.operators.cleaning import normalise_platform
+from starledger.operators.cleaning import DISTINCT_INPUTS_SQL, normalise_platform
 
 
 def _date(value) -> dt.date:
@@ -406,3 +406,218 @@ def customer_profile(customers: DataFrame, sales: DataFrame, events: DataFrame,
                     F.coalesce("_paid", zero).cast("decimal(22,2)").alias("paid_revenue"),
                     F.coalesce("feedback_count", F.lit(0)).cast("bigint").alias("feedback_count"),
                     "avg_rating"))
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+def _r(num: str, den: str, factor: int = 100, num_scale: int = 0, den_scale: int = 0) -> str:
+    return sql_half_up_ratio(num, den, factor, num_scale, den_scale)
+
+
+_S = DISTINCT_INPUTS_SQL
+
+_LATEST_UPGRADE = """(SELECT u.to_plan FROM fact_upgrades u
+    WHERE u.customer_id = {cust} AND u.upgraded_at {op} {ts}
+    ORDER BY u.upgraded_at DESC, u.upgrade_id DESC LIMIT 1)"""
+
+EVENTS_PER_DAU_SQL = _S + """
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS events,
+       count(DISTINCT customer_id) AS active_users,
+       count(*) / count(DISTINCT customer_id) AS events_per_user
+FROM events GROUP BY 1
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _S + """
+, cm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', event_ts) AS DATE) AS m FROM events),
+t AS (SELECT *, lag(m) OVER (PARTITION BY customer_id ORDER BY m) AS p FROM cm)
+SELECT m AS month, count(*) AS active_users, count(*) FILTER (WHERE p IS NULL) AS new_users,
+       count(*) FILTER (WHERE p = CAST(m - INTERVAL 1 MONTH AS DATE)) AS retained_users,
+       count(*) FILTER (WHERE p IS NOT NULL AND p <> CAST(m - INTERVAL 1 MONTH AS DATE))
+         AS resurrected_users
+FROM t GROUP BY m
+"""
+
+PLATFORM_USAGE_MIX_SQL = _S + f"""
+SELECT m AS month, pf AS platform, count(*) AS events, count(DISTINCT customer_id) AS users,
+       {_r('count(*)', 'sum(count(*)) OVER (PARTITION BY m)')} AS share_pct
+FROM (SELECT *, CAST(date_trunc('month', event_ts) AS DATE) AS m,
+             coalesce(lower(trim(platform)), 'unknown') AS pf FROM events)
+GROUP BY m, pf
+"""
+
+USAGE_ANOMALIES_SQL = _S + """
+, daily AS (SELECT customer_id, CAST(event_ts AS DATE) AS d, count(*) AS n FROM events GROUP BY ALL),
+span AS (SELECT customer_id, min(d) AS f, max(d) AS l FROM daily GROUP BY 1),
+dense AS (SELECT customer_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d
+          FROM span),
+allday AS (SELECT dense.customer_id, dense.d, coalesce(daily.n, 0) AS n
+           FROM dense LEFT JOIN daily USING (customer_id, d)),
+st AS (SELECT customer_id, avg(n) AS m, stddev_pop(n) AS sd FROM allday GROUP BY 1)
+SELECT customer_id, d AS event_date, n AS events, m AS mean_events, (n - m) / sd AS z_score
+FROM allday JOIN st USING (customer_id)
+WHERE sd > 0 AND abs(n - m) >= 3 * sd
+"""
+
+USAGE_SESSIONS_SQL = _S + """
+, o AS (SELECT customer_id, event_id, feature_id, event_ts,
+               lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS p
+        FROM events),
+f AS (SELECT *, sum(CASE WHEN p IS NULL OR event_ts > p + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY customer_id ORDER BY event_ts, event_id
+                        ROWS UNBOUNDED PRECEDING) AS sid
+      FROM o)
+SELECT customer_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       count(*) AS events, count(DISTINCT feature_id) AS features,
+       (epoch_us(max(event_ts)) - epoch_us(min(event_ts))) // 1000000 AS duration_seconds
+FROM f GROUP BY customer_id, sid
+"""
+
+FEATURE_ADOPTION_SQL = _S + f"""
+, el AS (SELECT customer_id, acquisition_date AS a FROM dim_customer
+         WHERE acquisition_date >= DATE '2023-07-01' AND acquisition_date + 7 <= DATE '2025-01-01'),
+ad AS (SELECT e.feature_id, count(DISTINCT e.customer_id) AS n
+       FROM events e JOIN el USING (customer_id)
+       WHERE e.event_ts >= el.a AND e.event_ts < el.a + 7 GROUP BY 1),
+ne AS (SELECT count(*) AS k FROM el)
+SELECT f.feature_id, ne.k AS eligible_users, coalesce(ad.n, 0) AS adopters,
+       {_r('coalesce(ad.n, 0)', 'ne.k')} AS adoption_rate
+FROM (SELECT DISTINCT feature_id FROM events) f LEFT JOIN ad USING (feature_id), ne
+"""
+
+WEEKLY_FEATURE_RETENTION_SQL = _S + f"""
+, w AS (SELECT DISTINCT customer_id, feature_id, CAST(date_trunc('week', event_ts) AS DATE) AS wk
+        FROM events),
+c AS (SELECT customer_id, feature_id, min(wk) AS cw FROM w GROUP BY ALL),
+sz AS (SELECT feature_id, cw, count(*) AS n FROM c GROUP BY ALL),
+a AS (SELECT w.feature_id, c.cw, CAST((w.wk - c.cw) // 7 AS INTEGER) AS wn, count(*) AS act
+      FROM w JOIN c USING (customer_id, feature_id)
+      WHERE w.wk - c.cw BETWEEN 0 AND 84 GROUP BY ALL)
+SELECT a.feature_id, a.cw AS cohort_week, a.wn AS week_number, sz.n AS cohort_users,
+       a.act AS active_users, {_r('a.act', 'sz.n')} AS retention_rate
+FROM a JOIN sz USING (feature_id, cw)
+"""
+
+RETENTION_30_60_90_SQL = _S + f"""
+, u AS (SELECT customer_id, acquisition_date AS a, strftime(acquisition_date, '%Y-%m') AS sm, h
+        FROM dim_customer, (VALUES (30), (60), (90)) hz(h)
+        WHERE acquisition_date >= DATE '2023-07-01'
+          AND acquisition_date + h + 30 <= DATE '2025-01-01'),
+r AS (SELECT DISTINCT u.customer_id, u.h FROM u JOIN events e USING (customer_id)
+      WHERE e.event_ts >= u.a + u.h AND e.event_ts < u.a + u.h + 30)
+SELECT sm AS signup_month, CAST(u.h AS INTEGER) AS horizon_days, count(*) AS eligible_users,
+       count(r.customer_id) AS retained_users,
+       {_r('count(r.customer_id)', 'count(*)')} AS retention_rate
+FROM u LEFT JOIN r ON u.customer_id = r.customer_id AND u.h = r.h
+GROUP BY 1, 2
+"""
+
+DECLINING_USAGE_SQL = _S + f"""
+SELECT customer_id, p AS prior_events, r AS recent_events, {_r('p - r', 'p')} AS decline_pct
+FROM (SELECT customer_id,
+             count(*) FILTER (WHERE event_ts < TIMESTAMP '2024-12-18') AS p,
+             count(*) FILTER (WHERE event_ts >= TIMESTAMP '2024-12-18') AS r
+      FROM events
+      WHERE event_ts >= TIMESTAMP '2024-12-04' AND event_ts < TIMESTAMP '2025-01-01'
+      GROUP BY 1)
+WHERE p > 0 AND r < p
+ORDER BY decline_pct DESC, p DESC, customer_id
+LIMIT 10
+"""
+
+USAGE_RATING_CORRELATION_SQL = _S + """
+, y AS (SELECT customer_id, avg(rating) AS y FROM feedback GROUP BY 1),
+x AS (SELECT customer_id, count(*) AS n FROM events GROUP BY 1)
+SELECT count(*) AS customers,
+       CASE WHEN count(*) >= 2 AND var_pop(coalesce(n, 0)) > 0 AND var_pop(y) > 0
+            THEN corr(coalesce(n, 0), y) END AS correlation
+FROM y LEFT JOIN x USING (customer_id)
+"""
+
+LOWEST_RATED_FEATURES_SQL = _S + f"""
+SELECT feature_id, count(*) AS ratings,
+       CAST({_r('sum(rating)', 'count(*)', 1)} AS DECIMAL(10,2)) AS avg_rating
+FROM feedback WHERE feature_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 5
+ORDER BY sum(rating) / count(*), count(*) DESC, feature_id
+LIMIT 10
+"""
+
+FEATURE_RATING_TREND_SQL = _S + """
+, m AS (SELECT feature_id, CAST(date_trunc('month', submitted_at) AS DATE) AS mo, count(*) AS n,
+               avg(rating) AS a
+        FROM feedback WHERE feature_id IS NOT NULL GROUP BY ALL)
+SELECT x.feature_id, x.mo AS month, x.n AS ratings, x.a AS avg_rating, y.a AS previous_avg,
+       x.a - y.a AS change
+FROM m x LEFT JOIN m y ON x.feature_id = y.feature_id AND y.mo = CAST(x.mo - INTERVAL 1 MONTH AS DATE)
+"""
+
+FEATURE_USAGE_BY_PLAN_SQL = _S + f"""
+SELECT feature_id, coalesce(plan, 'Free') AS plan, count(*) AS events,
+       count(DISTINCT customer_id) AS users
+FROM (SELECT e.*, {_LATEST_UPGRADE.format(cust='e.customer_id', op='<=', ts='e.event_ts')} AS plan
+      FROM events e)
+GROUP BY 1, 2
+"""
+
+UPGRADE_TRIGGERS_SQL = _S + f"""
+, c AS (SELECT u.upgrade_id,
+               (SELECT e.feature_id FROM events e
+                WHERE e.customer_id = u.customer_id
+                  AND e.event_ts >= u.upgraded_at - INTERVAL 7 DAY AND e.event_ts < u.upgraded_at
+                ORDER BY e.event_ts DESC, e.event_id DESC LIMIT 1) AS feature_id
+        FROM fact_upgrades u WHERE u.from_plan = 'Free')
+SELECT feature_id, count(*) AS upgrades,
+       {_r('count(*)', 'sum(count(*)) OVER ()')} AS share_pct
+FROM c GROUP BY feature_id
+"""
+
+ARPU_BY_REGION_PLAN_SQL = _S + f"""
+, rv AS (SELECT customer_id, sum(amount) AS r FROM fact_payments
+         WHERE status = 'paid' AND paid_at < TIMESTAMP '2025-01-01' GROUP BY 1)
+SELECT region, plan, count(*) AS users, coalesce(sum(r), 0.00) AS revenue,
+       {_r('coalesce(sum(r), 0.00)', 'count(*)', 1, 2)} AS arpu
+FROM (SELECT c.region, rv.r,
+             coalesce({_LATEST_UPGRADE.format(cust='c.customer_id', op='<', ts="TIMESTAMP '2025-01-01'")},
+                      'Free') AS plan
+      FROM dim_customer c LEFT JOIN rv ON c.customer_id = rv.customer_id)
+GROUP BY 1, 2
+"""
+
+ADOPTION_SPEED_SEGMENTS_SQL = _S + f"""
+, u AS (SELECT customer_id, CAST(acquisition_date AS TIMESTAMP) AS s FROM dim_customer
+        WHERE acquisition_date >= DATE '2023-07-01' AND acquisition_date < DATE '2025-01-01'),
+t AS (SELECT u.customer_id, min(e.event_ts) AS t FROM u JOIN events e USING (customer_id)
+      WHERE e.feature_id = 1 AND e.event_ts >= u.s AND e.event_ts < TIMESTAMP '2025-01-01'
+      GROUP BY 1),
+rc AS (SELECT DISTINCT customer_id FROM events
+       WHERE event_ts >= TIMESTAMP '2024-12-02' AND event_ts < TIMESTAMP '2025-01-01'),
+pd AS (SELECT customer_id, sum(amount) AS r FROM fact_payments
+       WHERE status = 'paid' AND paid_at < TIMESTAMP '2025-01-01' GROUP BY 1),
+b AS (SELECT u.customer_id,
+             CASE WHEN t.t IS NULL THEN 'never' WHEN t.t < u.s + INTERVAL 1 DAY THEN 'day_1'
+                  WHEN t.t < u.s + INTERVAL 7 DAY THEN 'week_1' ELSE 'later' END AS band,
+             coalesce(pd.r, 0.00) AS r, rc.customer_id IS NULL AS churned
+      FROM u LEFT JOIN t ON u.customer_id = t.customer_id
+      LEFT JOIN pd ON u.customer_id = pd.customer_id
+      LEFT JOIN rc ON u.customer_id = rc.customer_id)
+SELECT band, count(*) AS users, {_r('sum(r)', 'count(*)', 1, 2)} AS arpu,
+       {_r('count(*) FILTER (WHERE churned)', 'count(*)')} AS churn_rate
+FROM b GROUP BY band
+"""
+
+CUSTOMER_PROFILE_SQL = _S + f"""
+, s AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS r, max(sale_date) AS l
+        FROM sales GROUP BY 1),
+e AS (SELECT customer_id, count(*) AS n, max(event_ts) AS l FROM events GROUP BY 1),
+p AS (SELECT customer_id, sum(amount) AS r FROM fact_payments WHERE status = 'paid' GROUP BY 1),
+f AS (SELECT customer_id, count(*) AS n, avg(rating) AS a FROM feedback GROUP BY 1)
+SELECT c.customer_id, upper(trim(c.customer_type)) AS customer_type, coalesce(s.n, 0) AS sales,
+       coalesce(s.r, 0.00) AS revenue, s.l AS last_sale_date, coalesce(e.n, 0) AS events,
+       e.l AS last_event_ts,
+       coalesce({_LATEST_UPGRADE.format(cust='c.customer_id', op='IS NOT DISTINCT FROM', ts='u.upgraded_at')},
+                'Free') AS current_plan,
+       coalesce(p.r, 0.00) AS paid_revenue, coalesce(f.n, 0) AS feedback_count, f.a AS avg_rating
+FROM dim_customer c LEFT JOIN s ON c.customer_id = s.customer_id
+LEFT JOIN e ON c.customer_id = e.customer_id LEFT JOIN p ON c.customer_id = p.customer_id
+LEFT JOIN f ON c.customer_id = f.customer_id
+"""

@@ -113,3 +113,19 @@ def ingest_usage_events(spark: SparkSession, folder: str, target: str, checkpoin
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(target).select(*RAW_SCHEMAS["fact_usage"].names, "event_date")
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+INGESTED_SALES_SQL = """
+SELECT DISTINCT ON (sale_id) * REPLACE (
+         coalesce(discount_amount, 0.00) AS discount_amount,
+         coalesce(profit_margin, total_amount - cost_of_goods) AS profit_margin)
+FROM fact_sales
+"""
+
+INGESTED_USAGE_EVENTS_SQL = """
+SELECT DISTINCT ON (event_id) * REPLACE (lower(trim(platform)) AS platform),
+       CAST(event_ts AS DATE) AS event_date
+FROM fact_usage
+"""

@@ -124,3 +124,19 @@ def run_daily_sales_totals(spark: SparkSession, folder: str, output: str,
              .start())
     query.awaitTermination()
     return latest_version(spark, output, DAILY_SCHEMA)
+
+
+# --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
+
+HOURLY_FEATURE_COUNTS_SQL = """
+SELECT date_trunc('hour', event_ts) AS window_start, feature_id, count(*) AS events
+FROM (SELECT DISTINCT ON (event_id) * FROM fact_usage
+      WHERE received_ts < date_trunc('hour', event_ts) + INTERVAL 3 HOUR)
+GROUP BY 1, 2
+"""
+
+DAILY_SALES_TOTALS_SQL = """
+SELECT CAST(DATE '2020-01-01' + CAST(date_id - 1 AS INTEGER) AS DATE) AS sale_date,
+       count(*) AS sales, sum(total_amount) AS revenue, sum(quantity_sold) AS units
+FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales) GROUP BY 1
+"""
