@@ -58,7 +58,9 @@ def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: s
     first = (pending.groupBy("sale_id")
              .agg(F.min_by(F.struct(*[F.col(c) for c in SALES_COLUMNS if c != "sale_id"],
                                     F.col("batch_day")),
-                           F.col("created_at")).alias("_r"))
+                           # a sale with no arrival time still lands once
+                           F.struct(F.col("created_at").isNull(), F.col("created_at")))
+                  .alias("_r"))
              .select("sale_id", "_r.*"))
     if _exists(spark, target):
         lo_hi = first.agg(F.min("sale_id"), F.max("sale_id")).first()
