@@ -341,11 +341,14 @@ def daily_revenue_anomalies(sales: DataFrame, products: DataFrame, window_days:
 
 # --- sketches and sampling --------------------------------------------------------
 
-def approx_distinct_buyers_per_product(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sales and a HyperLogLog++ estimate of distinct buyers per product."""
+def approx_distinct_buyers_per_product(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact sales and a HyperLogLog (DataSketches) estimate of distinct
+    buyers per product; relative error about ``1.04 / sqrt(2**lg_k)``, exact
+    while a product's buyers still fit the sketch's list mode."""
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_k)
     return (sales.groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("sales"),
-                 F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1))
+                 F.greatest(F.round(F.hll_sketch_estimate(sketch)), F.lit(1))
                  .cast("bigint").alias("approx_buyers")))
 
 

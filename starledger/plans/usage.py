@@ -44,14 +44,18 @@ def events_per_dau(events: DataFrame) -> DataFrame:
             .withColumn("events_per_user", F.col("events") / F.col("active_users")))
 
 
-def approx_daily_active_customers(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active customers per day.
-
-    Repeated copies of an event do not change a distinct count, so raw
-    events can be used without removing copies first.
+def approx_daily_active_customers(events: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct active customers per day.
+
+    DataSketches HLL keeps small sets as exact lists of hashed coupons and
+    switches to registers only as they grow (relative error about
+    ``1.04 / sqrt(2**lg_k)``); the sketches merge, so per-day sketches can
+    be rolled up further.  Repeated copies of an event do not change a
+    distinct count, so raw events need no de-duplication first.
     """
+    sketch = F.hll_sketch_agg(F.col("customer_id"), lg_k)
     return (events.groupBy(F.to_date("event_ts").alias("event_date"))
-            .agg(F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1))
+            .agg(F.greatest(F.round(F.hll_sketch_estimate(sketch)), F.lit(1))
                  .cast("bigint").alias("approx_active_users")))
 
 
