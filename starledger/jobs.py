@@ -33,7 +33,8 @@ from starledger.sources.warehouse import Warehouse
 
 
 def _wh(spark: SparkSession, location: str) -> Warehouse:
-    return Warehouse.from_raw(spark, location)
+    """The validated warehouse of the raw tables, loaded once and then read."""
+    return whm.open_warehouse(spark, location)
 
 
 # --- warehouse analyses -------------------------------------------------------

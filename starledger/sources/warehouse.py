@@ -22,6 +22,7 @@ Rules applied on load:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -225,6 +226,45 @@ class Warehouse:
         return cls(spark, tables)
 
 
+RAW_INPUTS = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep", "holiday_dates",
+              "dim_customer", "fact_sales")
+
+
+def raw_fingerprint(spark: SparkSession, location: str, names=RAW_INPUTS) -> str:
+    """A short hash of the raw input files' paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{location}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for status in fs.globStatus(path) or []:
+            parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def _is_complete(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{location}/_LOADED/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def open_warehouse(spark: SparkSession, raw_location: str, base: str | None = None) -> "Warehouse":
+    """The warehouse for ``raw_location``, loading it once into shared storage.
+
+    The stored copy lives under ``base`` (default: the shared checkpoint
+    folder) in a folder named by the raw files' fingerprint, so changed
+    inputs get a fresh load and unchanged ones are read, not re-validated.
+    """
+    root = (base or checkpoint_dir(spark)).rstrip("/")
+    location = f"{root}/warehouse-{raw_fingerprint(spark, raw_location)}"
+    if not _is_complete(spark, location):
+        write_warehouse(validate_warehouse(RawTables(spark, raw_location)), location)
+        spark.createDataFrame([(raw_location,)], "raw string").coalesce(1).write.mode(
+            "overwrite").parquet(f"{location}/_LOADED")
+    return Warehouse.read(spark, location)
+
+
 def _id_range(first_id, last_id) -> Column:
     cond = F.lit(True)
     if first_id is not None:
@@ -251,20 +291,25 @@ def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
             vw.dim_date.coalesce(1).write.mode("overwrite").parquet(f"{location}/dim_date")
             continue
         v = vw.tables[name]
-        rows = v.rows
-        # one validation pass feeds both the table and its quarantine
-        staged = f"{location}/_staging/{name}"
-        rows.write.mode("overwrite").parquet(staged)
-        stored = v.rows.sparkSession.read.parquet(staged)
+        if name == "fact_sales":
+            # one validation pass feeds both the table and its quarantine
+            staged = f"{location}/_staging/{name}"
+            v.rows.write.mode("overwrite").parquet(staged)
+            stored = v.rows.sparkSession.read.parquet(staged)
+        else:
+            # dimensions are small: validating them twice is cheaper than staging
+            stored = v.rows
         accepted = stored.where(F.col(REASON).isNull()).drop(REASON)
         if name == "fact_sales":
             accepted = accepted.sortWithinPartitions("date_id", "product_id")
+        else:
+            accepted = accepted.coalesce(1)
         accepted.write.mode("overwrite").parquet(f"{location}/{name}")
         rejected = stored.where(F.col(REASON).isNotNull())
         (rejected.select(F.lit(name).alias("table_name"), _key_of(name).alias("row_key"),
                          F.col(REASON).alias("reason"),
                          F.to_json(F.struct(*[c for c in RAW_SCHEMAS[name].names])).alias("row"))
-         .write.mode("overwrite").parquet(f"{location}/_quarantine/{name}"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{location}/_quarantine/{name}"))
 
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
