@@ -38,15 +38,23 @@ def plan_mrr_by_month(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
 
 def payment_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFrame:
     """Failed charges recovered by a paid charge of the same amount within
-    ``within_days``, per month of the failure."""
+    ``within_days``, per month of the failure.
+
+    Each failed charge lists the days its retry window touches (a bounded
+    fan-out), so it meets only paid charges of the same customer, amount and
+    day, never every charge of a subscriber paying the same amount monthly.
+    """
+    window = F.expr(f"INTERVAL {int(within_days)} DAYS")
     failed = payments.where(F.col("status") == "failed").select(
         "payment_id", "customer_id", "amount", "paid_at")
+    reach = failed.select("*", F.explode(F.sequence(
+        F.to_date("paid_at"), F.to_date(F.col("paid_at") + window))).alias("_day"))
     paid = payments.where(F.col("status") == "paid").select(
-        "customer_id", "amount", F.col("paid_at").alias("_retry_at"))
-    recovered = (failed.join(paid, ["customer_id", "amount"])
+        "customer_id", "amount", F.col("paid_at").alias("_retry_at"),
+        F.to_date("paid_at").alias("_day"))
+    recovered = (reach.join(paid, ["customer_id", "amount", "_day"])
                  .where((F.col("_retry_at") > F.col("paid_at"))
-                        & (F.col("_retry_at") <= F.col("paid_at")
-                           + F.expr(f"INTERVAL {int(within_days)} DAYS")))
+                        & (F.col("_retry_at") <= F.col("paid_at") + window))
                  .select("payment_id").distinct().withColumn("_ok", F.lit(True)))
     ok = F.col("_ok").isNotNull()
     return (failed.join(recovered, "payment_id", "left")

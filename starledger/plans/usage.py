@@ -214,13 +214,15 @@ def retention_30_60_90(users: DataFrame, events: DataFrame, as_of="2025-01-01",
             .where(F.date_add("acquisition_date", F.col("horizon_days") + window_days)
                    <= F.lit(as_of)))
     active_days = (events.select("customer_id", F.to_date("event_ts").alias("_d")).distinct())
-    offsets = (active_days.join(base.select("customer_id", "acquisition_date").distinct(),
-                                "customer_id")
-               .select("customer_id", F.datediff("_d", "acquisition_date").alias("_off")))
-    retained = (base.join(offsets, "customer_id")
-                .where((F.col("_off") >= F.col("horizon_days"))
-                       & (F.col("_off") < F.col("horizon_days") + window_days))
-                .select("customer_id", "horizon_days").distinct()
+    signups = users.where(F.col("acquisition_date") >= F.lit(signup_from)).select(
+        "customer_id", "acquisition_date")
+    offset = F.datediff("_d", "acquisition_date")
+    # each active day names the horizons whose window it falls in: no pairing
+    hits = F.filter(F.array(*[F.lit(h) for h in horizons]),
+                    lambda h: (offset >= h) & (offset < h + window_days))
+    retained = (active_days.join(signups, "customer_id")
+                .select("customer_id", F.explode(hits).alias("horizon_days"))
+                .distinct()
                 .withColumn("_kept", F.lit(True)))
     return (base.join(retained, ["customer_id", "horizon_days"], "left")
             .groupBy("signup_month", F.col("horizon_days").cast("int").alias("horizon_days"))
