@@ -34,7 +34,7 @@ from starledger.functions.calendar import (CALENDAR_END, CALENDAR_START,
 from starledger.operators.cleaning import drop_copies, fill_sale_measures
 from starledger.session import checkpoint_dir
 from starledger.sources.raw import RawTables
-from starledger.sources.schemas import (ENUM_DOMAINS, MAX_LENGTHS, NORMALISED_ENUMS,
+from starledger.sources.schemas import (DIM_DATE_SCHEMA, ENUM_DOMAINS, MAX_LENGTHS, NORMALISED_ENUMS,
                                         PRIMARY_KEYS, RAW_SCHEMAS, REQUIRED_COLUMNS,
                                         WAREHOUSE_TABLES)
 
@@ -222,7 +222,11 @@ class Warehouse:
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> "Warehouse":
-        tables = {name: spark.read.parquet(f"{location}/{name}") for name in WAREHOUSE_TABLES}
+        """The written tables, read with their declared schemas (no footer inference)."""
+        def schema(name):
+            return DIM_DATE_SCHEMA if name == "dim_date" else RAW_SCHEMAS[name]
+        tables = {name: spark.read.schema(schema(name)).parquet(f"{location}/{name}")
+                  for name in WAREHOUSE_TABLES}
         return cls(spark, tables)
 
 
