@@ -501,3 +501,12 @@ def synthesize_sales_job(spark: SparkSession, location: str) -> DataFrame:
     rows = raw.dim_customer.count() * 40
     return synth.synthesize_sales(raw.dim_product, raw.dim_customer, raw.dim_store,
                                   raw.dim_sales_rep, rows)
+
+
+def supplier_country_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return rev.supplier_country_revenue(_sales(raw), raw.dim_product, raw.dim_supplier)
+
+
+def customer_tier_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    return cust.customer_tier_revenue(_wh(spark, location))

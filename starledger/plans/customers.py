@@ -231,3 +231,32 @@ WHERE calculated_clv > 500
 ORDER BY calculated_clv DESC, days_since_last_purchase DESC, customer_id
 LIMIT 100
 """
+
+
+def customer_tier_revenue(wh: Warehouse) -> DataFrame:
+    """Per year and customer tier: buyers, sales, revenue, mean sale and the
+    tier's share of the year's revenue (tiers as loaded; NULL when unset)."""
+    per = (wh.sales().join(F.broadcast(wh.dim_date.select("date_id", "year")), "date_id")
+           .groupBy("year", "customer_id")
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_rev")))
+    cells = (per.join(wh.dim_customer.select("customer_id", "customer_tier"), "customer_id")
+             .groupBy("year", "customer_tier")
+             .agg(F.count(F.lit(1)).alias("buyers"), F.sum("_n").alias("sales"),
+                  F.sum("_rev").cast("decimal(22,2)").alias("revenue")))
+    year_total = F.sum("revenue").over(Window.partitionBy("year"))
+    return (cells.select("year", "customer_tier", "buyers", "sales", "revenue",
+                         half_up_ratio("revenue", "sales").alias("avg_sale"),
+                         half_up_ratio("revenue", year_total, factor=100, num_scale=2,
+                                       den_scale=2).alias("share_pct"))
+            .orderBy("year", "customer_tier"))
+
+
+CUSTOMER_TIER_REVENUE_SQL = _WH + f"""
+SELECT year, customer_tier, buyers, sales, revenue, {_r('revenue', 'sales')} AS avg_sale,
+       {_r('revenue', 'sum(revenue) OVER (PARTITION BY year)', 100, 2, 2)} AS share_pct
+FROM (SELECT d.year, c.customer_tier, count(DISTINCT s.customer_id) AS buyers, count(*) AS sales,
+             sum(s.total_amount) AS revenue
+      FROM wh_sales s JOIN wh_date d USING (date_id) JOIN wh_customer c USING (customer_id)
+      GROUP BY ALL)
+ORDER BY year, customer_tier NULLS FIRST
+"""

@@ -627,3 +627,32 @@ FROM w
 WHERE sale_date >= DATE '2020-01-29' AND n > 0 AND c = 28 AND sd > 0
   AND abs(CAST(rev AS DOUBLE) - m) >= 3 * sd
 """
+
+
+def supplier_country_revenue(sales: DataFrame, products: DataFrame,
+                             suppliers: DataFrame) -> DataFrame:
+    """Yearly revenue, profit, suppliers and products sold per supplier
+    country; products without a known supplier or country fall under NULL."""
+    per_product = (sales.groupBy("product_id", F.year("sale_date").alias("year"))
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_rev"),
+                        F.sum("profit_margin").alias("_profit")))
+    sup = suppliers.select(F.col("supplier_id").alias("_sid"), "supplier_country")
+    joined = (per_product.join(products.select("product_id", "supplier_id"), "product_id")
+              .join(sup, F.col("supplier_id") == F.col("_sid"), "left"))
+    return (joined.groupBy("year", "supplier_country")
+            .agg(F.count_distinct("_sid").alias("suppliers"),
+                 F.count_distinct("product_id").alias("products_sold"),
+                 F.sum("_n").alias("sales"), _money_sum("_rev").alias("revenue"),
+                 _money_sum("_profit").alias("profit"))
+            .select("year", "supplier_country", "suppliers", "products_sold", "sales",
+                    "revenue", "profit"))
+
+
+SUPPLIER_COUNTRY_REVENUE_SQL = _S + """
+SELECT year(s.sale_date) AS year, u.supplier_country, count(DISTINCT u.supplier_id) AS suppliers,
+       count(DISTINCT s.product_id) AS products_sold, count(*) AS sales,
+       sum(s.total_amount) AS revenue, sum(s.profit_margin) AS profit
+FROM sales s JOIN dim_product p ON s.product_id = p.product_id
+LEFT JOIN dim_supplier u ON p.supplier_id = u.supplier_id
+GROUP BY 1, 2
+"""

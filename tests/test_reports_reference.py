@@ -29,6 +29,7 @@ CASES = [
     (jobs.hourly_sales_pattern_job, revenue.HOURLY_SALES_PATTERN_SQL, False),
     (jobs.late_sales_report_job, revenue.LATE_SALES_REPORT_SQL, False),
     (jobs.daily_revenue_anomalies_job, revenue.DAILY_REVENUE_ANOMALIES_SQL, False),
+    (jobs.supplier_country_revenue_job, revenue.SUPPLIER_COUNTRY_REVENUE_SQL, False),
     (jobs.events_per_dau_job, usage.EVENTS_PER_DAU_SQL, False),
     (jobs.monthly_active_customers_job, usage.MONTHLY_ACTIVE_CUSTOMERS_SQL, False),
     (jobs.platform_usage_mix_job, usage.PLATFORM_USAGE_MIX_SQL, False),

@@ -19,6 +19,7 @@ CASES = [
     (jobs.customer_value_segments_job, customers.CUSTOMER_VALUE_SEGMENTS_SQL, True),
     (jobs.cohort_retention_job, customers.COHORT_RETENTION_SQL, True),
     (jobs.clv_churn_risk_job, customers.CLV_CHURN_RISK_SQL, True),
+    (jobs.customer_tier_revenue_job, customers.CUSTOMER_TIER_REVENUE_SQL, True),
     (jobs.top_sales_reps_job, reps.TOP_SALES_REPS_SQL, True),
     (jobs.rep_scorecard_job, reps.REP_SCORECARD_SQL, True),
     (jobs.calendar_dimension_job, warehouse.CALENDAR_DIMENSION_SQL, False),
