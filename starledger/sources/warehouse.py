@@ -500,3 +500,22 @@ FROM wh_sales s JOIN wh_product p USING (product_id) JOIN wh_customer c USING (c
 JOIN wh_store st USING (store_id) JOIN wh_date d USING (date_id)
 JOIN wh_rep r USING (sales_rep_id)
 """
+
+
+def register_warehouse(spark: SparkSession, location: str, database: str = "sales_warehouse") -> None:
+    """Name the written tables in the session catalog as external Parquet
+    tables of ``database`` (created if absent); existing names are kept."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in WAREHOUSE_TABLES:
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            spark.catalog.createTable(f"{database}.{name}", path=f"{location}/{name}",
+                                      source="parquet")
+
+
+def describe_warehouse(spark: SparkSession, database: str = "sales_warehouse") -> DataFrame:
+    """``table_name, column_name, data_type, nullable`` of the catalogued tables."""
+    rows = [(t.name, c.name, c.dataType, c.nullable)
+            for t in spark.catalog.listTables(database)
+            for c in spark.catalog.listColumns(f"{database}.{t.name}")]
+    return spark.createDataFrame(rows, "table_name string, column_name string, "
+                                       "data_type string, nullable boolean")

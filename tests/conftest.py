@@ -28,7 +28,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")
-    session = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    session = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "catalog")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

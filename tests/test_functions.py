@@ -14,6 +14,8 @@ from starledger.functions.calendar import calendar_dimension
 from starledger.functions.money import half_up_ratio
 from starledger.functions.ranking import global_rank, ntile, rank_within, tile_of
 
+from conftest import data_dir
+
 
 def _expected(num: Decimal, den: Decimal, factor: int) -> Decimal | None:
     if den == 0:
@@ -81,3 +83,18 @@ def test_rank_within_groups(spark):
         "id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("k")).collect()}
     got = {r.id: r.k for r in rank_within(df, ["g"], order, "k").collect()}
     assert got == want
+
+
+def test_catalog_registration_and_description(spark, sf_dir):
+    import tempfile
+
+    from starledger.sources.warehouse import (describe_warehouse, load_warehouse,
+                                              register_warehouse)
+    location = tempfile.mkdtemp(prefix="run-catalog-", dir="/tmp") + "/wh"
+    load_warehouse(spark, data_dir("sf0.001"), location).collect()
+    register_warehouse(spark, location, "wh_test")
+    desc = describe_warehouse(spark, "wh_test")
+    tables = {r.table_name for r in desc.collect()}
+    assert tables == {"dim_supplier", "dim_date", "dim_product", "dim_customer", "dim_store",
+                      "dim_sales_rep", "fact_sales"}
+    assert spark.table("wh_test.fact_sales").count() > 0
