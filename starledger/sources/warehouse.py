@@ -305,7 +305,9 @@ def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
             stored = v.rows
         accepted = stored.where(F.col(REASON).isNull()).drop(REASON)
         if name == "fact_sales":
-            accepted = accepted.sortWithinPartitions("date_id", "product_id")
+            # files hold disjoint date ranges, so date filters skip whole files
+            accepted = (accepted.repartitionByRange(F.col("date_id"), F.col("sale_id"))
+                        .sortWithinPartitions("date_id", "product_id"))
         else:
             accepted = accepted.coalesce(1)
         accepted.write.mode("overwrite").parquet(f"{location}/{name}")
