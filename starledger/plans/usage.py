@@ -124,14 +124,15 @@ def usage_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
          / F.sqrt(F.col("_var").cast("double"))).alias("z_score"))
 
 
-def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "minute") -> DataFrame:
     """Sessions: runs of a customer's events with gaps of at most ``gap_minutes``.
 
     Events are ordered within (customer, ``bucket``) slices; each slice's
-    first and last times and last session start are carried across slices
-    with a window over the slice summaries, whose number per customer is
-    bounded by the calendar.  So no customer's whole history is sorted in
-    one task.
+    last time and last session start are carried across slices with a
+    window over the slice summaries, whose number per customer is bounded by
+    the calendar (at most 1,440 per day with minute slices).  So no
+    customer's whole history of events is sorted in one task, and a burst
+    is split across its minutes.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     ev = events.select("customer_id", "event_id", "feature_id", "event_ts",
