@@ -92,3 +92,34 @@ def calendar_dimension(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_E
         fiscal_year(d, fiscal_start_month).alias("fiscal_year"),
         fiscal_quarter(d, fiscal_start_month).alias("fiscal_quarter"),
     )
+
+
+def hour_start(ts: Column) -> Column:
+    """The hour a ``timestamp_ntz`` falls in, from its fields (no time zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def minute_index(ts: Column) -> Column:
+    """Minutes since 1970-01-01 of a ``timestamp_ntz``, from its fields."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+def week_start(ts: Column) -> Column:
+    """The Monday on or before the day of ``ts``."""
+    d = F.to_date(ts)
+    return F.date_sub(d, F.weekday(d))
+
+
+def ntz(value) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time (a date means midnight).
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

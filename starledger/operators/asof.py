@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.calendar import ntz
+
 
 def validity_intervals(changes: DataFrame, key: str, ts: str, tiebreak: str,
                        value: str) -> DataFrame:
@@ -66,7 +68,7 @@ def latest_before(changes: DataFrame, key: str, ts: str, tiebreak: str, value: s
     optionally only among changes before ``cutoff``."""
     df = changes
     if cutoff is not None:
-        cond = F.col(ts) <= F.lit(cutoff) if inclusive else F.col(ts) < F.lit(cutoff)
+        cond = F.col(ts) <= ntz(cutoff) if inclusive else F.col(ts) < ntz(cutoff)
         df = df.where(cond)
     return df.groupBy(key).agg(
         F.max_by(F.col(value), F.struct(F.col(ts), F.col(tiebreak))).alias(out_col or value))

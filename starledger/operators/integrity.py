@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.functions.calendar import ntz
 from starledger.functions.ranking import global_rank
 from starledger.operators.cleaning import drop_copies, fill_sale_measures
 from starledger.sources.schemas import (AUDIT_COLUMNS, DEFAULTS, ENUM_DOMAINS, FOREIGN_KEYS,
@@ -169,8 +170,8 @@ def apply_defaults(df: DataFrame, table: str, load_ts) -> DataFrame:
             additions[col] = lit.cast(declared[col])
     for col in AUDIT_COLUMNS:
         if col in declared and col not in df.columns:
-            ts = load_ts if isinstance(load_ts, dt.datetime) else dt.datetime.fromisoformat(str(load_ts))
-            additions[col] = F.lit(ts).cast("timestamp_ntz")
+            additions[col] = ntz(load_ts if isinstance(load_ts, dt.datetime)
+                                 else dt.datetime.fromisoformat(str(load_ts)))
     return df.withColumns(additions) if additions else df
 
 

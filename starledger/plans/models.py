@@ -14,9 +14,10 @@ from decimal import Decimal
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.calendar import ntz
 from starledger.session import checkpoint_dir
 
 
@@ -42,11 +43,11 @@ def churn_features(customers: DataFrame, events: DataFrame, payments: DataFrame,
     """Per customer active in the 90 days before ``cutoff``: features built
     only from rows dated before ``cutoff``."""
     c = _ts(cutoff)
-    before = events.where(F.col("event_ts") < F.lit(c))
+    before = events.where(F.col("event_ts") < ntz(c))
     ts = F.col("event_ts")
 
     def since(days):
-        return ts >= F.lit(c - dt.timedelta(days=days))
+        return ts >= ntz(c - dt.timedelta(days=days))
 
     usage = (before.groupBy("customer_id")
              .agg(F.count_if(since(7)).alias("events_7d"),
@@ -57,18 +58,18 @@ def churn_features(customers: DataFrame, events: DataFrame, payments: DataFrame,
                   F.count_if(since(90) & (F.col("event_type") == "error")).alias("_errors"),
                   F.max(ts).alias("_last"), F.min(ts).alias("_first"))
              .where(F.col("events_90d") > 0)
-             .withColumn("days_since_last", F.datediff(F.lit(c), "_last"))
-             .withColumn("tenure_days", F.datediff(F.lit(c), "_first"))
+             .withColumn("days_since_last", F.datediff(F.lit(c.date()), F.to_date("_last")))
+             .withColumn("tenure_days", F.datediff(F.lit(c.date()), F.to_date("_first")))
              .withColumn("error_share_90d", F.col("_errors") / F.col("events_90d")))
-    pay = (payments.where((F.col("paid_at") < F.lit(c))
-                          & (F.col("paid_at") >= F.lit(c - dt.timedelta(days=90))))
+    pay = (payments.where((F.col("paid_at") < ntz(c))
+                          & (F.col("paid_at") >= ntz(c - dt.timedelta(days=90))))
            .groupBy("customer_id")
            .agg(F.sum(F.when(F.col("status") == "paid", F.col("amount"))).cast("double")
                 .alias("paid_90d"),
                 F.count_if(F.col("status") == "failed").alias("payments_failed_90d")))
-    plan = (upgrades.where(F.col("upgraded_at") < F.lit(c)).groupBy("customer_id")
+    plan = (upgrades.where(F.col("upgraded_at") < ntz(c)).groupBy("customer_id")
             .agg(F.max_by("to_plan", F.struct("upgraded_at", "upgrade_id")).alias("_plan")))
-    fb = (feedback.where(F.col("submitted_at") < F.lit(c)).groupBy("customer_id")
+    fb = (feedback.where(F.col("submitted_at") < ntz(c)).groupBy("customer_id")
           .agg(F.count(F.lit(1)).alias("feedback_count"),
                F.avg(F.col("rating").cast("double")).alias("avg_rating")))
     kind = customers.select("customer_id",
@@ -84,8 +85,8 @@ def churn_features(customers: DataFrame, events: DataFrame, payments: DataFrame,
 def churn_labels(events: DataFrame, cutoff, horizon_days: int = 90) -> DataFrame:
     """``customer_id, active_after``: any event in [cutoff, cutoff + horizon)."""
     c = _ts(cutoff)
-    return (events.where((F.col("event_ts") >= F.lit(c))
-                         & (F.col("event_ts") < F.lit(c + dt.timedelta(days=horizon_days))))
+    return (events.where((F.col("event_ts") >= ntz(c))
+                         & (F.col("event_ts") < ntz(c + dt.timedelta(days=horizon_days))))
             .select("customer_id").distinct().withColumn("active_after", F.lit(True)))
 
 
@@ -121,7 +122,6 @@ def roc_auc(scored: DataFrame, score: str = "churn_probability",
     (ties share their mean rank)."""
     by_score = scored.groupBy(score).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label)).alias("_pos"))
-    from pyspark.sql import Window
     w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     ranked = by_score.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     mean_rank = F.col("_below") + (F.col("_n") + 1) / 2

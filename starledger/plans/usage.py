@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.calendar import minute_index, ntz, week_start
 from starledger.functions.money import half_up_ratio, sql_half_up_ratio
 from starledger.operators.asof import asof_lookup, validity_intervals
 from starledger.operators.cleaning import DISTINCT_INPUTS_SQL, normalise_platform
@@ -124,10 +125,10 @@ def usage_anomalies(events: DataFrame, threshold: float = 3.0) -> DataFrame:
          / F.sqrt(F.col("_var").cast("double"))).alias("z_score"))
 
 
-def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "minute") -> DataFrame:
+def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 1) -> DataFrame:
     """Sessions: runs of a customer's events with gaps of at most ``gap_minutes``.
 
-    Events are ordered within (customer, ``bucket``) slices; each slice's
+    Events are ordered within (customer, ``bucket_minutes``) slices; each slice's
     last time and last session start are carried across slices with a
     window over the slice summaries, whose number per customer is bounded by
     the calendar (at most 1,440 per day with minute slices).  So no
@@ -136,7 +137,7 @@ def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket: str = "minu
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     ev = events.select("customer_id", "event_id", "feature_id", "event_ts",
-                       F.date_trunc(bucket, "event_ts").alias("_b"))
+                       F.floor(minute_index(F.col("event_ts")) / bucket_minutes).alias("_b"))
     in_slice = Window.partitionBy("customer_id", "_b").orderBy("event_ts", "event_id")
     ev = ev.withColumn("_prev", F.lag("event_ts").over(in_slice))
     slices = ev.groupBy("customer_id", "_b").agg(F.max("event_ts").alias("_slice_last"))
@@ -186,7 +187,7 @@ def feature_adoption(users: DataFrame, events: DataFrame, as_of="2025-01-01", da
 def weekly_feature_retention(events: DataFrame, max_weeks: int = 12) -> DataFrame:
     """Per feature and Monday week of first use, share active n weeks later."""
     weeks = (events.select("customer_id", "feature_id",
-                           F.to_date(F.date_trunc("week", "event_ts")).alias("week"))
+                           week_start(F.col("event_ts")).alias("week"))
              .distinct())
     first = weeks.groupBy("customer_id", "feature_id").agg(F.min("week").alias("cohort_week"))
     cohorts = first.groupBy("feature_id", "cohort_week").agg(
@@ -239,10 +240,10 @@ def declining_usage(events: DataFrame, as_of="2025-01-01", days: int = 14,
     mid = end - dt.timedelta(days=days)
     begin = end - dt.timedelta(days=2 * days)
     ts = F.col("event_ts")
-    out = (events.where((ts >= F.lit(begin)) & (ts < F.lit(end)))
+    out = (events.where((ts >= ntz(begin)) & (ts < ntz(end)))
            .groupBy("customer_id")
-           .agg(F.count_if(ts < F.lit(mid)).alias("prior_events"),
-                F.count_if(ts >= F.lit(mid)).alias("recent_events"))
+           .agg(F.count_if(ts < ntz(mid)).alias("prior_events"),
+                F.count_if(ts >= ntz(mid)).alias("recent_events"))
            .where((F.col("prior_events") > 0) & (F.col("recent_events") < F.col("prior_events")))
            .withColumn("decline_pct", _pct(F.col("prior_events") - F.col("recent_events"),
                                            "prior_events"))
@@ -334,7 +335,7 @@ def upgrade_triggers(upgrades: DataFrame, events: DataFrame, lookback_days: int
 
 def latest_plan(upgrades: DataFrame, before=None) -> DataFrame:
     """``customer_id, plan``: to_plan of the latest upgrade (ties: larger id)."""
-    df = upgrades if before is None else upgrades.where(F.col("upgraded_at") < F.lit(before))
+    df = upgrades if before is None else upgrades.where(F.col("upgraded_at") < ntz(before))
     return df.groupBy("customer_id").agg(
         F.max_by("to_plan", F.struct("upgraded_at", "upgrade_id")).alias("plan"))
 
@@ -343,7 +344,7 @@ def arpu_by_region_plan(users: DataFrame, payments: DataFrame, upgrades: DataFra
                         as_of="2025-01-01") -> DataFrame:
     cutoff = _ts(as_of)
     plans = latest_plan(upgrades, cutoff)
-    paid = (payments.where((F.col("status") == "paid") & (F.col("paid_at") < F.lit(cutoff)))
+    paid = (payments.where((F.col("status") == "paid") & (F.col("paid_at") < ntz(cutoff)))
             .groupBy("customer_id").agg(F.sum("amount").alias("_rev")))
     return (users.select("customer_id", "region")
             .join(plans, "customer_id", "left").join(paid, "customer_id", "left")
@@ -364,14 +365,14 @@ def adoption_speed_segments(users: DataFrame, events: DataFrame, payments: DataF
     cohort = (users.where((F.col("acquisition_date") >= F.lit(_date(signup_from)))
                           & (F.col("acquisition_date") < F.lit(_date(as_of))))
               .select("customer_id", signup.alias("_signup")))
-    ev = events.where(F.col("event_ts") < F.lit(cutoff))
+    ev = events.where(F.col("event_ts") < ntz(cutoff))
     first_use = (ev.where(F.col("feature_id") == feature_id)
                  .join(cohort, "customer_id")
                  .where(F.col("event_ts") >= F.col("_signup"))
                  .groupBy("customer_id").agg(F.min("event_ts").alias("_t")))
-    recent = (ev.where(F.col("event_ts") >= F.lit(cutoff - dt.timedelta(days=churn_days)))
+    recent = (ev.where(F.col("event_ts") >= ntz(cutoff - dt.timedelta(days=churn_days)))
               .select("customer_id").distinct().withColumn("_recent", F.lit(True)))
-    paid = (payments.where((F.col("status") == "paid") & (F.col("paid_at") < F.lit(cutoff)))
+    paid = (payments.where((F.col("status") == "paid") & (F.col("paid_at") < ntz(cutoff)))
             .groupBy("customer_id").agg(F.sum("amount").alias("_rev")))
     t, s = F.col("_t"), F.col("_signup")
     band = (F.when(t.isNull(), "never").when(t < s + F.expr("INTERVAL 1 DAY"), "day_1")

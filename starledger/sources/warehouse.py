@@ -40,6 +40,9 @@ from starledger.sources.schemas import (DIM_DATE_SCHEMA, ENUM_DOMAINS, MAX_LENGT
 
 REASON = "_reason"
 
+# Dimensions whose size does not grow with the data; one file each is enough.
+FIXED_SIZE_TABLES = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep")
+
 
 def canonical_enum(col: Column, domain) -> Column:
     """Trimmed, case-insensitive match to ``domain``; NULL when nothing matches."""
@@ -308,33 +311,38 @@ def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
             # files hold disjoint date ranges, so date filters skip whole files
             accepted = (accepted.repartitionByRange(F.col("date_id"), F.col("sale_id"))
                         .sortWithinPartitions("date_id", "product_id"))
-        else:
+        elif name in FIXED_SIZE_TABLES:
             accepted = accepted.coalesce(1)
         accepted.write.mode("overwrite").parquet(f"{location}/{name}")
         rejected = stored.where(F.col(REASON).isNotNull())
-        (rejected.select(F.lit(name).alias("table_name"), _key_of(name).alias("row_key"),
-                         F.col(REASON).alias("reason"),
-                         F.to_json(F.struct(*[c for c in RAW_SCHEMAS[name].names])).alias("row"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{location}/_quarantine/{name}"))
+        quarantine = rejected.select(
+            F.lit(name).alias("table_name"), _key_of(name).alias("row_key"),
+            F.col(REASON).alias("reason"),
+            F.to_json(F.struct(*[c for c in RAW_SCHEMAS[name].names])).alias("row"))
+        if name in FIXED_SIZE_TABLES:
+            quarantine = quarantine.coalesce(1)
+        quarantine.write.mode("overwrite").parquet(f"{location}/_quarantine/{name}")
 
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
     """``table_name, loaded_rows, rejected_rows`` from the written tables."""
     parts = []
     for i, name in enumerate(WAREHOUSE_TABLES):
-        loaded = spark.read.parquet(f"{location}/{name}").agg(F.count(F.lit(1)).alias("n"))
-        if name == "dim_date":
-            rejected = spark.range(1).select(F.lit(0).cast("bigint").alias("n"))
-        else:
-            rejected = (spark.read.parquet(f"{location}/_quarantine/{name}")
-                        .agg(F.count(F.lit(1)).alias("n")))
-        parts.append(loaded.crossJoin(rejected.withColumnRenamed("n", "r")).select(
+        loaded = spark.read.parquet(f"{location}/{name}").select(
             F.lit(i).alias("_pos"), F.lit(name).alias("table_name"),
-            F.col("n").alias("loaded_rows"), F.col("r").alias("rejected_rows")))
+            F.lit(1).alias("_loaded"), F.lit(0).alias("_rejected"))
+        parts.append(loaded)
+        if name != "dim_date":
+            parts.append(spark.read.parquet(f"{location}/_quarantine/{name}").select(
+                F.lit(i).alias("_pos"), F.lit(name).alias("table_name"),
+                F.lit(0).alias("_loaded"), F.lit(1).alias("_rejected")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("_pos").drop("_pos")
+    return (out.groupBy("_pos", "table_name")
+            .agg(F.sum("_loaded").cast("bigint").alias("loaded_rows"),
+                 F.sum("_rejected").cast("bigint").alias("rejected_rows"))
+            .orderBy("_pos").drop("_pos"))
 
 
 def table_row_counts(wh: Warehouse) -> DataFrame:

@@ -75,7 +75,8 @@ def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: s
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (rows.repartition("batch_day").write.mode("overwrite")
+        # ranges of (day, sale): a busy arrival day spreads over several tasks
+        (rows.repartitionByRange(F.col("batch_day"), F.col("sale_id")).write.mode("overwrite")
          .partitionBy("batch_day").parquet(target))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

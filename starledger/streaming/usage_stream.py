@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.calendar import CALENDAR_START, day_from_id
+from starledger.functions.calendar import CALENDAR_START, day_from_id, hour_start
 from starledger.operators.cleaning import fill_sale_measures
 from starledger.sources.schemas import RAW_SCHEMAS
 
@@ -50,7 +50,7 @@ def hourly_feature_counts(events: DataFrame, allowance_hours: int = 2) -> DataFr
     Copies are exact, so they share ``received_ts``; the de-duplication
     state is bounded by the watermark on that column.
     """
-    start = F.date_trunc("hour", "event_ts").cast("timestamp_ntz")
+    start = hour_start(F.col("event_ts"))
     window_end = start + F.expr("INTERVAL 1 HOUR")
     on_time = events.where(
         F.col("received_ts") < window_end + F.expr(f"INTERVAL {int(allowance_hours)} HOURS"))
