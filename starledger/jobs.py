@@ -464,7 +464,7 @@ def ingest_sales_incremental_job(spark: SparkSession, location: str) -> DataFram
     base = _out(spark, "sales_incremental")
     ingest.ingest_sales_incremental(spark, _raw(spark, location).fact_sales,
                                     f"{base}/table", f"{base}/progress")
-    return ingest.read_ingested_sales(spark, f"{base}/table")
+    return ingest.read_ingested_sales(spark, f"{base}/table", f"{base}/progress")
 
 
 # --- synthetic data ----------------------------------------------------------------

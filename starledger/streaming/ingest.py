@@ -7,13 +7,17 @@ checkpoint lets a restart resume where the last committed batch ended.
 ``ingest_sales_incremental`` appends sales in arrival batches (one per
 calendar day of ``created_at``).  A run may take any number of pending
 batches at once: each sale lands in the batch of its first arrival, which is
-what batch-by-batch processing gives.  Batches are written as partitions with
-dynamic overwrite, so a batch interrupted midway is simply rewritten, and the
-progress log is appended only after the data is committed.
+what batch-by-batch processing gives.  Each run writes its rows into a new
+folder of its own and becomes visible only when the progress log records
+its batches, after the data is committed.  Readers take committed runs
+only, so a run stopped midway leaves an ignored folder, and the next run
+redoes those batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +26,7 @@ from starledger.sources.schemas import RAW_SCHEMAS
 from starledger.streaming.usage_stream import read_stream
 
 SALES_COLUMNS = RAW_SCHEMAS["fact_sales"].names
-PROGRESS_SCHEMA = "batch_day date, committed_at timestamp"
+PROGRESS_SCHEMA = "batch_day date, run_id string, committed_at timestamp"
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -37,6 +41,16 @@ def committed_batches(spark: SparkSession, progress: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
 
 
+def read_ingested_sales(spark: SparkSession, target: str, progress: str) -> DataFrame:
+    """The committed rows: the union of the runs the progress log records."""
+    runs = sorted({r[0] for r in committed_batches(spark, progress)
+                   .select("run_id").distinct().collect()})
+    if not runs:
+        return spark.createDataFrame([], RAW_SCHEMAS["fact_sales"])
+    return (spark.read.schema(RAW_SCHEMAS["fact_sales"])
+            .parquet(*[f"{target}/run={r}" for r in runs]).select(*SALES_COLUMNS))
+
+
 def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: str,
                              progress: str, max_batches: int | None = None) -> int:
     """Append the pending arrival batches of ``arriving`` to ``target``.
@@ -44,52 +58,41 @@ def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: s
     Takes at most ``max_batches`` of the oldest pending days (all by
     default).  Returns the number of batches committed.
     """
-    batch_day = F.to_date("created_at")
     done = committed_batches(spark, progress)
     last = done.agg(F.max("batch_day")).first()[0]
-    pending = arriving.withColumn("batch_day", batch_day)
+    pending = arriving.withColumn("batch_day", F.to_date("created_at"))
     if last is not None:
         pending = pending.where(F.col("batch_day") > F.lit(last))
     days = pending.select("batch_day").distinct()
     if max_batches is not None:
         days = days.orderBy("batch_day").limit(max_batches)
+    staged_days = [r[0] for r in days.orderBy("batch_day").collect()]
+    if not staged_days:
+        return 0
+    if max_batches is not None:
         pending = pending.join(F.broadcast(days), "batch_day", "left_semi")
     # a sale joins the batch of its first arrival; copies are skipped
     first = (pending.groupBy("sale_id")
-             .agg(F.min_by(F.struct(*[F.col(c) for c in SALES_COLUMNS if c != "sale_id"],
-                                    F.col("batch_day")),
+             .agg(F.min_by(F.struct(*[F.col(c) for c in SALES_COLUMNS if c != "sale_id"]),
                            # a sale with no arrival time still lands once
                            F.struct(F.col("created_at").isNull(), F.col("created_at")))
                   .alias("_r"))
              .select("sale_id", "_r.*"))
-    if _exists(spark, target):
-        lo_hi = first.agg(F.min("sale_id"), F.max("sale_id")).first()
-        if lo_hi[0] is not None:
-            stored = (spark.read.parquet(target).select("sale_id")
-                      .where(F.col("sale_id").between(lo_hi[0], lo_hi[1])))
-            first = first.join(stored, "sale_id", "left_anti")
-    rows = fill_sale_measures(first).select(*SALES_COLUMNS, "batch_day")
-    staged_days = [r[0] for r in days.orderBy("batch_day").collect()]
-    if not staged_days:
-        return 0
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # ranges of (day, sale): a busy arrival day spreads over several tasks
-        (rows.repartitionByRange(F.col("batch_day"), F.col("sale_id")).write.mode("overwrite")
-         .partitionBy("batch_day").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    (spark.createDataFrame([(d,) for d in staged_days], "batch_day date")
+    stored = read_ingested_sales(spark, target, progress)
+    lo_hi = first.agg(F.min("sale_id"), F.max("sale_id")).first()
+    if lo_hi[0] is not None:
+        # ids in the batch range only: Parquet statistics skip the rest
+        first = first.join(stored.select("sale_id").where(
+            F.col("sale_id").between(lo_hi[0], lo_hi[1])), "sale_id", "left_anti")
+    run_id = uuid.uuid4().hex
+    fill_sale_measures(first).select(*SALES_COLUMNS).write.mode("error").parquet(
+        f"{target}/run={run_id}")
+    (spark.createDataFrame([(d, run_id) for d in staged_days], "batch_day date, run_id string")
      .withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(progress))
     return len(staged_days)
 
 
-def read_ingested_sales(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*SALES_COLUMNS)
-
-
 def usage_events_clean(events: DataFrame) -> DataFrame:
     """Streaming plan: one row per event, platform normalised, with event_date.
 

@@ -68,19 +68,13 @@ def test_incremental_sales_resume_batch_by_batch(spark, duck, sf_dir):
     target, progress = f"{base}/table", f"{base}/progress"
     assert ingest.ingest_sales_incremental(spark, arriving, target, progress, max_batches=1) == 1
     assert ingest.ingest_sales_incremental(spark, arriving, target, progress, max_batches=300) == 300
-    # a stop in the middle of a batch: the next batch's rows written, progress not recorded
-    done = ingest.committed_batches(spark, progress).agg(F.max("batch_day")).first()[0]
-    half = (arriving.where(F.to_date("created_at") > F.lit(done))
-            .withColumn("batch_day", F.to_date("created_at")))
-    nxt = half.agg(F.min("batch_day")).first()[0]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (distinct_sales(half.where(F.col("batch_day") == F.lit(nxt)), with_day=False).limit(1)
-     .select(*ingest.SALES_COLUMNS, "batch_day")
-     .write.mode("overwrite").partitionBy("batch_day").parquet(target))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    # a stop in the middle of a run: rows written, progress not recorded
+    (distinct_sales(arriving, with_day=False).limit(50).select(*ingest.SALES_COLUMNS)
+     .write.parquet(f"{target}/run=stopped"))
     ingest.ingest_sales_incremental(spark, arriving, target, progress)
     assert ingest.ingest_sales_incremental(spark, arriving, target, progress) == 0
-    assert_same_rows(ingest.read_ingested_sales(spark, target), duck, ingest.INGESTED_SALES_SQL)
+    assert_same_rows(ingest.read_ingested_sales(spark, target, progress), duck,
+                     ingest.INGESTED_SALES_SQL)
 
 
 def test_usage_ingest_restart(spark, duck, sf_dir):
