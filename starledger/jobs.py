@@ -510,3 +510,9 @@ def supplier_country_revenue_job(spark: SparkSession, location: str) -> DataFram
 
 def customer_tier_revenue_job(spark: SparkSession, location: str) -> DataFrame:
     return cust.customer_tier_revenue(_wh(spark, location))
+
+
+def plan_churn_by_month_job(spark: SparkSession, location: str) -> DataFrame:
+    raw = _raw(spark, location)
+    return _cols(billing.plan_churn_by_month(raw.fact_payments, raw.fact_upgrades),
+                 "month, plan, paying_customers, churned_customers, churn_rate")

@@ -16,26 +16,50 @@ def _zero():
     return F.lit(Decimal("0.00"))
 
 
+def paid_with_plan(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
+    """Paid charges with their plan: the charge's own plan, else the plan in
+    effect when it was paid (latest upgrade at or before it), else 'unknown'."""
+    paid = payments.where(F.col("status") == "paid")
+    cols = ["payment_id", "customer_id", "paid_at", "amount"]
+    known = paid.where(F.col("plan").isNotNull()).select(*cols, "plan")
+    unknown = asof_lookup(paid.where(F.col("plan").isNull()).select(*cols), "paid_at",
+                          "customer_id", plan_intervals(upgrades), "plan", F.lit("unknown"))
+    return known.unionByName(unknown)
+
+
 def plan_mrr_by_month(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
     """Paid revenue and paying customers per month and plan.
 
     A payment without a plan takes the plan in effect when it was paid
     (latest upgrade at or before it), else 'unknown'.
     """
-    paid = payments.where(F.col("status") == "paid")
-    known = paid.where(F.col("plan").isNotNull()).select(
-        "customer_id", "paid_at", "amount", "plan")
-    unknown = asof_lookup(
-        paid.where(F.col("plan").isNull()).select("customer_id", "paid_at", "amount"),
-        "paid_at", "customer_id", plan_intervals(upgrades), "plan",
-        F.lit("unknown"))
-    return (known.unionByName(unknown)
+    return (paid_with_plan(payments, upgrades)
             .groupBy(F.trunc(F.to_date("paid_at"), "month").alias("month"), "plan")
             .agg(F.count_distinct("customer_id").alias("paying_customers"),
                  F.count(F.lit(1)).alias("payments"),
                  F.sum("amount").cast("decimal(22,2)").alias("mrr")))
 
 
+def plan_churn_by_month(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
+    """Per month and plan: customers who paid the month before on that plan
+    (their latest charge of that month decides the plan), how many of them
+    paid nothing this month, and the churn rate."""
+    per = (paid_with_plan(payments, upgrades)
+           .groupBy("customer_id", F.trunc(F.to_date("paid_at"), "month").alias("_m"))
+           .agg(F.max_by("plan", F.struct("paid_at", "payment_id")).alias("plan")))
+    paid_next = per.select("customer_id", F.add_months("_m", -1).alias("_m"),
+                           F.lit(True).alias("_stayed"))
+    last = per.agg(F.max("_m")).scalar()
+    cohort = (per.join(paid_next, ["customer_id", "_m"], "left")
+              .withColumn("month", F.add_months("_m", 1))
+              .where(F.col("month") <= last))
+    return (cohort.groupBy("month", "plan")
+            .agg(F.count(F.lit(1)).alias("paying_customers"),
+                 F.count_if(F.col("_stayed").isNull()).alias("churned_customers"))
+            .withColumn("churn_rate", half_up_ratio("churned_customers", "paying_customers",
+                                                    factor=100, num_scale=0)))
+
+
 def payment_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFrame:
     """Failed charges recovered by a paid charge of the same amount within
     ``within_days``, per month of the failure.
@@ -124,6 +148,29 @@ SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, pl AS plan,
 FROM pp GROUP BY 1, 2
 """
 
+PLAN_CHURN_BY_MONTH_SQL = f"""
+WITH pp AS (
+  SELECT p.*, coalesce(p.plan,
+           (SELECT u.to_plan FROM fact_upgrades u
+            WHERE u.customer_id = p.customer_id AND u.upgraded_at <= p.paid_at
+            ORDER BY u.upgraded_at DESC, u.upgrade_id DESC LIMIT 1), 'unknown') AS pl
+  FROM fact_payments p WHERE status = 'paid'),
+ranked AS (SELECT customer_id, CAST(date_trunc('month', paid_at) AS DATE) AS m, pl,
+                  row_number() OVER (PARTITION BY customer_id, date_trunc('month', paid_at)
+                                     ORDER BY paid_at DESC, payment_id DESC) AS rn
+           FROM pp),
+last_plan AS (SELECT customer_id, m, pl AS plan FROM ranked WHERE rn = 1)
+SELECT CAST(a.m + INTERVAL 1 MONTH AS DATE) AS month, a.plan, count(*) AS paying_customers,
+       count(*) FILTER (WHERE b.customer_id IS NULL) AS churned_customers,
+       {sql_half_up_ratio('count(*) FILTER (WHERE b.customer_id IS NULL)', 'count(*)', 100, 0)}
+         AS churn_rate
+FROM last_plan a
+LEFT JOIN (SELECT DISTINCT customer_id, m FROM last_plan) b
+  ON a.customer_id = b.customer_id AND b.m = CAST(a.m + INTERVAL 1 MONTH AS DATE)
+WHERE a.m + INTERVAL 1 MONTH <= (SELECT max(m) FROM last_plan)
+GROUP BY 1, 2
+"""
+
 PAYMENT_RETRY_RECOVERY_SQL = f"""
 WITH r AS (
   SELECT f.amount, f.paid_at,

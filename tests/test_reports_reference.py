@@ -49,6 +49,7 @@ CASES = [
     (jobs.customer_profile_job, usage.CUSTOMER_PROFILE_SQL, False),
     (jobs.plan_mrr_by_month_job, billing.PLAN_MRR_BY_MONTH_SQL, False),
     (jobs.payment_retry_recovery_job, billing.PAYMENT_RETRY_RECOVERY_SQL, False),
+    (jobs.plan_churn_by_month_job, billing.PLAN_CHURN_BY_MONTH_SQL, False),
     (jobs.revenue_decomposition_job, billing.REVENUE_DECOMPOSITION_SQL, False),
     (jobs.check_not_null_job, integrity.CHECK_NOT_NULL_SQL, False),
     (jobs.check_unique_job, integrity.CHECK_UNIQUE_SQL, False),
