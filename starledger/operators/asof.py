@@ -36,30 +36,28 @@ def asof_lookup(facts: DataFrame, fact_ts: str, key: str, intervals: DataFrame,
                 out_col: str, default: Column | None = None) -> DataFrame:
     """Add ``out_col``: the interval value in effect at ``facts[fact_ts]``.
 
-    Closed intervals join on ``(key, month)``; the open interval of a key
-    (at most one) joins on the key alone.  Facts with no interval get
-    ``default``.
+    Each interval is listed once per month it overlaps; an open interval
+    runs to the last month holding a fact (a scalar subquery, evaluated
+    once).  Facts then meet intervals in one equi-join on ``(key, month)``,
+    so the facts are shuffled once.  Facts with no interval get ``default``.
     """
-    month = "_asof_month"
-    closed = (intervals.where(F.col("valid_to").isNotNull())
-              .select(F.col(key).alias("_ck"), F.col("valid_from").alias("_cf"),
-                      F.col("valid_to").alias("_ct"), F.col("value").alias("_cv"),
-                      F.explode(F.sequence(F.trunc(F.to_date("valid_from"), "month"),
-                                           F.trunc(F.to_date("valid_to"), "month"),
-                                           F.expr("interval 1 month"))).alias("_cm")))
-    opened = (intervals.where(F.col("valid_to").isNull())
-              .select(F.col(key).alias("_ok"), F.col("valid_from").alias("_of"),
-                      F.col("value").alias("_ov")))
-    keyed = facts.withColumn(month, F.trunc(F.to_date(fact_ts), "month"))
+    keyed = facts.withColumn("_asof_month", F.trunc(F.to_date(fact_ts), "month"))
+    horizon = keyed.agg(F.max("_asof_month")).scalar()
+    start = F.trunc(F.to_date("valid_from"), "month")
+    stop = F.coalesce(F.trunc(F.to_date("valid_to"), "month"), F.greatest(start, horizon))
+    listed = intervals.select(
+        F.col(key).alias("_asof_key"), F.col("valid_from").alias("_asof_from"),
+        F.col("valid_to").alias("_asof_to"), F.col("value").alias("_asof_value"),
+        F.explode(F.sequence(start, stop, F.expr("interval 1 month"))).alias("_asof_m"))
     ts = F.col(fact_ts)
-    joined = (keyed
-              .join(closed, (F.col(key) == F.col("_ck")) & (F.col(month) == F.col("_cm"))
-                    & (ts >= F.col("_cf")) & (ts < F.col("_ct")), "left")
-              .join(opened, (F.col(key) == F.col("_ok")) & (ts >= F.col("_of")), "left"))
-    value = F.coalesce(F.col("_cv"), F.col("_ov"))
+    cond = ((F.col(key) == F.col("_asof_key")) & (F.col("_asof_month") == F.col("_asof_m"))
+            & (ts >= F.col("_asof_from"))
+            & (F.col("_asof_to").isNull() | (ts < F.col("_asof_to"))))
+    value = F.col("_asof_value")
     if default is not None:
         value = F.coalesce(value, default)
-    return joined.select(*[F.col(c) for c in facts.columns], value.alias(out_col))
+    return keyed.join(listed, cond, "left").select(*[F.col(c) for c in facts.columns],
+                                                   value.alias(out_col))
 
 
 def latest_before(changes: DataFrame, key: str, ts: str, tiebreak: str, value: str,
