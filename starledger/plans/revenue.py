@@ -147,6 +147,7 @@ def weekend_holiday_sales(spark: SparkSession, sales: DataFrame, holidays: DataF
 
 def fiscal_quarter_revenue(sales: DataFrame, products: DataFrame,
                            fiscal_start_month: int = 4) -> DataFrame:
+    """Sales, revenue and profit per category and fiscal quarter (year from April)."""
     d = F.col("sale_date")
     return (sales.join(products.select("product_id", "product_category"),
                        "product_id")
@@ -225,6 +226,7 @@ def customer_spend_quartiles(sales: DataFrame) -> DataFrame:
 
 
 def rep_commission_by_month(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Monthly sales, revenue and commission (revenue x the rep's rate) per rep."""
     per = (sales.groupBy("sales_rep_id", month_start(F.col("sale_date")).alias("month"))
            .agg(F.count(F.lit(1)).alias("sales"), _money_sum("total_amount").alias("revenue")))
     return (per.join(reps.select("sales_rep_id", "commission_rate"), "sales_rep_id")
@@ -233,6 +235,7 @@ def rep_commission_by_month(sales: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def year_over_year_category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Category revenue per year against the category's revenue the year before."""
     per = (sales.join(products.select("product_id", "product_category"),
                       "product_id")
            .groupBy("product_category", F.year("sale_date").alias("year"))
@@ -246,6 +249,7 @@ def year_over_year_category_growth(sales: DataFrame, products: DataFrame) -> Dat
 
 
 def inactive_catalog_sales(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
+    """Yearly sales and revenue through inactive products and through inactive reps."""
     p = products.select("product_id", F.col("is_active").alias("_p_active"))
     r = reps.select("sales_rep_id", F.col("is_active").alias("_r_active"))
     j = sales.join(p, "product_id", "left").join(r, "sales_rep_id", "left")
@@ -280,6 +284,7 @@ def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
 
 
 def hourly_sales_pattern(sales: DataFrame) -> DataFrame:
+    """Sales, revenue and mean sale by weekday (Monday 1) and hour of the sale time."""
     ts = F.col("sale_timestamp")
     return (sales.where(ts.isNotNull())
             .groupBy(day_of_week(F.to_date(ts)).alias("day_of_week"),

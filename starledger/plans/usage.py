@@ -77,6 +77,7 @@ def monthly_active_customers(events: DataFrame) -> DataFrame:
 
 
 def platform_usage_mix(events: DataFrame) -> DataFrame:
+    """Monthly events and users per normalised platform and each platform's share."""
     platform = F.coalesce(normalise_platform(F.col("platform")), F.lit("unknown"))
     per = (events.groupBy(F.trunc(F.to_date("event_ts"), "month").alias("month"),
                           platform.alias("platform"))
@@ -275,6 +276,7 @@ def usage_rating_correlation(events: DataFrame, feedback: DataFrame) -> DataFram
 
 def lowest_rated_features(feedback: DataFrame, min_ratings: int = 5,
                           limit: int | None = 10) -> DataFrame:
+    """Features with at least ``min_ratings`` ratings, lowest mean rating first."""
     out = (feedback.where(F.col("feature_id").isNotNull())
            .groupBy("feature_id")
            .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_sum"))
@@ -288,6 +290,7 @@ def lowest_rated_features(feedback: DataFrame, min_ratings: int = 5,
 
 
 def feature_rating_trend(feedback: DataFrame) -> DataFrame:
+    """Monthly ratings and mean rating per feature, against the previous month's mean."""
     per = (feedback.where(F.col("feature_id").isNotNull())
            .groupBy("feature_id", F.trunc(F.to_date("submitted_at"), "month").alias("month"))
            .agg(F.count(F.lit(1)).alias("ratings"),
@@ -342,6 +345,7 @@ def latest_plan(upgrades: DataFrame, before=None) -> DataFrame:
 
 def arpu_by_region_plan(users: DataFrame, payments: DataFrame, upgrades: DataFrame,
                         as_of="2025-01-01") -> DataFrame:
+    """Revenue per user by region and plan at ``as_of``, non-paying users included."""
     cutoff = _ts(as_of)
     plans = latest_plan(upgrades, cutoff)
     paid = (payments.where((F.col("status") == "paid") & (F.col("paid_at") < ntz(cutoff)))

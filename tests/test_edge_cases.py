@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
 
 from starledger.functions.calendar import calendar_dimension, date_id_of
 from starledger.plans import customers, reps, sales
