@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-
 from starledger.functions.calendar import calendar_dimension, date_id_of
 from starledger.plans import customers, reps, sales
 from starledger.sources.schemas import RAW_SCHEMAS

@@ -1,4 +1,4 @@
-"""The same reference comparisons on a small copy of the tables with NULLs,
+"""The same DuckDB SQL comparisons on a small copy of the tables with NULLs,
 repeated rows and repeated keys."""
 
 from __future__ import annotations
