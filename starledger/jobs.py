@@ -304,7 +304,7 @@ def approx_daily_active_customers_job(spark: SparkSession, location: str) -> Dat
 
 def monthly_active_customers_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly active users split into new, retained and resurrected."""
-    return _cols(usage.monthly_active_customers(_events(_raw(spark, location))),
+    return _cols(usage.monthly_active_customers(_raw(spark, location).fact_usage),
                  "month, active_users, new_users, retained_users, resurrected_users")
 
 
@@ -330,19 +330,19 @@ def usage_sessions_job(spark: SparkSession, location: str) -> DataFrame:
 def feature_adoption_job(spark: SparkSession, location: str) -> DataFrame:
     """Share of eligible new users using each feature within ``days`` of signup."""
     raw = _raw(spark, location)
-    return usage.feature_adoption(raw.dim_customer, _events(raw))
+    return usage.feature_adoption(raw.dim_customer, raw.fact_usage)
 
 
 def weekly_feature_retention_job(spark: SparkSession, location: str) -> DataFrame:
     """Per feature and Monday week of first use, share active n weeks later."""
-    return usage.weekly_feature_retention(_events(_raw(spark, location)))
+    return usage.weekly_feature_retention(_raw(spark, location).fact_usage)
 
 
 def retention_30_60_90_job(spark: SparkSession, location: str) -> DataFrame:
     """Per signup month and horizon n: share of eligible users active in days ``[n, n +
     window_days)`` after signup."""
     raw = _raw(spark, location)
-    return _cols(usage.retention_30_60_90(raw.dim_customer, _events(raw)),
+    return _cols(usage.retention_30_60_90(raw.dim_customer, raw.fact_usage),
                  "signup_month, horizon_days, eligible_users, retained_users, retention_rate")
 
 
@@ -379,7 +379,7 @@ def upgrade_triggers_job(spark: SparkSession, location: str) -> DataFrame:
     """Credit each Free upgrade to the feature of the customer's latest event in the
     ``lookback_days`` before it (ties: larger event_id)."""
     raw = _raw(spark, location)
-    return usage.upgrade_triggers(raw.fact_upgrades, _events(raw))
+    return usage.upgrade_triggers(raw.fact_upgrades, raw.fact_usage)
 
 
 def arpu_by_region_plan_job(spark: SparkSession, location: str) -> DataFrame:
@@ -392,7 +392,7 @@ def adoption_speed_segments_job(spark: SparkSession, location: str) -> DataFrame
     """Bands new users by time from signup to first use of ``feature_id``; revenue per user
     and churn rate per band."""
     raw = _raw(spark, location)
-    return usage.adoption_speed_segments(raw.dim_customer, _events(raw), raw.fact_payments)
+    return usage.adoption_speed_segments(raw.dim_customer, raw.fact_usage, raw.fact_payments)
 
 
 def customer_profile_job(spark: SparkSession, location: str) -> DataFrame:

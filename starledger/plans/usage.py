@@ -2,7 +2,10 @@
 
 ``events`` arguments are usage events with one row per ``event_id``
 (:func:`starledger.operators.cleaning.distinct_events`); ``feedback`` has one
-row per ``feedback_id``.  Users are ``dim_customer`` rows; a user's signup is
+row per ``feedback_id``.  Jobs whose answer only depends on which events
+exist (distinct users, first or latest event) accept raw events too: exact
+copies cannot change them, and skipping de-duplication saves a full shuffle
+of the largest table.  Users are ``dim_customer`` rows; a user's signup is
 the start of its ``acquisition_date``.  Times are stored without a time zone.
 
 Per-customer work is first reduced to per-customer-and-day (or month) rows,
