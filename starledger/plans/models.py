@@ -202,15 +202,16 @@ def rfm_features(sales: DataFrame, as_of="2025-01-01") -> DataFrame:
 
 def _assign(points: DataFrame, centers: list[tuple[float, float, float]]) -> DataFrame:
     """Nearest center per point (ties: lower cluster) and the distance."""
-    d2 = [sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(("f1", "f2", "f3"), ctr))
-          for ctr in centers]
-    best = F.lit(0)
-    best_d = d2[0]
-    for k in range(1, len(centers)):
-        better = d2[k] < best_d
-        best = F.when(better, F.lit(k)).otherwise(best)
-        best_d = F.when(better, d2[k]).otherwise(best_d)
-    return points.withColumn("cluster", best.cast("int")).withColumn("distance", F.sqrt(best_d))
+    d2 = {f"_d{k}": sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(("f1", "f2", "f3"), ctr))
+          for k, ctr in enumerate(centers)}
+    with_d = points.withColumns(d2)
+    nearest = F.least(*[F.col(c) for c in d2])
+    cluster = F.lit(len(centers) - 1)
+    for k in reversed(range(len(centers) - 1)):
+        cluster = F.when(F.col(f"_d{k}") == nearest, F.lit(k)).otherwise(cluster)
+    return (with_d.withColumn("cluster", cluster.cast("int"))
+            .withColumn("distance", F.sqrt(nearest))
+            .drop(*d2))
 
 
 def customer_segments_kmeans(sales: DataFrame, k: int = 5, max_rounds: int = 100,
@@ -222,15 +223,19 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 5, max_rounds: int = 100
     stops when the centers (hence the assignment) no longer change.
     """
     checkpoint_dir(sales.sparkSession)
-    points = rfm_features(sales, as_of).checkpoint(eager=True)
+    points = rfm_features(sales, as_of).checkpoint(eager=True).persist()
     seeds = points.orderBy("customer_id").limit(k).collect()
     centers = [(r["f1"], r["f2"], r["f3"]) for r in seeds]
+    feats = ("f1", "f2", "f3")
     for _ in range(max_rounds):
-        means = (_assign(points, centers).groupBy("cluster")
-                 .agg(*[F.avg(c).alias(c) for c in ("f1", "f2", "f3")]).collect())
-        moved = list(centers)
-        for r in means:
-            moved[r["cluster"]] = (r["f1"], r["f2"], r["f3"])
+        assigned = _assign(points, centers)
+        # one global aggregate per round: k x (count, three sums), no keyed shuffle
+        sums = assigned.agg(*[
+            F.count_if(F.col("cluster") == c).alias(f"n{c}") for c in range(len(centers))] + [
+            F.sum(F.when(F.col("cluster") == c, F.col(f))).alias(f"{f}_{c}")
+            for c in range(len(centers)) for f in feats]).first()
+        moved = [tuple(sums[f"{f}_{c}"] / sums[f"n{c}"] for f in feats) if sums[f"n{c}"]
+                 else centers[c] for c in range(len(centers))]
         if all(math.isclose(a, b, rel_tol=0, abs_tol=1e-12)
                for ca, cb in zip(moved, centers) for a, b in zip(ca, cb)):
             break
