@@ -372,7 +372,7 @@ def feature_rating_trend_job(spark: SparkSession, location: str) -> DataFrame:
 def feature_usage_by_plan_job(spark: SparkSession, location: str) -> DataFrame:
     """Events and users per feature and the plan in effect at each event."""
     raw = _raw(spark, location)
-    return usage.feature_usage_by_plan(_events(raw), raw.fact_upgrades)
+    return usage.feature_usage_by_plan(_events(raw), raw.fact_upgrades, raw.fact_usage)
 
 
 def upgrade_triggers_job(spark: SparkSession, location: str) -> DataFrame:

@@ -33,16 +33,20 @@ def validity_intervals(changes: DataFrame, key: str, ts: str, tiebreak: str,
 
 
 def asof_lookup(facts: DataFrame, fact_ts: str, key: str, intervals: DataFrame,
-                out_col: str, default: Column | None = None) -> DataFrame:
+                out_col: str, default: Column | None = None,
+                horizon_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the interval value in effect at ``facts[fact_ts]``.
 
     Each interval is listed once per month it overlaps; an open interval
     runs to the last month holding a fact (a scalar subquery, evaluated
     once).  Facts then meet intervals in one equi-join on ``(key, month)``,
     so the facts are shuffled once.  Facts with no interval get ``default``.
+    ``horizon_source`` (a table with the same time column, e.g. the raw
+    facts before copies are removed) gives the last month more cheaply.
     """
     keyed = facts.withColumn("_asof_month", F.trunc(F.to_date(fact_ts), "month"))
-    horizon = keyed.agg(F.max("_asof_month")).scalar()
+    source = horizon_source if horizon_source is not None else facts
+    horizon = source.agg(F.max(F.trunc(F.to_date(fact_ts), "month"))).scalar()
     start = F.trunc(F.to_date("valid_from"), "month")
     stop = F.coalesce(F.trunc(F.to_date("valid_to"), "month"), F.greatest(start, horizon))
     listed = intervals.select(

@@ -308,10 +308,16 @@ def plan_intervals(upgrades: DataFrame) -> DataFrame:
     return validity_intervals(upgrades, "customer_id", "upgraded_at", "upgrade_id", "to_plan")
 
 
-def feature_usage_by_plan(events: DataFrame, upgrades: DataFrame) -> DataFrame:
-    """Events and users per feature and the plan in effect at each event."""
+def feature_usage_by_plan(events: DataFrame, upgrades: DataFrame,
+                          raw_events: DataFrame | None = None) -> DataFrame:
+    """Events and users per feature and the plan in effect at each event.
+
+    ``raw_events`` (before copies are removed) lets the as-of lookup find
+    the last event month without a second pass over the distinct events.
+    """
     planned = asof_lookup(events.select("customer_id", "feature_id", "event_ts"), "event_ts",
-                          "customer_id", plan_intervals(upgrades), "plan", F.lit("Free"))
+                          "customer_id", plan_intervals(upgrades), "plan", F.lit("Free"),
+                          horizon_source=raw_events)
     return (planned.groupBy("feature_id", "plan")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("customer_id").alias("users")))
