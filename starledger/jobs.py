@@ -613,3 +613,9 @@ def plan_churn_by_month_job(spark: SparkSession, location: str) -> DataFrame:
     raw = _raw(spark, location)
     return _cols(billing.plan_churn_by_month(raw.fact_payments, raw.fact_upgrades),
                  "month, plan, paying_customers, churned_customers, churn_rate")
+
+
+def rep_team_share_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per year, each rep's team revenue as a share of its root's team revenue."""
+    raw = _raw(spark, location)
+    return rev.rep_team_share(raw.dim_sales_rep, _sales(raw))

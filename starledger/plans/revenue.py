@@ -389,13 +389,15 @@ def sample_sales_by_category(sales: DataFrame, products: DataFrame, fraction: fl
 
 # --- hierarchy -----------------------------------------------------------------
 
-def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Walk the manager hierarchy: depth, root, team size and team revenue.
-
-    Ancestor paths are found by path doubling (each round joins the known
-    paths with themselves), so the number of rounds grows with the log of
-    the deepest chain.  Each round is checkpointed to keep the plan short.
-    Reps on a loop of managers are roots of depth 0.
+def team_structure(reps: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Walk the manager hierarchy: ``(placed, members)``.
+
+    ``placed`` has ``rep, depth, root_id`` per rep; ``members`` has one
+    ``rep, anc`` row for the rep itself and for each manager above it up to
+    and including its root.  Ancestor paths are found by path doubling (each
+    round joins the known paths with themselves), so the number of rounds
+    grows with the log of the deepest chain; each round is checkpointed to
+    keep the plan short.  Reps on a loop of managers are roots of depth 0.
     """
     checkpoint_dir(reps.sparkSession)
     ids = reps.select("sales_rep_id").distinct()
@@ -434,10 +436,16 @@ def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) ->
     placed = (nodes.join(nearest, "rep", "left")
               .select("rep", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
                       F.coalesce("root_id", "rep").alias("root_id")))
-    # team membership: the rep itself and each ancestor up to and including its root
     members = (paths.join(placed.select("rep", "depth"), "rep")
                .where(F.col("dist") <= F.col("depth")).select("rep", "anc")
                .unionByName(placed.select("rep", F.col("rep").alias("anc"))))
+    return placed, members
+
+
+def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Each rep's depth, root, team size and team revenue (all indirect
+    reports included)."""
+    placed, members = team_structure(reps, max_rounds)
     revenue = (sales.groupBy(F.col("sales_rep_id").alias("rep"))
                .agg(F.sum("total_amount").alias("rev")))
     teams = (members.join(revenue, "rep", "left").groupBy("anc")
@@ -447,6 +455,24 @@ def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) ->
                     "team_revenue"))
 
 
+def rep_team_share(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Per year and rep with team sales: the team's revenue and its share of
+    the revenue of its root's whole team that year."""
+    placed, members = team_structure(reps, max_rounds)
+    per_year = (sales.groupBy(F.col("sales_rep_id").alias("rep"), F.year("sale_date").alias("year"))
+                .agg(F.sum("total_amount").alias("rev")))
+    teams = (members.join(per_year, "rep").groupBy("anc", "year")
+             .agg(_money_sum("rev").alias("team_revenue")))
+    rooted = teams.join(placed.select(F.col("rep").alias("anc"), "depth", "root_id"), "anc")
+    root_rev = teams.select(F.col("anc").alias("root_id"), "year",
+                            F.col("team_revenue").alias("root_team_revenue"))
+    return (rooted.join(root_rev, ["root_id", "year"])
+            .select("year", F.col("anc").alias("sales_rep_id"), "depth", "root_id",
+                    "team_revenue", "root_team_revenue",
+                    half_up_ratio("team_revenue", "root_team_revenue", factor=100,
+                                  num_scale=2, den_scale=2).alias("share_pct")))
+
+
 # --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
 
 def _r(num: str, den: str, factor: int = 1, num_scale: int = 2, den_scale: int = 0) -> str:

@@ -109,6 +109,24 @@ def test_rep_team_rollup_matches_walk(spark, duck, sf_dir):
     assert got == want
 
 
+def test_rep_team_share_matches_walk(spark, duck, sf_dir):
+    reps = duck.execute("SELECT sales_rep_id, manager_id FROM dim_sales_rep").fetchall()
+    rows = duck.execute("SELECT sales_rep_id, year(DATE '2020-01-01' + CAST(date_id - 1 AS INTEGER)),"
+                        " sum(total_amount) FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales)"
+                        " GROUP BY 1, 2").fetchall()
+    years = sorted({y for _, y, _ in rows})
+    got = {(r.year, r.sales_rep_id): (r.team_revenue, r.root_team_revenue)
+           for r in jobs.rep_team_share_job(spark, sf_dir).collect()}
+    want = {}
+    for y in years:
+        walk = _walk_hierarchy(reps, {r: v for r, yy, v in rows if yy == y})
+        sellers = _walk_hierarchy(reps, {r: 1 for r, yy, _ in rows if yy == y})
+        for rep, (_, root, _, team_rev) in walk.items():
+            if sellers[rep][3]:
+                want[(y, rep)] = (team_rev, walk[root][3])
+    assert got == want
+
+
 def test_rep_team_rollup_breaks_loops(spark):
     # made-up reps: 1 <- 2 <- 3 and a loop 4 -> 5 -> 4 with 6 reporting to 5
     reps = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 5), (5, 4), (6, 5), (7, 99)],
