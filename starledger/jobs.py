@@ -619,3 +619,9 @@ def rep_team_share_job(spark: SparkSession, location: str) -> DataFrame:
     """Per year, each rep's team revenue as a share of its root's team revenue."""
     raw = _raw(spark, location)
     return rev.rep_team_share(raw.dim_sales_rep, _sales(raw))
+
+
+def feature_rating_by_usage_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per feature, mean rating of heavy users (5+ use days) against light users."""
+    raw = _raw(spark, location)
+    return usage.feature_rating_by_usage(raw.fact_usage, _feedback(raw))

@@ -429,6 +429,35 @@ def customer_profile(customers: DataFrame, sales: DataFrame, events: DataFrame,
                     "avg_rating"))
 
 
+def feature_rating_by_usage(events: DataFrame, feedback: DataFrame,
+                            heavy_days: int = 5) -> DataFrame:
+    """Per feature, the mean rating given by its heavy users (the feature
+    used on at least ``heavy_days`` distinct days) against its light users.
+
+    ``events`` may hold repeated copies: only distinct use days count.
+    """
+    days = (events.select("customer_id", "feature_id", F.to_date("event_ts").alias("_d"))
+            .distinct().groupBy("customer_id", "feature_id")
+            .agg(F.count(F.lit(1)).alias("_days")))
+    ratings = (feedback.where(F.col("feature_id").isNotNull())
+               .groupBy("customer_id", "feature_id")
+               .agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+    heavy = F.coalesce(F.col("_days"), F.lit(0)) >= heavy_days
+    per = (ratings.join(days, ["customer_id", "feature_id"], "left")
+           .groupBy("feature_id")
+           .agg(F.count_if(heavy).alias("heavy_raters"),
+                F.sum(F.when(heavy, F.col("_sum"))).alias("_hs"),
+                F.sum(F.when(heavy, F.col("_n"))).alias("_hn"),
+                F.count_if(~heavy).alias("light_raters"),
+                F.sum(F.when(~heavy, F.col("_sum"))).alias("_ls"),
+                F.sum(F.when(~heavy, F.col("_n"))).alias("_ln")))
+    heavy_avg = F.col("_hs") / F.col("_hn")
+    light_avg = F.col("_ls") / F.col("_ln")
+    return per.select("feature_id", "heavy_raters", heavy_avg.alias("heavy_avg_rating"),
+                      "light_raters", light_avg.alias("light_avg_rating"),
+                      (heavy_avg - light_avg).alias("rating_gap"))
+
+
 # --- reference SQL (DuckDB, over the raw tables) ----------------------------------------
 
 def _r(num: str, den: str, factor: int = 100, num_scale: int = 0, den_scale: int = 0) -> str:
@@ -642,3 +671,20 @@ FROM dim_customer c LEFT JOIN s ON c.customer_id = s.customer_id
 LEFT JOIN e ON c.customer_id = e.customer_id LEFT JOIN p ON c.customer_id = p.customer_id
 LEFT JOIN f ON c.customer_id = f.customer_id
 """
+
+FEATURE_RATING_BY_USAGE_SQL = _S + """
+, days AS (SELECT customer_id, feature_id, count(DISTINCT CAST(event_ts AS DATE)) AS d
+           FROM fact_usage GROUP BY 1, 2),
+r AS (SELECT f.customer_id, f.feature_id, sum(f.rating) AS s, count(*) AS n,
+             coalesce(any_value(days.d), 0) >= 5 AS heavy
+      FROM feedback f LEFT JOIN days ON f.customer_id = days.customer_id
+                                   AND f.feature_id = days.feature_id
+      WHERE f.feature_id IS NOT NULL GROUP BY 1, 2)
+SELECT feature_id, count(*) FILTER (WHERE heavy) AS heavy_raters,
+       sum(s) FILTER (WHERE heavy) / sum(n) FILTER (WHERE heavy) AS heavy_avg_rating,
+       count(*) FILTER (WHERE NOT heavy) AS light_raters,
+       sum(s) FILTER (WHERE NOT heavy) / sum(n) FILTER (WHERE NOT heavy) AS light_avg_rating,
+       sum(s) FILTER (WHERE heavy) / sum(n) FILTER (WHERE heavy)
+         - sum(s) FILTER (WHERE NOT heavy) / sum(n) FILTER (WHERE NOT heavy) AS rating_gap
+FROM r GROUP BY feature_id
+"""

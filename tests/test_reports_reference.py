@@ -42,6 +42,7 @@ CASES = [
     (jobs.usage_rating_correlation_job, usage.USAGE_RATING_CORRELATION_SQL, False),
     (jobs.lowest_rated_features_job, usage.LOWEST_RATED_FEATURES_SQL, True),
     (jobs.feature_rating_trend_job, usage.FEATURE_RATING_TREND_SQL, False),
+    (jobs.feature_rating_by_usage_job, usage.FEATURE_RATING_BY_USAGE_SQL, False),
     (jobs.feature_usage_by_plan_job, usage.FEATURE_USAGE_BY_PLAN_SQL, False),
     (jobs.upgrade_triggers_job, usage.UPGRADE_TRIGGERS_SQL, False),
     (jobs.arpu_by_region_plan_job, usage.ARPU_BY_REGION_PLAN_SQL, False),
