@@ -1,0 +1,46 @@
+"""Connected components of a graph that is held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starledger.llm.scratch import stage
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add to each edge (a, b) the smallest node among a and all its partners."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).select(
+        F.col("a").alias("node"), F.least("a", "least").alias("least"))
+    return edges.join(least, edges["a"] == least["node"]).drop("node")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return (node, component) for every node of ``edges`` (columns a, b).
+
+    A component is named after its smallest node.  Two steps alternate until
+    nothing changes: every node sends its larger partners, then its smaller
+    ones, to the smallest node it knows.  Edges shrink to one star for each
+    component in a number of rounds that grows with the logarithm of the
+    graph's size.  No step gathers a node's partners in one task: the minimum
+    is aggregated before the shuffle, and the join back is an ordinary join
+    that Spark may split.  Nulls and loops are left out.
+    """
+    edges = stage(edges.select("a", "b").where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(state) == before or state[0] == 0:
+            break
+        before = tuple(state)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _with_least(both).where("b > a").select(F.col("b").alias("a"),
+                                                        F.col("least").alias("b"))
+        # every edge now points from the larger to the smaller node
+        small = _with_least(large.where("a != b").distinct())
+        edges = stage(small.select(F.col("b").alias("a"), F.col("least").alias("b"))
+                      .unionByName(small.select("a", F.col("least").alias("b")))
+                      .where("a != b").distinct(), "edges")
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
