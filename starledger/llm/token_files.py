@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from starledger.llm.scratch import new_folder
 
 BLOCK_IDS = 1 << 18
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 600_000
 BLOCK_SCHEMA = ("part int, block int, part_start long, n_ids long, width int, "
                 "doc_ids array<long>, lengths array<long>, packed binary")
 
@@ -53,7 +55,8 @@ class Encoder:
     A byte-level tokenizer that splits its input with the usual pattern never
     joins a blank and the word after it to what stands before.  A text may
     therefore be cut there, and equal pieces have equal ids.  Any other
-    tokenizer gets each text in one piece.
+    tokenizer gets each text in one piece.  Common pieces come early, so the
+    first ``CACHED_PIECES`` are kept for good.
     """
 
     def __init__(self, path: str):
@@ -71,18 +74,28 @@ class Encoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self._by_piece:
             return [np.frombuffer(x, np.uint32) for x in self._encode(texts)]
         pieces = [self._cut.split(text) for text in texts]
-        known = self._known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = list({p for own in pieces for p in own if p not in known})
-        known.update(zip(new, self._encode(new)))
-        return [np.frombuffer(b"".join([known[p] for p in own]), np.uint32) for own in pieces]
+        ids = [list(map(self._known.get, own)) for own in pieces]
+        new = list({p for own, found in zip(pieces, ids) if None in found
+                    for p, x in zip(own, found) if x is None})
+        fresh = dict(zip(new, self._encode(new)))
+        for own, found in zip(pieces, ids):
+            if None in found:
+                found[:] = [fresh[p] if x is None else x for p, x in zip(own, found)]
+        if len(self._known) < CACHED_PIECES:
+            self._known.update(fresh)
+        return [np.frombuffer(b"".join(found), np.uint32) for found in ids]
+
+
+@cache
+def encoder_for(path: str) -> Encoder:
+    """The encoder of this process; it outlives a task, and so does what it remembers."""
+    return Encoder(path)
 
 
 def vocabulary_width(path: str) -> int:
@@ -107,7 +120,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder = TaskContext.get().partitionId(), Encoder(tokenizer)
+        part, encoder = TaskContext.get().partitionId(), encoder_for(tokenizer)
         number = start = size = 0
         doc_ids, ids = [], []
 
@@ -121,8 +134,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                rows = batch.slice(at, 64)
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
                 texts = [x or "" for x in rows.column(1).to_pylist()]
                 for doc_id, found in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
                     doc_ids.append(doc_id)
