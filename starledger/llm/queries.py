@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from starledger.llm.exact_dedup import find_exact_duplicates
 from starledger.llm.language_id import identify_languages
+from starledger.llm.minhash import find_near_duplicates
 from starledger.llm.mixing import mix_sources
+from starledger.llm.substring_dedup import WHITE_SPACE, cut_repeated_passages
+from starledger.llm.suffix_dedup import cut_repeats
 from starledger.llm.token_files import tokenize_documents
 from starledger.llm.url_filter import Rule, judge_urls
 
@@ -36,6 +39,37 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(table(spark, folder, "documents"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its 400-byte strings that occur elsewhere."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    cut = cut_repeats(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return find_near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    cut = cut_repeated_passages(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda w: w != "")
+    whole = docs.withColumn("words", words).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.sha2(F.array_join("words", " "), 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned without the held-out third."""
     docs = table(spark, folder, "documents")
