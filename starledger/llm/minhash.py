@@ -88,6 +88,42 @@ def profiles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(describe, "id long, n_shingles long, digest binary, bands array<long>")
 
 
+def local_buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return (band, leader, node) for the nodes of a batch; a leader is a bucket's smallest."""
+    nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
+    bands = batch.column(1).flatten().to_numpy()
+    order = np.lexsort((nodes, bands))
+    bands, nodes = bands[order], nodes[order]
+    first = np.concatenate([[True], bands[1:] != bands[:-1]])
+    return bands, nodes[np.flatnonzero(first)[np.cumsum(first) - 1]], nodes
+
+
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """Tie each node (node, bands) to the smallest node of each of its buckets.
+
+    Nodes of one batch are tied to their bucket's smallest there, and only
+    those meet in the shuffle.  However many documents share a bucket, its
+    group holds one node for each batch at most.
+    """
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            _, leaders, nodes = local_buckets(batch)
+            pairs = np.unique(np.stack([leaders, nodes])[:, leaders != nodes], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
+
+    def between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bands, leaders, nodes = local_buckets(batch)
+            own = leaders == nodes
+            yield pa.RecordBatch.from_arrays([pa.array(bands[own]), pa.array(nodes[own])], ["band", "node"])
+
+    rows = classes.select("node", "bands")
+    buckets = rows.mapInArrow(between, "band long, node long").groupBy("band").agg(
+        F.min("node").alias("a"), F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    return rows.mapInArrow(within, LINK_SCHEMA).unionByName(
+        buckets.select("a", F.explode("nodes").alias("b")).where("a != b"))
+
+
 def link(rows: pa.Table, percent: int) -> pa.Table:
     """Compare the asking members of a block with all its members.
 
@@ -176,10 +212,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = found.where("digest is not null and id is not null")
     classes = stage(known.groupBy("digest").agg(F.min("id").alias("node"),
                                                 F.first("bands").alias("bands")), "classes")
-    buckets = classes.select("node", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
-    families = connected_components(buckets.join(leaders, "band").where("node != a")
-                                    .select("a", F.col("node").alias("b")))
+    families = connected_components(candidate_links(classes))
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
