@@ -33,7 +33,7 @@ KEYS = ["core", "span", "id", "first"]
 
 def sparse_suffixes(docs: DataFrame, length: int) -> DataFrame:
     """Return the leading tokens of each anchored suffix of ``docs`` (id, text)."""
-    reach = max(1, length // 2)
+    reach = max(1, length // 3)
     gram = min(GRAM, length - reach + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
