@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.decontamination import find_contamination
 from starledger.llm.exact_dedup import find_exact_duplicates
 from starledger.llm.language_id import identify_languages
 from starledger.llm.minhash import find_near_duplicates
 from starledger.llm.mixing import mix_sources
+from starledger.llm.sharding import shard_documents
 from starledger.llm.substring_dedup import WHITE_SPACE, cut_repeated_passages
 from starledger.llm.suffix_dedup import cut_repeats
 from starledger.llm.token_files import tokenize_documents
@@ -34,6 +36,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(table(spark, folder, "documents"))
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard from 0 to 23 and a place in it for every document, equal texts together."""
+    return shard_documents(table(spark, folder, "documents"), shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "group_size")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, repeated or left out so that small sources weigh more."""
     return mix_sources(table(spark, folder, "documents"))
@@ -83,6 +92,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return tokenize_documents(table(spark, folder, "documents"), default_tokenizer())
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, with the similarity of the passage."""
+    return find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     pages = table(spark, folder, "pages").select("page_id", "url")
