@@ -84,15 +84,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
                   .select("item", "length", F.posexplode(shingles_of("words", shingle_words))
                           .alias("at", "shingle")), "items")
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
-    placed = texts.select("id", F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    placed = texts.select("id", words_of(F.col("text")).alias("words")).select("id", F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
     # windows: where a shingle of an item stands, moved back by its place in the item
     wanted = items.where(f"length >= {shingle_words}").select(
         "shingle", "length", F.col("at").alias("place")).distinct()
     starts = stage(placed.join(wanted, "shingle").select(
         "id", "length", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")).distinct(), "starts")
+    # starts grow with the corpus, so the join is the same at every size: never a broadcast
     windows = (texts.join(starts.groupBy("id").agg(
-        F.collect_list(F.struct("start", "length")).alias("windows")), "id")
+        F.collect_list(F.struct("start", "length")).alias("windows")).hint("merge"), "id")
+        .withColumn("words", words_of(F.col("text")))
         .withColumn("all", shingles_of("words", shingle_words))
         .select("id", "all", F.explode("windows").alias("window"))
         .select("id", "window.*", F.explode(F.slice("all", F.col("window.start") + 1,

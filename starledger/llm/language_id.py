@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
@@ -69,11 +70,11 @@ class Compressors:
         return np.array([sum(len(c.compress(p)) for p in pieces) for c in self._compressors])
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
+def identify_languages(docs: DataFrame, labelled: DataFrame,
                        text_col: str = "text", lang_col: str = "lang", min_margin: float = 0.002,
                        texts_per_language: int = 100, dictionary_bytes: int = 1 << 16,
                        max_languages: int = 500) -> DataFrame:
-    """Return (id, ``lang_pred``, ``score``, ``accepted``) for every row of ``docs``.
+    """Add ``lang_pred``, ``score`` and ``accepted`` to every row of ``docs``.
 
     Dictionaries are made from a sample of the texts of ``labelled`` that have
     a language: about ``texts_per_language`` texts each, at most
@@ -83,7 +84,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     letter is ``und`` with score 0 and never accepted, and so is every text if
     no language was learned.  Of equally good languages the more frequent one
     is chosen, with score 0.  Case is ignored, and nothing but the text enters
-    a prediction.
+    a prediction.  Columns of ``docs`` with the new names are replaced.
     """
     samples = sample_texts(labelled, text_col, lang_col, texts_per_language, max_languages,
                            dictionary_bytes)
@@ -93,7 +94,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
         models = Compressors(shared.value)
         for batch in batches:
             langs, scores = [], []
-            for text, letters in zip(batch.column(1), batch.column(2)):
+            for text, letters in zip(batch.column(width), batch.column(width + 1)):
                 if not letters.as_py() or not models.languages:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
@@ -104,12 +105,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
                 langs.append(models.languages[best])
                 scores.append(float(1 - sizes[best] / second))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["id", "lang_pred", "score"])
-
-    plain = docs.select(F.col(id_col).alias("id"), F.lower(text_col).cast("binary").alias("text"),
-                        F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return plain.mapInArrow(classify, f"id {kind}, lang_pred string, score double").select(
-        F.col("id").alias(id_col), "lang_pred", "score",
-        ((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin)).alias("accepted"))
+                [*batch.columns[:width], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                [*batch.schema.names[:width], "lang_pred", "score"])
+
+    kept = docs.drop("lang_pred", "score", "accepted")
+    width = len(kept.columns)
+    schema = StructType(kept.schema.fields).add("lang_pred", "string").add("score", "double")
+    plain = kept.select("*", F.lower(text_col).cast("binary").alias("_plain"),
+                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
+    return plain.mapInArrow(classify, schema).withColumn(
+        "accepted", ((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin)))

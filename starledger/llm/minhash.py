@@ -220,7 +220,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
                                              ["node", "family", "shingles"])
 
-    members = plain.join(families, plain["id"] == families["node"]).select("node", "component", "text")
+    # families grow with the corpus, so the join is the same at every size: never a broadcast
+    members = plain.join(families.hint("merge"), plain["id"] == families["node"]).select("node", "component", "text")
     members = stage(members.mapInArrow(collect_sets, "node long, family long, shingles binary")
                     .where("octet_length(shingles) > 0").dropDuplicates(["node"]), "members")
     parts = connected_components(links_within(members, percent))

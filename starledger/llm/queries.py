@@ -83,7 +83,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned without the held-out third."""
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    found = identify_languages(docs, docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
