@@ -20,20 +20,19 @@ from starledger.llm.token_files import tokenize_documents
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    found = identify_languages(docs, docs)
-    return docs.join(found.where("accepted").select("doc_id").distinct(), "doc_id", "left_semi")
+    return identify_languages(docs, docs).where("accepted").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     kept = find_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     found = find_contamination(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(found.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
