@@ -10,11 +10,12 @@ checkpoint folder unless given another location.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.calendar import calendar_dimension
+from starledger.functions.calendar import calendar_dimension, day_from_id
 from starledger.operators import integrity, scd
 from starledger.operators.cleaning import (distinct_events, distinct_feedback, distinct_sales,
                                            drop_copies)
@@ -105,10 +106,14 @@ def load_warehouse_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def table_row_counts_job(spark: SparkSession, location: str) -> DataFrame:
-    """A fresh folder for one load under ``base`` or the shared checkpoint folder."""
-    target = whm.new_warehouse_location(spark)
-    whm.load_warehouse(spark, location, target)
-    return whm.table_row_counts(Warehouse.read(spark, target))
+    """Audit: rows in each of the seven loaded tables."""
+    return whm.table_row_counts(_wh(spark, location))
+
+
+def describe_warehouse_job(spark: SparkSession, location: str) -> DataFrame:
+    """Register the loaded tables and the sales view in the catalog; return the data
+    dictionary of the tables."""
+    return whm.describe_warehouse(_wh(spark, location))
 
 
 def sales_summary_view_job(spark: SparkSession, location: str) -> DataFrame:
@@ -147,14 +152,15 @@ def _cols(df: DataFrame, names: str) -> DataFrame:
 # --- sales reports ----------------------------------------------------------------
 
 def daily_sales_rollup_job(spark: SparkSession, location: str) -> DataFrame:
-    """Write the daily rollup, then refresh the months touched by late sales
-    (those arriving 30+ days after their sale day), and read it back."""
+    """Write the daily rollup of the sales that arrived within 30 days, then bring the
+    months that later ones touch up to date, and read it back."""
     raw = _raw(spark, location)
-    sales = _sales(raw)
     target = _out(spark, "daily_sales_rollup")
-    rev.write_daily_rollup(sales, raw.dim_product, target)
-    late = sales.where(F.datediff(F.to_date("created_at"), F.col("sale_date")) > 30)
-    rev.write_daily_rollup(sales, raw.dim_product, target, touched_days=late.select("sale_date"))
+    late = F.coalesce(F.datediff(F.to_date("created_at"), day_from_id(F.col("date_id"))) > 30,
+                      F.lit(False))
+    rev.write_daily_rollup(raw.fact_sales.where(~late), raw.dim_product, target)
+    rev.write_daily_rollup(raw.fact_sales, raw.dim_product, target,
+                           touched_days=raw.fact_sales.where(late).select("date_id"))
     return rev.read_daily_rollup(spark, target)
 
 
@@ -310,7 +316,7 @@ def monthly_active_customers_job(spark: SparkSession, location: str) -> DataFram
 
 def platform_usage_mix_job(spark: SparkSession, location: str) -> DataFrame:
     """Monthly events and users per normalised platform and each platform's share."""
-    return _cols(usage.platform_usage_mix(_events(_raw(spark, location))),
+    return _cols(usage.platform_usage_mix(_raw(spark, location).fact_usage),
                  "month, platform, events, users, share_pct")
 
 
@@ -348,7 +354,7 @@ def retention_30_60_90_job(spark: SparkSession, location: str) -> DataFrame:
 
 def declining_usage_job(spark: SparkSession, location: str) -> DataFrame:
     """Customers whose events fell most from the prior window to the latest."""
-    return usage.declining_usage(_events(_raw(spark, location)))
+    return usage.declining_usage(_raw(spark, location).fact_usage)
 
 
 def usage_rating_correlation_job(spark: SparkSession, location: str) -> DataFrame:
@@ -473,8 +479,12 @@ def check_foreign_keys_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_domains_job(spark: SparkSession, location: str) -> DataFrame:
-    """``table_name, column_name, violations`` for enum, length and precision breaks."""
-    return integrity.check_domains(_checked_tables(_raw(spark, location)))
+    """``table_name, column_name, violations`` for enum, length and precision breaks.
+
+    The files are read with their own types: a scan with the declared ones fails on
+    the very values that this check reports."""
+    return integrity.check_domains({name: spark.read.parquet(f"{location}/{name}.parquet")
+                                    for name in _CHECKED})
 
 
 def derive_profit_job(spark: SparkSession, location: str) -> DataFrame:
@@ -484,7 +494,7 @@ def derive_profit_job(spark: SparkSession, location: str) -> DataFrame:
 
 def assign_surrogate_keys_job(spark: SparkSession, location: str) -> DataFrame:
     """Number distinct ``key`` values by ``order`` from ``start`` without gaps."""
-    sales = _raw(spark, location).fact_sales
+    sales = _raw(spark, location).fact_sales.select("sale_id", "created_at")
     return _cols(integrity.assign_surrogate_keys(
         sales, "sale_id", [F.col("created_at").asc(), F.col("sale_id").asc()], start=1),
         "sale_id, seq")
@@ -493,9 +503,10 @@ def assign_surrogate_keys_job(spark: SparkSession, location: str) -> DataFrame:
 def quarantine_invalid_sales_job(spark: SparkSession, location: str) -> DataFrame:
     """Write valid sales and the quarantine to separate tables; return the quarantine."""
     raw = _raw(spark, location)
-    valid, quarantined = integrity.quarantine_invalid_sales(
-        raw.fact_sales, raw.dim_product, raw.dim_customer, raw.dim_store, raw.dim_sales_rep)
     target = _out(spark, "sales_validation")
+    integrity.classify_sales(raw.fact_sales, raw.dim_product, raw.dim_customer, raw.dim_store,
+                             raw.dim_sales_rep).write.parquet(f"{target}/classified")
+    valid, quarantined = integrity.split_classified(spark.read.parquet(f"{target}/classified"))
     valid.write.mode("overwrite").parquet(f"{target}/valid")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/quarantine")
@@ -553,22 +564,31 @@ def ingest_sales_incremental_job(spark: SparkSession, location: str) -> DataFram
     """Append the pending arrival batches of ``arriving`` to ``target``."""
     base = _out(spark, "sales_incremental")
     ingest.ingest_sales_incremental(spark, _raw(spark, location).fact_sales,
-                                    f"{base}/table", f"{base}/progress")
+                                    f"{base}/table", f"{base}/progress", days_per_append=92)
     return ingest.read_ingested_sales(spark, f"{base}/table", f"{base}/progress")
 
 
 # --- synthetic data ----------------------------------------------------------------
 
+MAX_VALUES = 1000
+
+
 def _domains(raw: RawTables) -> dict[str, list[str]]:
-    """Free-text value lists observed in the given dimensions (small, bounded)."""
+    """Value lists observed in the given dimensions: the ``MAX_VALUES`` most frequent."""
     def values(df, col):
-        return [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-                .orderBy(col).collect()]
+        named = df.select(F.col(col).alias("value") if isinstance(col, str) else col.alias("value"))
+        return sorted(r[0] for r in named.where("value is not null").groupBy("value").count()
+                      .orderBy(F.desc("count"), "value").limit(MAX_VALUES).collect())
+
+    def last_word(col):
+        return F.element_at(F.split(F.trim(col), " +"), -1)
     return {"category": values(raw.dim_product, "product_category"),
             "brand": values(raw.dim_product, "brand"),
             "country": values(raw.dim_customer, "country"),
             "region": values(raw.dim_customer, "region"),
             "territory": values(raw.dim_sales_rep, "territory"),
+            "product_ending": values(raw.dim_product, last_word("product_name")),
+            "store_ending": values(raw.dim_store, last_word("store_name")),
             "industry": values(raw.dim_customer, "industry")}
 
 
@@ -578,10 +598,18 @@ def _sizes(raw: RawTables) -> dict[str, int]:
 
 
 def synthesize_dimensions_job(spark: SparkSession, location: str) -> DataFrame:
-    """Generate dimensions the size of the given ones; return the customers."""
-    raw = _raw(spark, location)
-    dims = synth.synthesize_dimensions(spark, _sizes(raw), _domains(raw))
-    return dims["dim_customer"]
+    """Generate and write five dimensions the size of the given ones; return one row per
+    table and generated key, with its name and the written row as JSON."""
+    raw = _raw(spark, location)
+    target = _out(spark, "synthetic_dimensions")
+    parts = []
+    for name, rows in synth.synthesize_dimensions(spark, _sizes(raw), _domains(raw)).items():
+        rows.write.parquet(f"{target}/{name}")
+        key, label = rows.columns[:2]
+        parts.append(spark.read.schema(rows.schema).parquet(f"{target}/{name}").select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_key"),
+            F.col(label).alias("row_name"), F.to_json(F.struct("*")).alias("row")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def synthesize_sales_job(spark: SparkSession, location: str) -> DataFrame:

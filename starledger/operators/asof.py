@@ -62,15 +62,3 @@ def asof_lookup(facts: DataFrame, fact_ts: str, key: str, intervals: DataFrame,
         value = F.coalesce(value, default)
     return keyed.join(listed, cond, "left").select(*[F.col(c) for c in facts.columns],
                                                    value.alias(out_col))
-
-
-def latest_before(changes: DataFrame, key: str, ts: str, tiebreak: str, value: str,
-                  cutoff=None, inclusive: bool = False, out_col: str | None = None) -> DataFrame:
-    """Per key, ``value`` of the latest change (ties: larger ``tiebreak``),
-    optionally only among changes before ``cutoff``."""
-    df = changes
-    if cutoff is not None:
-        cond = F.col(ts) <= ntz(cutoff) if inclusive else F.col(ts) < ntz(cutoff)
-        df = df.where(cond)
-    return df.groupBy(key).agg(
-        F.max_by(F.col(value), F.struct(F.col(ts), F.col(tiebreak))).alias(out_col or value))

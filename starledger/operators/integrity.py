@@ -78,8 +78,10 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], foreign_keys=FOREIGN_KEY
         if child not in tables or parent not in tables:
             continue
         keys = tables[parent].select(F.col(pcol).alias(col)).distinct()
-        orphans = tables[child].where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(orphans.groupBy(col).agg(F.count(F.lit(1)).alias("child_rows"))
+        # counted first: a key with very many rows meets the join as one
+        counts = (tables[child].where(F.col(col).isNotNull()).groupBy(col)
+                  .agg(F.count(F.lit(1)).alias("child_rows")))
+        parts.append(counts.join(keys, col, "left_anti")
                      .select(F.lit(f"{child}.{col}").alias("fk_name"),
                              F.col(col).cast("bigint").alias("key_value"), "child_rows"))
     if "fact_sales" in tables:
@@ -217,7 +219,11 @@ def quarantine_invalid_sales(fact_sales: DataFrame, products: DataFrame, custome
                              stores: DataFrame, reps: DataFrame,
                              days: int = 1827) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantined)``: clean sales, and ``sale_id, reason`` of the rest."""
-    classified = classify_sales(fact_sales, products, customers, stores, reps, days)
+    return split_classified(classify_sales(fact_sales, products, customers, stores, reps, days))
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows of :func:`classify_sales` into valid and quarantined ones."""
     valid = fill_sale_measures(classified.where(F.col("reason").isNull()).drop("reason"))
     quarantined = classified.where(F.col("reason").isNotNull()).select("sale_id", "reason")
     return valid, quarantined

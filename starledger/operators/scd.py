@@ -62,26 +62,26 @@ def customer_history(current: DataFrame, updates: DataFrame) -> DataFrame:
     Version 1 is the table row from its ``created_at``; changes apply in
     ``(changed_at, update_id)`` order and open a new version only when they
     differ from the open one.  Changes at or before version 1's start are
-    ignored.  A customer absent from the table starts at its first change.
+    ignored; if that is NULL, every change is later.  A customer absent from
+    the table starts at its first change.
     """
     base = current.select("customer_id", *BUSINESS, F.col("created_at").alias("_ts"),
-                          F.lit(-1).cast("bigint").alias("_uid"),
-                          F.col("created_at").alias("_origin"))
-    origin = current.select("customer_id", F.col("created_at").alias("_origin"),
-                            F.lit(True).alias("_known"))
-    feed = (drop_copies(updates, "update_id").join(origin, "customer_id", "left")
-            .where(F.col("_known").isNull() | (F.col("changed_at") > F.col("_origin")))
-            .select("customer_id", *BUSINESS, F.col("changed_at").alias("_ts"),
-                    F.col("update_id").alias("_uid"), "_origin"))
-    rows = base.unionByName(feed)
+                          F.lit(-1).cast("bigint").alias("_uid"), F.lit(0).alias("_feed"))
+    feed = drop_copies(updates, "update_id").select(
+        "customer_id", *BUSINESS, F.col("changed_at").alias("_ts"),
+        F.col("update_id").alias("_uid"), F.lit(1).alias("_feed"))
     # one customer's own change log: its length is the number of changes
-    w = Window.partitionBy("customer_id").orderBy("_ts", "_uid")
+    w = Window.partitionBy("customer_id").orderBy("_feed", "_ts", "_uid")
+    origin = F.col("_origin")
+    rows = (base.unionByName(feed)
+            .withColumns({"_place": F.row_number().over(w), "_origin": F.first("_ts").over(w)})
+            .where((F.col("_place") == 1) | origin.isNull() | (F.col("_ts") > origin)))
     prev = [F.lag(c).over(w).alias(f"_p_{c}") for c in BUSINESS]
     staged = rows.select("*", F.row_number().over(w).alias("_n"), *prev)
     same_as_prev = reduce(lambda a, b: a & b,
                           [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in BUSINESS])
     versions = staged.where((F.col("_n") == 1) | ~same_as_prev)
-    vw = Window.partitionBy("customer_id").orderBy("_ts", "_uid")
+    vw = Window.partitionBy("customer_id").orderBy("_feed", "_ts", "_uid")
     return versions.select(
         "customer_id",
         F.row_number().over(vw).cast("int").alias("version"),
@@ -118,18 +118,23 @@ FROM j
 CUSTOMER_HISTORY_SCD2_SQL = f"""
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM customer_updates),
 base AS (SELECT customer_id, {', '.join(BUSINESS)}, created_at AS ts, -1 AS uid FROM dim_customer),
+starts AS (SELECT customer_id, ts AS origin, uid AS first_uid FROM base
+           UNION ALL
+           SELECT customer_id, min(changed_at), arg_min(update_id, (changed_at, update_id)) FROM u
+           WHERE customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL)
+           GROUP BY customer_id),
 feed AS (SELECT u.customer_id, {', '.join('u.' + c for c in BUSINESS)}, u.changed_at AS ts,
                 u.update_id AS uid
-         FROM u LEFT JOIN dim_customer c ON u.customer_id = c.customer_id
-         WHERE c.customer_id IS NULL OR u.changed_at > c.created_at),
+         FROM u JOIN starts s ON u.customer_id = s.customer_id
+         WHERE s.origin IS NULL OR u.changed_at > s.origin OR u.update_id = s.first_uid),
 al AS (SELECT * FROM base UNION ALL SELECT * FROM feed),
 lg AS (SELECT *, row_number() OVER w AS rn,
               {', '.join(f'lag({c}) OVER w AS p_{c}' for c in BUSINESS)}
-       FROM al WINDOW w AS (PARTITION BY customer_id ORDER BY ts, uid)),
+       FROM al WINDOW w AS (PARTITION BY customer_id ORDER BY ts NULLS FIRST, uid)),
 v AS (SELECT * FROM lg
       WHERE rn = 1 OR NOT ({' AND '.join(f'{c} IS NOT DISTINCT FROM p_{c}' for c in BUSINESS)}))
 SELECT customer_id, CAST(row_number() OVER w2 AS INTEGER) AS version, ts AS valid_from,
        lead(ts) OVER w2 AS valid_to, lead(ts) OVER w2 IS NULL AS is_current,
        {', '.join(BUSINESS)}
-FROM v WINDOW w2 AS (PARTITION BY customer_id ORDER BY ts, uid)
+FROM v WINDOW w2 AS (PARTITION BY customer_id ORDER BY ts NULLS FIRST, uid)
 """

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import (CALENDAR_END, CALENDAR_START,
-                                           calendar_dimension, day_of_week,
+                                           calendar_dimension, day_from_id, day_of_week,
                                            fiscal_quarter, fiscal_year, month_start)
 from starledger.functions.money import half_up_ratio, sql_half_up_ratio
-from starledger.operators.cleaning import DISTINCT_INPUTS_SQL
+from starledger.operators.cleaning import DISTINCT_INPUTS_SQL, distinct_sales
 from starledger.functions.ranking import ntile, rank_within
 from starledger.session import checkpoint_dir
 
@@ -54,20 +54,23 @@ ROLLUP_SCHEMA = ("sale_date date, store_id bigint, product_category string, sale
                  "profit decimal(22,2), sale_month date")
 
 
-def write_daily_rollup(sales: DataFrame, products: DataFrame, location: str,
+def write_daily_rollup(fact_sales: DataFrame, products: DataFrame, location: str,
                        touched_days: DataFrame | None = None) -> None:
     """Write the rollup partitioned by sale month.
 
-    With ``touched_days`` (a ``sale_date`` column, e.g. the days of a batch
-    of late sales), only the months holding those days are recomputed from
-    ``sales`` and replaced; other partitions stay as written.  The table then
-    equals a full recomputation.
+    With ``touched_days`` (a ``date_id`` column, e.g. the days of a batch of
+    late sales), only the months holding those days are recomputed from
+    ``fact_sales`` and replaced; other partitions stay as written.  The table
+    then equals a full recomputation.  Copies are removed after the choice of
+    months, from these months' sales alone.
     """
-    spark = sales.sparkSession
+    spark = fact_sales.sparkSession
     if touched_days is not None:
-        months = touched_days.select(month_start(F.col("sale_date")).alias("sale_month")).distinct()
-        sales = sales.withColumn("sale_month", month_start(F.col("sale_date"))).join(
+        month = month_start(day_from_id(F.col("date_id")))
+        months = touched_days.select(month.alias("sale_month")).distinct()
+        fact_sales = fact_sales.withColumn("sale_month", month).join(
             months, "sale_month", "left_semi").drop("sale_month")
+    sales = distinct_sales(fact_sales)
     rollup = daily_sales_rollup(sales, products).withColumn(
         "sale_month", month_start(F.col("sale_date")))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -389,7 +392,7 @@ def sample_sales_by_category(sales: DataFrame, products: DataFrame, fraction: fl
 
 # --- hierarchy -----------------------------------------------------------------
 
-def team_structure(reps: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def team_structure(reps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Walk the manager hierarchy: ``(placed, members)``.
 
     ``placed`` has ``rep, depth, root_id`` per rep; ``members`` has one
@@ -410,7 +413,7 @@ def team_structure(reps: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, Da
                   .select(F.col("sales_rep_id").alias("rep")).distinct())
     paths = edges.checkpoint(eager=True)
     count = paths.count()
-    for _ in range(max_rounds):
+    while True:
         a, b = paths.alias("a"), paths.alias("b")
         longer = (a.join(b, F.col("a.anc") == F.col("b.rep"))
                   .select(F.col("a.rep").alias("rep"), F.col("b.anc").alias("anc"),

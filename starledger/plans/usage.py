@@ -80,7 +80,10 @@ def monthly_active_customers(events: DataFrame) -> DataFrame:
 
 
 def platform_usage_mix(events: DataFrame) -> DataFrame:
-    """Monthly events and users per normalised platform and each platform's share."""
+    """Monthly events and users per normalised platform and each platform's share.
+
+    ``events`` may hold exact copies; they count once."""
+    events = events.select("event_id", "customer_id", "platform", "event_ts").distinct()
     platform = F.coalesce(normalise_platform(F.col("platform")), F.lit("unknown"))
     per = (events.groupBy(F.trunc(F.to_date("event_ts"), "month").alias("month"),
                           platform.alias("platform"))
@@ -239,12 +242,15 @@ def retention_30_60_90(users: DataFrame, events: DataFrame, as_of="2025-01-01",
 
 def declining_usage(events: DataFrame, as_of="2025-01-01", days: int = 14,
                     limit: int | None = 10) -> DataFrame:
-    """Customers whose events fell most from the prior window to the latest."""
+    """Customers whose events fell most from the prior window to the latest.
+
+    ``events`` may hold exact copies; they are removed from the two windows alone."""
     end = _ts(as_of)
     mid = end - dt.timedelta(days=days)
     begin = end - dt.timedelta(days=2 * days)
     ts = F.col("event_ts")
     out = (events.where((ts >= ntz(begin)) & (ts < ntz(end)))
+           .select("event_id", "customer_id", "event_ts").distinct()
            .groupBy("customer_id")
            .agg(F.count_if(ts < ntz(mid)).alias("prior_events"),
                 F.count_if(ts >= ntz(mid)).alias("recent_events"))
@@ -379,7 +385,10 @@ def adoption_speed_segments(users: DataFrame, events: DataFrame, payments: DataF
                           & (F.col("acquisition_date") < F.lit(_date(as_of))))
               .select("customer_id", signup.alias("_signup")))
     ev = events.where(F.col("event_ts") < ntz(cutoff))
+    # the first use of each day decides, since signup is the start of a day
     first_use = (ev.where(F.col("feature_id") == feature_id)
+                 .groupBy("customer_id", F.to_date("event_ts").alias("_day"))
+                 .agg(F.min("event_ts").alias("event_ts"))
                  .join(cohort, "customer_id")
                  .where(F.col("event_ts") >= F.col("_signup"))
                  .groupBy("customer_id").agg(F.min("event_ts").alias("_t")))

@@ -25,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,16 +184,15 @@ class Warehouse:
     """The seven warehouse tables as DataFrames.
 
     ``sales(first_id, last_id)`` restricts the fact table to a ``date_id``
-    range as early as possible: on the stored table the range reaches the
-    Parquet scan; on raw input it is applied before copies are removed.
+    range; on the stored tables the range reaches the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], sales_fn=None,
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], location: str | None = None,
                  start=CALENDAR_START):
         self.spark = spark
         self.tables = tables
         self.start = start
-        self._sales_fn = sales_fn
+        self.location = location
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
@@ -203,26 +203,8 @@ class Warehouse:
     def sales(self, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
         if first_id is None and last_id is None:
             return self.tables["fact_sales"]
-        if self._sales_fn is not None:
-            return self._sales_fn(first_id, last_id)
         return self.tables["fact_sales"].where(_id_range(first_id, last_id))
 
-    @classmethod
-    def from_raw(cls, spark: SparkSession, location: str, start=CALENDAR_START,
-                 end=CALENDAR_END) -> "Warehouse":
-        raw = RawTables(spark, location)
-        vw = validate_warehouse(raw, start, end)
-        tables = {name: v.accepted for name, v in vw.tables.items()}
-        tables["dim_date"] = vw.dim_date
-        days = date_id_of(end, start)
-
-        def sales_in(first_id, last_id):
-            fact = raw.fact_sales.where(_id_range(first_id, last_id))
-            return validate_sales(fact, tables["dim_product"], tables["dim_customer"],
-                                  tables["dim_store"], tables["dim_sales_rep"], days).accepted
-
-        return cls(spark, tables, sales_in, start)
-
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> "Warehouse":
         """The written tables, read with their declared schemas (no footer inference)."""
@@ -230,7 +212,7 @@ class Warehouse:
             return DIM_DATE_SCHEMA if name == "dim_date" else RAW_SCHEMAS[name]
         tables = {name: spark.read.schema(schema(name)).parquet(f"{location}/{name}")
                   for name in WAREHOUSE_TABLES}
-        return cls(spark, tables)
+        return cls(spark, tables, location)
 
 
 RAW_INPUTS = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep", "holiday_dates",
@@ -238,37 +220,48 @@ RAW_INPUTS = ("dim_supplier", "dim_product", "dim_store", "dim_sales_rep", "holi
 
 
 def raw_fingerprint(spark: SparkSession, location: str, names=RAW_INPUTS) -> str:
-    """A short hash of the raw input files' paths, sizes and modification times."""
+    """A short hash of what a load depends on.
+
+    These are the paths, sizes and modification times of all files below each
+    raw table, and the rules that rows are validated by.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(f"{location}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        for status in fs.globStatus(path) or []:
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
             parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+    rules = [REQUIRED_COLUMNS, ENUM_DOMAINS, MAX_LENGTHS, CALENDAR_START, CALENDAR_END,
+             {name: RAW_SCHEMAS[name].json() for name in names}]
+    return hashlib.sha1("|".join(sorted(parts) + [repr(rules)]).encode()).hexdigest()[:16]
 
 
-def _is_complete(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{location}/_LOADED/_SUCCESS")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def _complete_load(spark: SparkSession, prefix: str) -> str | None:
+    """The folder of a finished load whose name starts with ``prefix``, if there is one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/_LOADED/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return min((s.getPath().getParent().getParent().toString() for s in found or []), default=None)
 
 
 def open_warehouse(spark: SparkSession, raw_location: str, base: str | None = None) -> "Warehouse":
     """The warehouse for ``raw_location``, loading it once into shared storage.
 
     The stored copy lives under ``base`` (default: the shared checkpoint
-    folder) in a folder named by the raw files' fingerprint, so changed
-    inputs get a fresh load and unchanged ones are read, not re-validated.
+    folder).  Its name starts with the fingerprint of the inputs and rules, so
+    a change of either gets a fresh load.  Every load writes to a folder of its
+    own and is marked when complete; sessions that load at the same time do not
+    touch each other's tables, and readers only see complete ones.
     """
-    root = (base or checkpoint_dir(spark)).rstrip("/")
-    location = f"{root}/warehouse-{raw_fingerprint(spark, raw_location)}"
-    if not _is_complete(spark, location):
+    prefix = f"{(base or checkpoint_dir(spark)).rstrip('/')}/warehouse-{raw_fingerprint(spark, raw_location)}"
+    location = _complete_load(spark, prefix)
+    if location is None:
+        location = f"{prefix}-{uuid.uuid4().hex[:12]}"
         write_warehouse(validate_warehouse(RawTables(spark, raw_location)), location)
-        spark.createDataFrame([(raw_location,)], "raw string").coalesce(1).write.mode(
-            "overwrite").parquet(f"{location}/_LOADED")
+        spark.createDataFrame([(raw_location,)], "raw string").coalesce(1).write.parquet(
+            f"{location}/_LOADED")
     return Warehouse.read(spark, location)
 
 
@@ -512,20 +505,55 @@ JOIN wh_rep r USING (sales_rep_id)
 """
 
 
-def register_warehouse(spark: SparkSession, location: str, database: str = "sales_warehouse") -> None:
-    """Name the written tables in the session catalog as external Parquet
-    tables of ``database`` (created if absent); existing names are kept."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+NAMESPACE = "sales_warehouse"
+OPTIONAL_DATE_COLUMNS = ("is_weekend", "is_holiday", "fiscal_year", "fiscal_quarter")
+
+
+def register_warehouse(wh: Warehouse, namespace: str = NAMESPACE) -> None:
+    """Name the loaded tables, and the view that joins them, in the catalog.
+
+    The namespace is created if absent.  Its tables are external and point at
+    the files of ``wh``; names from an earlier load are pointed there too, and
+    no data is touched.
+    """
+    spark = wh.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    for name in WAREHOUSE_TABLES:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wh.tables[name].schema)
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+        spark.sql(f"CREATE TABLE {namespace}.{name} ({columns}) USING parquet "
+                  f"LOCATION '{wh.location}/{name}'")
+    columns = "s.sale_id, p.product_name, p.product_category, c.customer_name, c.customer_type, " \
+              "st.store_name, st.store_type, d.full_date, d.year, d.month_name, d.quarter, " \
+              "r.rep_name, s.quantity_sold, s.unit_price, s.total_amount, s.profit_margin"
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {namespace}.v_sales_summary AS
+        SELECT {columns}
+        FROM {namespace}.fact_sales s
+        JOIN {namespace}.dim_product p ON s.product_id = p.product_id
+        JOIN {namespace}.dim_customer c ON s.customer_id = c.customer_id
+        JOIN {namespace}.dim_store st ON s.store_id = st.store_id
+        JOIN {namespace}.dim_date d ON s.date_id = d.date_id
+        JOIN {namespace}.dim_sales_rep r ON s.sales_rep_id = r.sales_rep_id""")
+
+
+def describe_warehouse(wh: Warehouse, namespace: str = NAMESPACE) -> DataFrame:
+    """Register ``wh`` and return its data dictionary, one row per table and column.
+
+    ``table_name, position, column_name, data_type, required, filled_rows``:
+    ``required`` columns may not be NULL, and ``filled_rows`` counts the stored
+    rows that have a value.
+    """
+    register_warehouse(wh, namespace)
+    parts = []
     for name in WAREHOUSE_TABLES:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            spark.catalog.createTable(f"{database}.{name}", path=f"{location}/{name}",
-                                      source="parquet")
-
-
-def describe_warehouse(spark: SparkSession, database: str = "sales_warehouse") -> DataFrame:
-    """``table_name, column_name, data_type, nullable`` of the catalogued tables."""
-    rows = [(t.name, c.name, c.dataType, c.nullable)
-            for t in spark.catalog.listTables(database)
-            for c in spark.catalog.listColumns(f"{database}.{t.name}")]
-    return spark.createDataFrame(rows, "table_name string, column_name string, "
-                                       "data_type string, nullable boolean")
+        table = wh.spark.table(f"{namespace}.{name}")
+        required = (set(table.columns) - set(OPTIONAL_DATE_COLUMNS) if name == "dim_date"
+                    else set(REQUIRED_COLUMNS[name]))
+        filled = table.agg(*[F.count(c).alias(c) for c in table.columns])
+        rows = F.array(*[F.struct(
+            F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(f.name in required).alias("required"),
+            F.col(f.name).alias("filled_rows")) for i, f in enumerate(table.schema, 1)])
+        parts.append(filled.select(F.explode(rows).alias("row")).select("row.*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,17 +1,15 @@
 """Restartable ingestion of arriving facts.
 
-``ingest_usage_events`` is a Structured Streaming job with Spark's file sink:
-the sink's commit log makes each micro-batch visible exactly once, and the
-checkpoint lets a restart resume where the last committed batch ended.
-
-``ingest_sales_incremental`` appends sales in arrival batches (one per
-calendar day of ``created_at``).  A run may take any number of pending
-batches at once: each sale lands in the batch of its first arrival, which is
-what batch-by-batch processing gives.  Each run writes its rows into a new
-folder of its own and becomes visible only when the progress log records
-its batches, after the data is committed.  Readers take committed runs
-only, so a run stopped midway leaves an ignored folder, and the next run
-redoes those batches.
+``ingest_usage_events`` is a Structured Streaming job.  Every micro-batch adds
+the events that no earlier one brought, in a folder of its own that a replay
+after a stop replaces.
+
+``ingest_sales_incremental`` appends sales in arrival batches, one for each
+calendar day of ``created_at``, oldest first, and sales without an arrival time
+last.  An append goes to a new folder and becomes visible when the progress log
+records its days, after the data is committed.  A run that stops midway leaves
+at most one ignored folder, and the next run goes on after the last recorded
+day.  That day is looked at again, since more of it may have arrived.
 """
 
 from __future__ import annotations
@@ -22,27 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.cleaning import fill_sale_measures, normalise_platform
+from starledger.session import checkpoint_dir
 from starledger.sources.schemas import RAW_SCHEMAS
-from starledger.streaming.usage_stream import read_stream
+from starledger.streaming.usage_stream import (exists, read_batches, read_stream, run_to_end,
+                                               store_new_rows)
 
 SALES_COLUMNS = RAW_SCHEMAS["fact_sales"].names
 PROGRESS_SCHEMA = "batch_day date, run_id string, committed_at timestamp"
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def committed_batches(spark: SparkSession, progress: str) -> DataFrame:
-    if not _exists(spark, progress):
+    if not exists(spark, progress):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
 
 
 def read_ingested_sales(spark: SparkSession, target: str, progress: str) -> DataFrame:
-    """The committed rows: the union of the runs the progress log records."""
+    """The committed rows: the union of the appends the progress log records."""
     runs = sorted({r[0] for r in committed_batches(spark, progress)
                    .select("run_id").distinct().collect()})
     if not runs:
@@ -51,74 +45,66 @@ def read_ingested_sales(spark: SparkSession, target: str, progress: str) -> Data
             .parquet(*[f"{target}/run={r}" for r in runs]).select(*SALES_COLUMNS))
 
 
-def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: str,
-                             progress: str, max_batches: int | None = None) -> int:
+def pending_sales(spark: SparkSession, arriving: DataFrame, target: str, progress: str) -> DataFrame:
+    """Sales that are not stored yet, each once, with the day it first arrived."""
+    last = committed_batches(spark, progress).agg(F.max("batch_day")).first()[0]
+    rows = arriving.withColumn("batch_day", F.to_date("created_at"))
+    if last is not None:
+        rows = rows.where((F.col("batch_day") >= F.lit(last)) | F.col("batch_day").isNull())
+    others = [F.col(c) for c in (*SALES_COLUMNS, "batch_day") if c != "sale_id"]
+    first = rows.groupBy("sale_id").agg(F.min_by(
+        F.struct(*others), F.struct(F.col("created_at").isNull(), "created_at")).alias("_row"))
+    stored = read_ingested_sales(spark, target, progress).select(F.col("sale_id").alias("_stored"))
+    return (first.select("sale_id", "_row.*")
+            .join(stored, F.col("sale_id").eqNullSafe(F.col("_stored")), "left_anti"))
+
+
+def ingest_sales_incremental(spark: SparkSession, arriving: DataFrame, target: str, progress: str,
+                             max_batches: int | None = None, days_per_append: int = 1) -> int:
     """Append the pending arrival batches of ``arriving`` to ``target``.
 
-    Takes at most ``max_batches`` of the oldest pending days (all by
-    default).  Returns the number of batches committed.
-    """
-    done = committed_batches(spark, progress)
-    last = done.agg(F.max("batch_day")).first()[0]
-    pending = arriving.withColumn("batch_day", F.to_date("created_at"))
-    if last is not None:
-        pending = pending.where(F.col("batch_day") > F.lit(last))
-    days = pending.select("batch_day").distinct()
-    if max_batches is not None:
-        days = days.orderBy("batch_day").limit(max_batches)
-    staged_days = [r[0] for r in days.orderBy("batch_day").collect()]
-    if not staged_days:
-        return 0
-    if max_batches is not None:
-        pending = pending.join(F.broadcast(days), "batch_day", "left_semi")
-    # a sale joins the batch of its first arrival; copies are skipped
-    first = (pending.groupBy("sale_id")
-             .agg(F.min_by(F.struct(*[F.col(c) for c in SALES_COLUMNS if c != "sale_id"]),
-                           # a sale with no arrival time still lands once
-                           F.struct(F.col("created_at").isNull(), F.col("created_at")))
-                  .alias("_r"))
-             .select("sale_id", "_r.*"))
-    stored = read_ingested_sales(spark, target, progress)
-    lo_hi = first.agg(F.min("sale_id"), F.max("sale_id")).first()
-    if lo_hi[0] is not None:
-        # ids in the batch range only: Parquet statistics skip the rest
-        first = first.join(stored.select("sale_id").where(
-            F.col("sale_id").between(lo_hi[0], lo_hi[1])), "sale_id", "left_anti")
-    run_id = uuid.uuid4().hex
-    fill_sale_measures(first).select(*SALES_COLUMNS).write.mode("error").parquet(
-        f"{target}/run={run_id}")
-    (spark.createDataFrame([(d, run_id) for d in staged_days], "batch_day date, run_id string")
-     .withColumn("committed_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(progress))
-    return len(staged_days)
-
-
-def usage_events_clean(events: DataFrame) -> DataFrame:
-    """Streaming plan: one row per event, platform normalised, with event_date.
-
-    Copies are exact and so share ``received_ts``; the watermark on it bounds
-    the de-duplication state.
+    Takes at most ``max_batches`` of the oldest pending days (all by default)
+    and returns how many it committed.  A long backlog goes faster with more
+    ``days_per_append``; a stop then loses the work on that many days instead
+    of one.
     """
-    return (events.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-            .withWatermark("_arrival", "1 day")
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .drop("_arrival")
-            .withColumn("platform", normalise_platform(F.col("platform")))
-            .withColumn("event_date", F.to_date("event_ts")))
+    staged = f"{checkpoint_dir(spark).rstrip('/')}/pending-sales-{uuid.uuid4().hex}"
+    (pending_sales(spark, arriving, target, progress).repartitionByRange("batch_day")
+     .sortWithinPartitions("batch_day").write.parquet(staged))
+    pending = spark.read.parquet(staged)
+    # one value for each calendar day at most
+    days = [r[0] for r in pending.select("batch_day").distinct()
+            .orderBy(F.col("batch_day").asc_nulls_last()).collect()][:max_batches]
+    dated = [d for d in days if d is not None]
+    appends = [dated[i:i + days_per_append] for i in range(0, len(dated), days_per_append)]
+    for batch in appends + [[None]] * (None in days):
+        rows = pending.where(F.col("batch_day").isNull() if batch == [None] else
+                             F.col("batch_day").between(F.lit(batch[0]), F.lit(batch[-1])))
+        run_id = uuid.uuid4().hex
+        fill_sale_measures(rows).select(*SALES_COLUMNS).write.parquet(f"{target}/run={run_id}")
+        (spark.createDataFrame([(d, run_id) for d in batch], "batch_day date, run_id string")
+         .withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(progress))
+    path = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return len(days)
 
 
 def ingest_usage_events(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream usage-event files from ``folder`` into ``target``, partitioned by
-    event day, until all available input is processed.  Restartable."""
-    stream = read_stream(spark, "fact_usage", folder,
-                         max_files_per_trigger=max_files_per_trigger)
-    query = (usage_events_clean(stream).writeStream.format("parquet")
-             .option("path", target).option("checkpointLocation", checkpoint)
-             .partitionBy("event_date").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(target).select(*RAW_SCHEMAS["fact_usage"].names, "event_date")
+    """Stream usage-event files from ``folder`` into ``target`` until all available
+    input is processed: one row for each event, platform normalised, partitioned
+    by event day.  Files may land in any order.  Restartable."""
+    stream = read_stream(spark, "fact_usage", folder, max_files_per_trigger=max_files_per_trigger)
+    events = stream.withColumn("platform", normalise_platform(F.col("platform")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, target, "event_id", F.to_date("event_ts"), "event_date")
+
+    run_to_end(events, checkpoint, write_batch)
+    columns = RAW_SCHEMAS["fact_usage"].names
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS["fact_usage"].fields)
+    return read_batches(spark, target, f"{schema}, event_date date").select(*columns, "event_date")
 
 
 # --- reference SQL (DuckDB, over the raw tables) ----------------------------------------

@@ -1,68 +1,59 @@
 """Streaming jobs over usage events and sales.
 
-Each job reads its source with Structured Streaming and a declared schema,
-keeps its state in a checkpoint, and writes through ``foreachBatch`` into a
-versioned output folder named by the batch id.  A batch that is replayed
-after a stop rewrites the same version, so a restart neither loses nor
-double-counts rows; readers take the newest complete version.
+Each job reads its source with Structured Streaming and a declared schema and
+hands every micro-batch to a store of distinct rows.  The store drops what an
+earlier batch already holds, so a repeated delivery counts once however late it
+comes, and a late original is never lost.  Copies are exact, so they are looked
+for in their own month only.
+
+A batch writes into folders named by its batch id, here and in the result.  If
+it is replayed after a stop it replaces just these, and a restart neither loses
+nor double-counts rows.  The result holds one small table of additions for each
+batch; readers add them up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import CALENDAR_START, day_from_id, hour_start
-from starledger.operators.cleaning import fill_sale_measures
 from starledger.sources.schemas import RAW_SCHEMAS
 
 
-def _versioned_writer(location: str):
-    """foreachBatch sink: write the batch's full result as version ``batch_id``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{location}/v={batch_id:012d}")
-    return write
-
-
-def latest_version(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """The newest complete version written by a versioned foreachBatch sink."""
+def exists(spark: SparkSession, location: str) -> bool:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(conf)
-    versions = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(name)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{location}/{max(versions)}")
-
-
-def hourly_feature_counts(events: DataFrame, allowance_hours: int = 2) -> DataFrame:
-    """Streaming plan: events per one-hour window of ``event_ts`` and feature.
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
-    An event counts only if it arrived (``received_ts``) before its window
-    closed plus the allowance; repeated ``event_id`` deliveries count once.
-    Copies are exact, so they share ``received_ts``; the de-duplication
-    state is bounded by the watermark on that column.
-    """
-    start = hour_start(F.col("event_ts"))
-    window_end = start + F.expr("INTERVAL 1 HOUR")
-    on_time = events.where(
-        F.col("received_ts") < window_end + F.expr(f"INTERVAL {int(allowance_hours)} HOURS"))
-    # watermarks need a zoned timestamp; the session time zone is UTC
-    unique = (on_time.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
-              .withWatermark("_arrival", f"{int(allowance_hours) + 1} hours")
-              .dropDuplicatesWithinWatermark(["event_id"]))
-    return (unique.groupBy(start.alias("window_start"), "feature_id")
-            .agg(F.count(F.lit(1)).alias("events")))
 
+def read_batches(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """All batches written under ``location``, with their number as ``batch``."""
+    if not exists(spark, location):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(location)
 
-HOURLY_SCHEMA = "window_start timestamp_ntz, feature_id int, events bigint"
+
+def store_new_rows(batch: DataFrame, batch_id: int, store: str, key: str, period: Column,
+                   period_col: str = "period") -> DataFrame:
+    """Add to ``store`` the rows of ``batch`` whose ``key`` no earlier batch has.
+
+    Rows are partitioned by ``period``, a value that all copies of a row share;
+    only the periods of this batch are searched.  Returns the new rows as they
+    were stored.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates([key]).withColumn(period_col, period)
+    kind = fresh.schema[period_col].dataType.simpleString()
+    schema = f"{batch._jdf.schema().toDDL()}, {period_col} {kind}"
+    stored = read_batches(spark, store, schema).where(F.col("batch") < batch_id).select(
+        F.col(key).alias("_key"), F.col(period_col).alias("_period"))
+    fresh = fresh.join(stored, F.col(key).eqNullSafe(F.col("_key"))
+                       & F.col(period_col).eqNullSafe(F.col("_period")), "left_anti")
+    own = f"{store}/batch={batch_id:012d}"
+    (fresh.hint("rebalance", period_col).write.mode("overwrite")
+     .partitionBy(period_col).parquet(own))
+    return spark.read.schema(schema).parquet(own)
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, pattern: str | None = None,
@@ -76,54 +67,67 @@ def read_stream(spark: SparkSession, table: str, folder: str, pattern: str | Non
     return reader.parquet(folder)
 
 
+def run_to_end(stream: DataFrame, checkpoint: str, write_batch) -> None:
+    """Process all available input of ``stream``, batch by batch."""
+    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+HOURLY_SCHEMA = "window_start timestamp_ntz, feature_id int, events bigint"
+
+
 def run_hourly_feature_counts(spark: SparkSession, folder: str, output: str, checkpoint: str,
                               allowance_hours: int = 2) -> DataFrame:
-    """Run the hourly count stream over the usage-event files in ``folder``
-    until all available input is processed; return the result table."""
-    stream = read_stream(spark, "fact_usage", folder)
-    query = (hourly_feature_counts(stream, allowance_hours).writeStream
-             .outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_versioned_writer(output))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return latest_version(spark, output, HOURLY_SCHEMA)
-
-
-def daily_sales_totals(sales: DataFrame, start=CALENDAR_START) -> DataFrame:
-    """Streaming plan: per sale day, distinct sales, revenue and units.
-
-    A late sale updates its own sale day however late it arrives (the
-    per-day state is bounded by the calendar).  Copies of a sale are exact,
-    so they share ``created_at``; de-duplication state is bounded by the
-    watermark on arrival time.
+    """Count events per one-hour window of ``event_ts`` and feature.
+
+    An event counts only if it arrived (``received_ts``) before its window
+    closed plus the allowance; that depends on the event alone, not on the
+    order in which files land.  Runs until all input in ``folder`` is processed
+    and returns the result table.
     """
-    unique = (sales.withColumn("_arrival", F.col("created_at").cast("timestamp"))
-              .withWatermark("_arrival", "1 day")
-              .dropDuplicatesWithinWatermark(["sale_id"]))
-    return (fill_sale_measures(unique)
-            .groupBy(day_from_id(F.col("date_id"), start).alias("sale_date"))
-            .agg(F.count(F.lit(1)).alias("sales"),
-                 F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
-                 F.sum("quantity_sold").cast("bigint").alias("units")))
+    start = hour_start(F.col("event_ts"))
+    allowed = start + F.expr(f"INTERVAL {1 + int(allowance_hours)} HOURS")
+    on_time = (read_stream(spark, "fact_usage", folder).where(F.col("received_ts") < allowed)
+               .select("event_id", "feature_id", start.alias("window_start")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_rows(batch, batch_id, f"{output}/events", "event_id",
+                             F.trunc(F.to_date("window_start"), "month"))
+        (new.groupBy("window_start", "feature_id").agg(F.count(F.lit(1)).alias("events"))
+         .write.mode("overwrite").parquet(f"{output}/counts/batch={batch_id:012d}"))
+
+    run_to_end(on_time, checkpoint, write_batch)
+    return (read_batches(spark, f"{output}/counts", HOURLY_SCHEMA)
+            .groupBy("window_start", "feature_id").agg(F.sum("events").alias("events")))
 
 
 DAILY_SCHEMA = "sale_date date, sales bigint, revenue decimal(22,2), units bigint"
 
 
-def run_daily_sales_totals(spark: SparkSession, folder: str, output: str,
-                           checkpoint: str) -> DataFrame:
-    """Run the daily totals stream over the sales files in ``folder``."""
-    stream = read_stream(spark, "fact_sales", folder)
-    query = (daily_sales_totals(stream).writeStream
-             .outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_versioned_writer(output))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return latest_version(spark, output, DAILY_SCHEMA)
+def run_daily_sales_totals(spark: SparkSession, folder: str, output: str, checkpoint: str,
+                           start=CALENDAR_START) -> DataFrame:
+    """Keep distinct sales, revenue and units per sale day.
+
+    A late sale updates its own sale day, however late it arrives.
+    """
+    day = day_from_id(F.col("date_id"), start)
+    sales = read_stream(spark, "fact_sales", folder).select(
+        "sale_id", day.alias("sale_date"), "total_amount", "quantity_sold")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_rows(batch, batch_id, f"{output}/sales", "sale_id",
+                             F.trunc("sale_date", "month"))
+        (new.groupBy("sale_date").agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("total_amount").cast("decimal(22,2)").alias("revenue"),
+            F.sum("quantity_sold").cast("bigint").alias("units"))
+         .write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id:012d}"))
+
+    run_to_end(sales, checkpoint, write_batch)
+    return (read_batches(spark, f"{output}/totals", DAILY_SCHEMA).groupBy("sale_date")
+            .agg(F.sum("sales").alias("sales"),
+                 F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+                 F.sum("units").alias("units")))
 
 
 # --- reference SQL (DuckDB, over the raw tables) ----------------------------------------

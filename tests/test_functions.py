@@ -85,16 +85,13 @@ def test_rank_within_groups(spark):
     assert got == want
 
 
-def test_catalog_registration_and_description(spark, sf_dir):
-    import tempfile
-
-    from starledger.sources.warehouse import (describe_warehouse, load_warehouse,
-                                              register_warehouse)
-    location = tempfile.mkdtemp(prefix="run-catalog-", dir="/tmp") + "/wh"
-    load_warehouse(spark, data_dir("sf0.001"), location).collect()
-    register_warehouse(spark, location, "wh_test")
-    desc = describe_warehouse(spark, "wh_test")
-    tables = {r.table_name for r in desc.collect()}
-    assert tables == {"dim_supplier", "dim_date", "dim_product", "dim_customer", "dim_store",
-                      "dim_sales_rep", "fact_sales"}
-    assert spark.table("wh_test.fact_sales").count() > 0
+def test_catalog_describes_the_loaded_tables_and_can_be_rebuilt(spark, sf_dir):
+    from starledger import jobs
+
+    first, again = (sorted(map(tuple, jobs.describe_warehouse_job(spark, sf_dir).collect())) for _ in range(2))
+    assert first == again and len({r[0] for r in first}) == 7
+    found = {(r[0], r[2]): r for r in first}
+    assert found["fact_sales", "unit_price"][3:5] == ("decimal(10,2)", True)
+    assert found["dim_date", "date_id"][1] == 1 and not found["dim_date", "is_holiday"][4]
+    assert found["dim_date", "date_id"][5] == 1827
+    assert spark.table("sales_warehouse.v_sales_summary").count() == found["fact_sales", "sale_id"][5]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.operators.cleaning import distinct_sales
@@ -67,11 +68,12 @@ def test_incremental_sales_resume_batch_by_batch(spark, duck, sf_dir):
     arriving = RawTables(spark, sf_dir).fact_sales
     target, progress = f"{base}/table", f"{base}/progress"
     assert ingest.ingest_sales_incremental(spark, arriving, target, progress, max_batches=1) == 1
-    assert ingest.ingest_sales_incremental(spark, arriving, target, progress, max_batches=300) == 300
+    assert ingest.ingest_sales_incremental(spark, arriving, target, progress, max_batches=300,
+                                           days_per_append=100) == 300
     # a stop in the middle of a run: rows written, progress not recorded
     (distinct_sales(arriving, with_day=False).limit(50).select(*ingest.SALES_COLUMNS)
      .write.parquet(f"{target}/run=stopped"))
-    ingest.ingest_sales_incremental(spark, arriving, target, progress)
+    ingest.ingest_sales_incremental(spark, arriving, target, progress, days_per_append=400)
     assert ingest.ingest_sales_incremental(spark, arriving, target, progress) == 0
     assert_same_rows(ingest.read_ingested_sales(spark, target, progress), duck,
                      ingest.INGESTED_SALES_SQL)
@@ -89,3 +91,39 @@ def test_usage_ingest_restart(spark, duck, sf_dir):
     ingest.ingest_usage_events(spark, land, target, chk)
     final = ingest.ingest_usage_events(spark, land, target, chk)
     assert_same_rows(final, duck, ingest.INGESTED_USAGE_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("run, table, ts, sql", [
+    (usage_stream.run_hourly_feature_counts, "fact_usage", "received_ts", usage_stream.HOURLY_FEATURE_COUNTS_SQL),
+    (usage_stream.run_daily_sales_totals, "fact_sales", "created_at", usage_stream.DAILY_SALES_TOTALS_SQL),
+    (ingest.ingest_usage_events, "fact_usage", "received_ts", ingest.INGESTED_USAGE_EVENTS_SQL)])
+def test_newer_file_landing_first_loses_nothing(spark, duck, sf_dir, run, table, ts, sql):
+    base = _scratch()
+    land = os.path.join(base, "landing")
+    os.makedirs(land)
+    older, newer = _land_in_two_files(spark, sf_dir, table, ts, base)
+    _move_parts(newer, land, f"{table}-1.parquet")
+    run(spark, land, f"{base}/out", f"{base}/chk")
+    _move_parts(older, land, f"{table}-2.parquet")
+    assert_same_rows(run(spark, land, f"{base}/out", f"{base}/chk"), duck, sql)
+
+
+def test_a_day_that_arrives_in_parts_is_completed(spark):
+    """Made-up sales: half a day, then the rest of it, and one without an arrival time."""
+    import datetime as dt
+
+    sales = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).fact_sales.limit(1)
+    hours = [None, 0, 9, 13, 30, 60]
+    rows = [sales.withColumns({"sale_id": F.lit(i).cast("bigint"), "created_at": F.lit(
+        None if h is None else dt.datetime(2024, 5, 1) + dt.timedelta(hours=h)).cast("timestamp_ntz")})
+        for i, h in enumerate(hours)]
+    some, all_ = rows[1].union(rows[2]), rows[0]
+    for row in rows[1:]:
+        all_ = all_.union(row)
+    base = _scratch()
+    where = (f"{base}/table", f"{base}/progress")
+    assert ingest.ingest_sales_incremental(spark, some, *where) == 1
+    taken = []
+    while ingest.ingest_sales_incremental(spark, all_, *where, max_batches=1):
+        taken.append(sorted(r[0] for r in ingest.read_ingested_sales(spark, *where).select("sale_id").collect()))
+    assert taken == [[1, 2, 3], [1, 2, 3, 4], [1, 2, 3, 4, 5], [0, 1, 2, 3, 4, 5]]
