@@ -71,9 +71,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
     An item is contained if a window of as many words has a weighted Jaccard
     similarity of at least ``percent`` / 100 to it, over shingles of
     ``shingle_words`` words; the similarity given is that of the best window.
-    A window near the end of a document may be shorter.  An item with fewer
-    words is one shingle and matches nothing but itself.  Items and documents
-    that are null, empty or without an id are never matched.  At a similarity
+    A window near the end of a document may be shorter.  Items with fewer words
+    than a shingle, and items and documents that are null, empty or without an
+    id, are never matched.  At a similarity
     of 0.75 fingerprints differ in 11 of 64 bits on average; the default
     radius is four standard deviations above that.  Items of equal text and
     rows with equal ids each count once for each pair of ids.
@@ -85,7 +85,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
                           .alias("at", "shingle")), "items")
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    placed = texts.select("id", words_of(F.col("text")).alias("words")).select("id", F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
+    placed = texts.select("id", words_of(F.col("text")).alias("words")).select(
+        "id", F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
     # windows: where a shingle of an item stands, moved back by its place in the item
     wanted = items.where(f"length >= {shingle_words}").select(
         "shingle", "length", F.col("at").alias("place")).distinct()
