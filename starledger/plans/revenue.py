@@ -445,10 +445,10 @@ def team_structure(reps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placed, members
 
 
-def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) -> DataFrame:
+def rep_team_rollup(reps: DataFrame, sales: DataFrame) -> DataFrame:
     """Each rep's depth, root, team size and team revenue (all indirect
     reports included)."""
-    placed, members = team_structure(reps, max_rounds)
+    placed, members = team_structure(reps)
     revenue = (sales.groupBy(F.col("sales_rep_id").alias("rep"))
                .agg(F.sum("total_amount").alias("rev")))
     teams = (members.join(revenue, "rep", "left").groupBy("anc")
@@ -458,10 +458,10 @@ def rep_team_rollup(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) ->
                     "team_revenue"))
 
 
-def rep_team_share(reps: DataFrame, sales: DataFrame, max_rounds: int = 64) -> DataFrame:
+def rep_team_share(reps: DataFrame, sales: DataFrame) -> DataFrame:
     """Per year and rep with team sales: the team's revenue and its share of
     the revenue of its root's whole team that year."""
-    placed, members = team_structure(reps, max_rounds)
+    placed, members = team_structure(reps)
     per_year = (sales.groupBy(F.col("sales_rep_id").alias("rep"), F.year("sale_date").alias("year"))
                 .agg(F.sum("total_amount").alias("rev")))
     teams = (members.join(per_year, "rep").groupBy("anc", "year")

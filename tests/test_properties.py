@@ -207,7 +207,7 @@ def test_synthetic_tables_pass_checks_and_ignore_partitioning(spark, sf_dir):
         spark, {"dim_supplier": 20, "dim_product": 50, "dim_customer": 80, "dim_store": 10,
                 "dim_sales_rep": 30},
         {"category": ["A", "B"], "brand": ["X", "Y"], "country": ["C1"], "region": ["R1", "R2"],
-         "territory": ["T1"], "industry": ["I1"]})
+         "territory": ["T1"], "industry": ["I1"], "product_ending": ["P1"], "store_ending": ["S1"]})
     sales = synthetic.synthesize_sales(dims["dim_product"], dims["dim_customer"],
                                        dims["dim_store"], dims["dim_sales_rep"], 500)
     tables = dict(dims, fact_sales=sales)
