@@ -127,7 +127,8 @@ def candidate_links(classes: DataFrame) -> DataFrame:
 def link(rows: pa.Table, percent: int) -> pa.Table:
     """Compare the asking members of a block with all its members.
 
-    Returns links enough to connect what belongs together, not every pair.
+    Returns what is connected: each member (b) with the smallest one that
+    links lead to (a).  ``large`` tells that the family has other blocks too.
     """
     rows = rows.combine_chunks()
     nodes = rows["node"].to_numpy()
@@ -137,7 +138,9 @@ def link(rows: pa.Table, percent: int) -> pa.Table:
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     asked = np.zeros(codes.max() + 1, np.int32)
-    part, out = np.arange(len(nodes)), []
+    # rows with equal ids belong together from the start
+    _, first, same = np.unique(nodes, return_index=True, return_inverse=True)
+    part = first[same]
     for q in asks:
         if (part == part[0]).all():
             break
@@ -145,52 +148,68 @@ def link(rows: pa.Table, percent: int) -> pa.Table:
         asked[own] = 1
         common = np.add.reduceat(asked[codes], offsets[:-1])
         asked[own] = 0
-        linked = np.flatnonzero(100 * common >= percent * (sizes + sizes[q] - common))
-        others, at = np.unique(part[linked], return_index=True)
-        for other, partner in zip(others, linked[at]):
-            if other != part[q]:
-                out.append((nodes[q], nodes[partner]))
-                part[part == other] = part[q]
-    a, b = zip(*out) if out else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-
-def links_within(members: DataFrame, percent: int) -> DataFrame:
-    """Return links that connect the members (node, family, shingles) of each family."""
-    link_rows = lambda rows: link(rows, percent)
-    sizes = members.groupBy("family").agg(
-        F.count(F.lit(1)).alias("members"), F.sum(F.octet_length("shingles") / 8).alias("total"))
-    sizes = sizes.withColumn("blocks", F.ceil(F.greatest(
-        F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).cast("int"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes.select("family", "members", "blocks"), "family").withColumn("own", own)
+        linked = 100 * common >= percent * (sizes + sizes[q] - common)
+        part[np.isin(part, part[linked])] = part[q]
+    least = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(least, part, nodes)
+    far = first[least[part][first] != nodes[first]]
+    return pa.table({"a": least[part][far], "b": nodes[far],
+                     "large": rows["blocks"].to_numpy()[far] > 1})
+
+
+def compare(members: DataFrame, percent: int, *keys: str) -> DataFrame:
+    """Look for links within each block of members; ``keys`` name a block.
+
+    The keys are hashed into one.  By themselves they would let Spark keep a
+    family's blocks together in one task, where a join left them.
+    """
+    return members.select(F.xxhash64(*keys).alias("unit"), "node", "blocks", "asks", "shingles").groupBy(
+        "unit").applyInArrow(lambda rows: link(rows, percent), "a long, b long, large boolean")
+
+
+def deal(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each node of ``families`` (node, component) its own block of the family."""
+    sized = families.select("node", F.col("component").alias("family")).join(
+        classes.select("node", "n_shingles"), "node")
+    sizes = sized.groupBy("family").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
+        .cast("int").alias("blocks"))
+    return sized.join(sizes, "family").select(
+        "node", "family", "members", "blocks",
+        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own")).distinct()
+
+
+def linked_parts(members: DataFrame, percent: int) -> DataFrame:
+    """Return (node, component) for the members that have links within their family."""
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     visits = F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < VISITORS
-    first = dealt.withColumn("block", F.explode(F.when(visits, every).otherwise(F.array("own"))))
-    found = stage(first.select("family", "block", "node", "shingles", F.lit(True).alias("asks"))
-                  .groupBy("family", "block").applyInArrow(link_rows, LINK_SCHEMA), "links")
-    large = dealt.where("blocks > 1")
+    first = members.withColumns({"asks": F.lit(True), "block": F.explode(
+        F.when(visits, every).otherwise(F.array("own")))})
+    found = stage(compare(first, percent, "family", "block"), "links")
+    settled = found.where("not large").select(F.col("b").alias("node"), F.col("a").alias("component"))
+    large = members.where("blocks > 1")
     if large.isEmpty():
-        return found
-    parts = connected_components(found)
-    placed = stage(large.select("node", "family", "blocks", "own").join(parts, "node", "left")
-                   .withColumn("part", F.coalesce("component", "node")), "parts")
+        return settled
+    parts = stage(connected_components(found.where("large")), "parts")
+    placed = large.select("node", "family", "blocks").join(parts, "node", "left").withColumn(
+        "part", F.coalesce("component", "node"))
     main = placed.groupBy("family", "part").count().groupBy("family").agg(
         F.max(F.struct("count", "part"))["part"].alias("main"))
-    outside = placed.join(main, "family").where("part != main").select("node", "family", "blocks")
+    outside = stage(placed.join(main, "family").where("part != main").select("node", "family"), "outside")
     groups = outside.groupBy("family").agg(
         F.ceil(F.count(F.lit(1)) / (2 * BLOCK_MEMBERS)).cast("int").alias("groups"))
-    asking = (outside.join(groups, "family")
-              .withColumn("group", F.pmod(F.xxhash64("node", F.lit(2)), F.col("groups")).cast("int"))
-              .withColumn("block", F.explode(every)).select("node", "family", "group", "block")
-              .join(members.select("node", "shingles"), "node"))
+    asking = (large.join(outside.select("node").distinct(), "node").join(groups, "family")
+              .withColumns({"asks": F.lit(True), "block": F.explode(every),
+                            "group": F.pmod(F.xxhash64("node", F.lit(2)), F.col("groups")).cast("int")}))
     answering = (large.join(groups, "family")
-                 .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-                 .select("node", "family", "group", F.col("own").alias("block"), "shingles"))
-    more = (asking.withColumn("asks", F.lit(True))
-            .unionByName(answering.withColumn("asks", F.lit(False)))
-            .groupBy("family", "group", "block").applyInArrow(link_rows, LINK_SCHEMA))
-    return found.unionByName(more)
+                 .withColumns({"asks": F.lit(False), "block": F.col("own"),
+                               "group": F.explode(F.sequence(F.lit(0), F.col("groups") - 1))}))
+    more = stage(compare(asking.unionByName(answering), percent, "family", "group", "block"), "links")
+    if not more.isEmpty():
+        parts = connected_components(more.select("a", "b").unionByName(
+            parts.select(F.col("component").alias("a"), F.col("node").alias("b"))))
+    return settled.unionByName(parts)
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -210,21 +229,25 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = stage(profiles(plain), "profiles")
     known = found.where("digest is not null and id is not null")
-    classes = stage(known.groupBy("digest").agg(F.min("id").alias("node"),
-                                                F.first("bands").alias("bands")), "classes")
-    families = connected_components(candidate_links(classes))
+    classes = stage(known.groupBy("digest").agg(
+        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands")), "classes")
+    dealt = stage(deal(connected_components(candidate_links(classes)), classes), "families")
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
-                                             ["node", "family", "shingles"])
+            sets = [x.tobytes() for x in shingle_sets(batch.column(width))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], pa.array(sets, pa.binary())],
+                                             [*batch.schema.names[:width], "shingles"])
 
     # families grow with the corpus, so the join is the same at every size: never a broadcast
-    members = plain.join(families.hint("merge"), plain["id"] == families["node"]).select("node", "component", "text")
-    members = stage(members.mapInArrow(collect_sets, "node long, family long, shingles binary")
-                    .where("octet_length(shingles) > 0").dropDuplicates(["node"]), "members")
-    parts = connected_components(links_within(members, percent))
+    width = len(dealt.columns)
+    members = plain.join(dealt.hint("merge"), plain["id"] == dealt["node"]).select(
+        *dealt.columns, "text").distinct()
+    members = stage(members.mapInArrow(
+        collect_sets, "node long, family long, members long, blocks int, own int, shingles binary")
+        .where("octet_length(shingles) > 0"), "members")
+    parts = linked_parts(members, percent)
     groups = classes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
     component = F.when(F.col("id").isNull(), None).otherwise(F.coalesce("group", "id"))
     return found.select("id", "n_shingles", "digest").join(groups, "digest", "left").select(
