@@ -98,13 +98,15 @@ def churn_propensity(customers: DataFrame, events: DataFrame, payments: DataFram
 
     A logistic regression trains on customers whose id is not a multiple of
     ``holdout_mod``; those are held out for evaluation.  Every scored
-    customer gets a probability.
+    customer gets a probability.  The labelled rows are checkpointed, since
+    the scaler, the regression and the scoring each read them.
     """
+    checkpoint_dir(events.sparkSession)
     feats = churn_features(customers, events, payments, upgrades, feedback, cutoff)
     labelled = (feats.join(churn_labels(events, cutoff, horizon_days), "customer_id", "left")
                 .withColumn("churned_label", F.col("active_after").isNull())
                 .withColumn("label", F.col("churned_label").cast("double"))
-                .drop("active_after"))
+                .drop("active_after").checkpoint(eager=True))
     assembled = VectorAssembler(inputCols=list(CHURN_FEATURES), outputCol="_raw").transform(labelled)
     train = assembled.where(F.pmod(F.col("customer_id"), F.lit(holdout_mod)) != 0)
     scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(train)
@@ -223,7 +225,7 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 5, max_rounds: int = 100
     stops when the centers (hence the assignment) no longer change.
     """
     checkpoint_dir(sales.sparkSession)
-    points = rfm_features(sales, as_of).checkpoint(eager=True).persist()
+    points = rfm_features(sales, as_of).checkpoint(eager=True)
     seeds = points.orderBy("customer_id").limit(k).collect()
     centers = [(r["f1"], r["f2"], r["f3"]) for r in seeds]
     feats = ("f1", "f2", "f3")

@@ -25,6 +25,7 @@ from starledger.functions.calendar import minute_index, ntz, week_start
 from starledger.functions.money import half_up_ratio, sql_half_up_ratio
 from starledger.operators.asof import asof_lookup, validity_intervals
 from starledger.operators.cleaning import DISTINCT_INPUTS_SQL, normalise_platform
+from starledger.session import checkpoint_dir
 
 
 def _date(value) -> dt.date:
@@ -140,13 +141,15 @@ def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     window over the slice summaries, whose number per customer is bounded by
     the calendar (at most 1,440 per day with minute slices).  So no
     customer's whole history of events is sorted in one task, and a burst
-    is split across its minutes.
+    is split across its minutes.  The ordered events are checkpointed, since
+    both summaries and the sessions read them.
     """
+    checkpoint_dir(events.sparkSession)
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     ev = events.select("customer_id", "event_id", "feature_id", "event_ts",
                        F.floor(minute_index(F.col("event_ts")) / bucket_minutes).alias("_b"))
     in_slice = Window.partitionBy("customer_id", "_b").orderBy("event_ts", "event_id")
-    ev = ev.withColumn("_prev", F.lag("event_ts").over(in_slice))
+    ev = ev.withColumn("_prev", F.lag("event_ts").over(in_slice)).checkpoint(eager=True)
     slices = ev.groupBy("customer_id", "_b").agg(F.max("event_ts").alias("_slice_last"))
     across = Window.partitionBy("customer_id").orderBy("_b")
     slices = slices.withColumn("_prev_slice_last", F.lag("_slice_last").over(across))

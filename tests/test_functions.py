@@ -9,10 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starledger.functions.calendar import calendar_dimension
 from starledger.functions.money import half_up_ratio
 from starledger.functions.ranking import global_rank, ntile, rank_within, tile_of
+from starledger.operators.integrity import conform_types
+from starledger.plans.synthetic import price_sales
 
 from conftest import data_dir
 
@@ -95,3 +98,24 @@ def test_catalog_describes_the_loaded_tables_and_can_be_rebuilt(spark, sf_dir):
     assert found["dim_date", "date_id"][1] == 1 and not found["dim_date", "is_holiday"][4]
     assert found["dim_date", "date_id"][5] == 1827
     assert spark.table("sales_warehouse.v_sales_summary").count() == found["fact_sales", "sale_id"][5]
+
+
+def test_values_that_do_not_parse_or_fit_become_null(spark):
+    declared = T.StructType([T.StructField("price", T.DecimalType(5, 2)), T.StructField("units", T.IntegerType()),
+                             T.StructField("day", T.DateType())])
+    # made-up values, some of them broken on purpose
+    loose = spark.createDataFrame(
+        [("1.005", "7", "2024-02-29"), ("999.995", "7.5", "2024-02-30"), ("-0.125", "3000000000", "soon"),
+         ("abc", "x", None), (None, None, "2024-01-01")], "price string, units string, day string")
+    got = [tuple(r) for r in conform_types(loose, declared).collect()]
+    assert got == [(Decimal("1.01"), 7, dt.date(2024, 2, 29)), (None, None, None), (Decimal("-0.13"), None, None),
+                   (None, None, None), (None, None, dt.date(2024, 1, 1))]
+
+
+def test_sale_prices_are_rounded_half_up_to_cents(spark):
+    lines = spark.createDataFrame(
+        [(1, Decimal("10.01"), Decimal("1.50"), Decimal("0.10"), 3)],
+        "sale_id long, unit_cost decimal(10,2), markup decimal(4,2), discount_rate decimal(3,2), quantity int")
+    # 15.015 becomes 15.02, a tenth of which is 1.50; (15.02 - 1.50) * 3 = 40.56
+    assert tuple(price_sales(lines).first()) == (
+        1, Decimal("15.02"), Decimal("1.50"), Decimal("40.56"), Decimal("30.03"), Decimal("10.53"))

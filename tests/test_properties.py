@@ -140,11 +140,13 @@ def test_rep_team_rollup_breaks_loops(spark):
     assert got[5][2] == 2 and got[7] == (0, 7, 1, 0.0)
 
 
-def test_kmeans_matches_numpy_lloyd(spark, sf_dir):
-    sales = distinct_sales(RawTables(spark, sf_dir).fact_sales)
-    pts = sorted((r.customer_id, r.f1, r.f2, r.f3)
-                 for r in models.rfm_features(sales).collect())
-    x = np.array([p[1:] for p in pts])
+def test_kmeans_matches_numpy_lloyd(spark, duck, sf_dir):
+    rows = duck.execute(
+        "SELECT customer_id, (DATE '2025-01-01' - max(DATE '2020-01-01' + CAST(date_id - 1 AS INTEGER))) / 365.0,"
+        " ln(1 + count(*)), ln(1 + CAST(sum(total_amount) AS DOUBLE))"
+        " FROM (SELECT DISTINCT ON (sale_id) * FROM fact_sales) GROUP BY customer_id ORDER BY customer_id").fetchall()
+    x = np.array([r[1:] for r in rows], dtype=float)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
     centers = x[:5].copy()
     assign = None
     for _ in range(100):
@@ -156,10 +158,13 @@ def test_kmeans_matches_numpy_lloyd(spark, sf_dir):
         for k in range(5):
             if (assign == k).any():
                 centers[k] = x[assign == k].mean(axis=0)
-    got = {r.customer_id: r.cluster for r in jobs.customer_segments_kmeans_job(spark, sf_dir).collect()}
-    want = {pts[i][0]: int(assign[i]) for i in range(len(pts))}
-    agree = sum(got[c] == want[c] for c in want) / len(want)
-    assert agree >= 0.99
+    got = {r.customer_id: r for r in jobs.customer_segments_kmeans_job(spark, sf_dir).collect()}
+    assert got.keys() == {r[0] for r in rows}
+    best = np.sort(d, axis=1)
+    for row, cluster, (first, second) in zip(rows, assign, best[:, :2]):
+        assert abs(got[row[0]].distance - first ** 0.5) < 1e-6
+        # on a border between clusters the last digit decides
+        assert got[row[0]].cluster == cluster or second - first < 1e-9
 
 
 def test_churn_model_ranks_held_out_customers(spark, sf_dir):
