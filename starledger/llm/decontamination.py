@@ -71,6 +71,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
     An item is contained if a window of as many words has a weighted Jaccard
     similarity of at least ``percent`` / 100 to it, over shingles of
     ``shingle_words`` words; the similarity given is that of the best window.
+    Only windows that have a shingle at the same place as the item are looked
+    at, so an item whose parts stand in another order may not be found.
     A window near the end of a document may be shorter.  Items with fewer words
     than a shingle, and items and documents that are null, empty or without an
     id, are never matched.  At a similarity
