@@ -5,6 +5,9 @@ to its target weight.  The number of copies of a document is drawn from the
 Poisson distribution with that mean, by inverting it at a uniform number that
 is a hash of the seed and the document's id.  A rerun, on any number of
 machines, therefore gives the same mixture.
+
+A large mean is divided into equal parts with one draw each: a sum of Poisson
+variables is a Poisson variable, and exp(-mean) of a part does not vanish.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RATE = 500.0
+PART_RATE = 500.0
 SMALL_TABLE_ROWS = 100_000
 
 
@@ -50,9 +53,7 @@ def source_rates(docs: DataFrame, weights: Mapping[str, float] | None, size: flo
     whole = totals.agg(F.sum("weight").alias("weights"), F.sum("documents").alias("all"))
     rate = F.coalesce(F.col("all") * size * F.col("weight") / F.col("weights") / F.col("documents"),
                       F.lit(0.0))
-    return totals.join(F.broadcast(whole)).select("source", "documents", F.when(
-        rate <= MAX_RATE, rate).otherwise(F.raise_error(F.lit(
-            f"a source would be repeated more than {MAX_RATE:g} times on average"))).alias("rate"))
+    return totals.join(F.broadcast(whole)).select("source", "documents", rate.alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0,
@@ -69,15 +70,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, siz
     are named; rows with equal ids get equal numbers of copies; an empty table
     gives an empty one.
     """
+    parts = F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1)).cast("int")
     rates = source_rates(docs, weights, size, temperature, source_col).select(
-        F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")).where(
-        F.element_at("_steps", 1) < 1)
+        F.col("source").alias("_source"), parts.alias("_parts"),
+        poisson_steps(F.col("rate") / parts).alias("_steps")).where(F.element_at("_steps", 1) < 1)
     # a few rows, one for each source; beyond the checked size the join is left to the planner
     few = docs.select(source_col).distinct().limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
     rates = F.broadcast(rates) if few else rates
-    drawn = uniform(F.lit(seed), F.col(id_col))
-    copies = F.size(F.filter("_steps", lambda reached: reached <= F.col("_drawn")))
-    out = (docs.withColumn("_drawn", drawn)
+    drawn = F.transform(F.sequence(F.lit(1), F.col("_parts")), lambda part: F.when(
+        part == 1, uniform(F.lit(seed), F.col(id_col))).otherwise(uniform(F.lit(seed), F.col(id_col), part)))
+    copies = F.aggregate(drawn, F.lit(0), lambda total, number: total + F.size(
+        F.filter("_steps", lambda reached: reached <= number)))
+    out = (docs
            .join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
            .withColumn("_copies", copies).where("_copies > 0")
            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))

@@ -190,6 +190,16 @@ def test_mixture_keeps_a_null_source_and_all_columns(spark):
     assert mixed.columns == docs.columns and 350 < mixed.count() < 650
 
 
+def test_mixture_repeats_a_small_source_thousands_of_times(spark):
+    docs = spark.createDataFrame([(i, "rare" if i < 40 else "big") for i in range(2000)], "doc_id long, source string")
+    mixed = mix_sources(docs, {"rare": 0.5, "big": 0.5}, size=60.0).where("source = 'rare'")
+    got = mixed.groupBy("doc_id").agg({"copy_no": "max", "*": "count"}).collect()
+    counts = np.array([r["count(1)"] for r in got])
+    assert len(got) == 40 and all(r["max(copy_no)"] == r["count(1)"] for r in got)
+    assert abs(counts.mean() - 1500) < 5 * (1500 / 40) ** 0.5
+    assert 0.3 < counts.var() / 1500 < 2.2
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 17, 32])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001, dtype=np.uint64).astype(np.uint32)
