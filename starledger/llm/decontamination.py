@@ -1,9 +1,11 @@
 """Finding benchmark items in documents with SimHash windows.
 
 A document is contaminated if some window of it, as long as an item, is nearly
-the item.  Windows are laid where the document shares a shingle with an item,
-with the shared shingle at the same place in both; a window without any shared
-shingle cannot be similar.  Window and item get a SimHash fingerprint.
+the item.  Windows start at the shingles that the document shares with an item:
+moved right to its first shared shingle, a window never becomes less similar.
+Of these only windows with enough shared shingles to be similar are kept, and
+none whose shared shingles all lie in another window of the same size.  Window
+and item get a SimHash fingerprint.
 Fingerprints are cut into one block more than the Hamming radius has bits, so
 any two within the radius agree in at least one block, and items are looked up
 by block.  Pairs within the radius are then compared exactly, by the weighted
@@ -63,6 +65,26 @@ def weighted(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys, "shingle").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def promising_starts(shared: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """Return (id, length, start) of the windows that may be similar to an item of ``length`` words.
+
+    ``shared`` has (id, length, count, at): the places of shingles that occur
+    in items of that length, in a document of ``count`` shingles.
+    """
+    full = F.col("length") - (shingle_words - 1)
+    size = F.least(full, F.col("count") - F.col("start"))
+    # common / (size + full - common) >= percent / 100, solved for common and rounded up
+    least = F.ceil(percent * (size + full) / F.lit(100 + percent) - 1e-9).cast("int")
+    end = F.col("start") + full
+    return (shared.groupBy("id", "length", "count").agg(F.array_sort(F.collect_set("at")).alias("places"))
+            .select("*", F.posexplode("places").alias("turn", "start"))
+            .where(F.get("places", F.col("turn") + F.greatest(least, F.lit(1)) - 1) < end)
+            .withColumn("size", size)
+            .withColumn("last", F.array_max(F.filter(F.slice("places", F.col("turn") + 1, full), lambda at: at < end)))
+            .groupBy("id", "length", "count", "size", "last").agg(F.min("start").alias("start"))
+            .select("id", "length", "start"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75, radius: int = 23,
                        shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -71,9 +93,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
     An item is contained if a window of as many words has a weighted Jaccard
     similarity of at least ``percent`` / 100 to it, over shingles of
     ``shingle_words`` words; the similarity given is that of the best window.
-    Only windows that have a shingle at the same place as the item are looked
-    at, so an item whose parts stand in another order may not be found.
-    A window near the end of a document may be shorter.  Items with fewer words
+    The parts of the item may stand in another order.  A window near the end of a document may be shorter.  Items with fewer words
     than a shingle, and items and documents that are null, empty or without an
     id, are never matched.  At a similarity
     of 0.75 fingerprints differ in 11 of 64 bits on average; the default
@@ -85,18 +105,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
                   .withColumn("length", F.size("words")).where("length > 0")
                   .select("item", "length", F.posexplode(shingles_of("words", shingle_words))
                           .alias("at", "shingle")), "items")
+    # texts with equal ids are told apart by their hash
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("id"),
+        F.col(text_col).alias("text"))
     placed = texts.select("id", words_of(F.col("text")).alias("words")).select(
-        "id", F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
-    # windows: where a shingle of an item stands, moved back by its place in the item
-    wanted = items.where(f"length >= {shingle_words}").select(
-        "shingle", "length", F.col("at").alias("place")).distinct()
-    starts = stage(placed.join(wanted, "shingle").select(
-        "id", "length", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")).distinct(), "starts")
+        "id", F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)).alias("count"),
+        F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
+    wanted = items.where(f"length >= {shingle_words}").select("shingle", "length").distinct()
+    starts = stage(promising_starts(placed.join(wanted, "shingle"), percent, shingle_words), "starts")
     # starts grow with the corpus, so the join is the same at every size: never a broadcast
     windows = (texts.join(starts.groupBy("id").agg(
-        F.collect_list(F.struct("start", "length")).alias("windows")).hint("merge"), "id")
+        F.collect_list(F.struct("start", "length")).alias("windows")).hint("merge"), "id").dropDuplicates(["id"])
         .withColumn("words", words_of(F.col("text")))
         .withColumn("all", shingles_of("words", shingle_words))
         .select("id", "all", F.explode("windows").alias("window"))
@@ -122,5 +142,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
               .agg(F.sum(F.least("weight", "item_weight")).alias("common")))
     whole = F.col("size") + F.col("item_size") - F.col("common")
     return (common.where(100 * F.col("common") >= percent * whole)
-            .groupBy("id", "item").agg(F.max(F.col("common") / whole).alias("similarity"))
+            .groupBy("id.id", "item").agg(F.max(F.col("common") / whole).alias("similarity"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity"))

@@ -51,3 +51,31 @@ def test_contaminated_documents_are_found_and_clean_ones_left(spark):
     assert got == {(0, 0): 1.0, (1, 1): 1.0, (2, 1): round(36 / 46, 3), (7, 2): 1.0}
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_are_found_wherever_the_best_window_lies(spark):
+    rng = random.Random(8)
+    text = lambda n: [word(rng) for _ in range(n)]
+    items = [text(59), text(40), text(40)]
+    swapped = items[0][30:] + items[0][:30]
+    texts = [text(50) + swapped + text(70), swapped, text(20) + items[1] + items[2] + text(5), text(30) + items[1][6:],
+             items[2][:20] + text(40) + items[2][20:], text(12) + items[1][3:] + items[1][:10] + text(30)]
+
+    def shingles(words):
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    def similarity(words, item):
+        have, want = shingles(words), collections.Counter(shingles(item))
+        windows = [collections.Counter(have[i:i + len(item) - 4]) for i in range(len(have))]
+        return max((w & want).total() / (w | want).total() for w in windows)
+
+    expected = {(i, k): round(similarity(t, item), 6) for i, t in enumerate(texts) for k, item in enumerate(items)
+                if similarity(t, item) >= 0.75}
+    assert {(0, 0), (1, 0), (2, 1), (2, 2)} <= set(expected)
+    docs = spark.createDataFrame([(i, " ".join(t), "x", "y", 1) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    # delivered twice, and once more under the id of another text
+    docs = docs.unionByName(docs).unionByName(docs.where("doc_id = 4").selectExpr(
+        "0L as doc_id", "text", "shard", "item", "row"))
+    got = {(r[0], r[1]): round(r[2], 6) for r in find_contamination(docs, benchmark).collect()}
+    assert got == expected
