@@ -17,6 +17,8 @@ from starledger.llm.substring_dedup import WHITE_SPACE, cut_repeated_passages
 from starledger.llm.suffix_dedup import cut_repeats
 from starledger.llm.token_files import tokenize_documents
 from starledger.llm.url_filter import Rule, judge_urls
+from starledger.llm.warc import archive_pages
+from starledger.llm.whitening import whiten
 
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"),
              Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
@@ -101,3 +103,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     pages = table(spark, folder, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record in a web archive, as read back from its files."""
+    return archive_pages(table(spark, folder, "pages")).drop("payload", "url")
