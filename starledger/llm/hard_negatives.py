@@ -27,7 +27,7 @@ from starledger.llm.vectors import integer_vector, padded
 
 ROW_BLOCK, ANCHOR_BLOCK = 4096, 16384
 COLUMNS_AT_ONCE = 8
-EXACT_DOUBLE = 1 << 53
+EXACT = ((1 << 24, np.float32), (1 << 53, np.float64))
 
 Keep = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -54,12 +54,12 @@ class VerticalBlock:
         self.low, self.high = self.columns.min(axis=1), self.columns.max(axis=1)
 
     def number_type(self, queries: np.ndarray) -> type:
-        """Doubles where every partial score is exact in them, else 64-bit integers."""
+        """The smallest type in which every partial score is exact."""
         largest = int(np.abs(queries).max(initial=0)) * int(np.abs(self.columns).max(initial=0))
-        return np.float64 if largest * len(self.columns) < EXACT_DOUBLE else np.int64
+        return next((kind for limit, kind in EXACT if largest * len(self.columns) < limit), np.int64)
 
-    def scan(self, query: np.ndarray, rows: np.ndarray, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
-        """Return the candidates among ``rows`` that ``keep`` never rejects, and their scores.
+    def scan(self, query: np.ndarray, first: int, last: int, keep: Keep) -> tuple[np.ndarray, np.ndarray]:
+        """Return the rows from ``first`` to before ``last`` that ``keep`` never rejects, and their scores.
 
         ``keep`` is given the least and the greatest score that each candidate
         can still reach.
@@ -69,7 +69,7 @@ class VerticalBlock:
         left = np.zeros((2, len(order) + 1), ends.dtype)
         left[0, :-1] = np.cumsum(ends.min(axis=0)[::-1])[::-1]
         left[1, :-1] = np.cumsum(ends.max(axis=0)[::-1])[::-1]
-        columns = self.columns if len(rows) == len(self.ids) else self.columns[:, rows]
+        rows, columns = np.arange(first, last), self.columns[:, first:last]
         scores = np.zeros(len(rows), self.columns.dtype)
         for at in range(0, len(order), COLUMNS_AT_ONCE):
             some = order[at:at + COLUMNS_AT_ONCE]
@@ -78,7 +78,7 @@ class VerticalBlock:
             alive = keep(scores + left[0, read], scores + left[1, read])
             if read == len(order) or 2 * np.count_nonzero(alive) < len(rows):
                 rows, scores, columns = rows[alive], scores[alive], columns[:, alive]
-        return rows, scores
+        return rows, scores.astype(np.int64)
 
 
 def first_rows(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -89,15 +89,15 @@ def first_rows(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
 def nearest_alike(block: VerticalBlock, anchor_id: int, label: int, query: np.ndarray,
                   count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` other rows of the block with the anchor's label, and their scores."""
-    rows = np.arange(*np.searchsorted(block.labels, [label, label + 1]))
-    rows = rows[block.ids[rows] != anchor_id]
-
     def keep(least: np.ndarray, most: np.ndarray) -> np.ndarray:
-        if len(least) <= count:
+        # one more, since the anchor itself may be among them
+        if len(least) <= count + 1:
             return np.ones(len(least), bool)
-        return most >= np.partition(least, -count)[-count]
+        return most >= np.partition(least, -count - 1)[-count - 1]
 
-    rows, scores = block.scan(query, rows, keep)
+    rows, scores = block.scan(query, *np.searchsorted(block.labels, [label, label + 1]), keep)
+    others = block.ids[rows] != anchor_id
+    rows, scores = rows[others], scores[others]
     best = first_rows(block.ids[rows], scores)[:count]
     return block.ids[rows[best]], scores[best]
 
@@ -105,11 +105,12 @@ def nearest_alike(block: VerticalBlock, anchor_id: int, label: int, query: np.nd
 def nearest_unlike(block: VerticalBlock, label: int, query: np.ndarray, positive_scores: np.ndarray,
                    count: int, low: int, high: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each positive the first ``count`` rows of other labels in its window, and their scores."""
-    first, last = np.searchsorted(block.labels, [label, label + 1])
-    rows = np.concatenate([np.arange(first), np.arange(last, len(block.labels))])
-    least_wanted, most_wanted = (low * positive_scores).min(), (high * positive_scores).max()
-    rows, scores = block.scan(query, rows, lambda least, most: (
-        100 * most >= least_wanted) & (100 * least <= most_wanted))
+    least_wanted = -(-(low * positive_scores).min() // 100)
+    most_wanted = (high * positive_scores).max() // 100
+    rows, scores = block.scan(query, 0, len(block.ids), lambda least, most: (
+        most >= least_wanted) & (least <= most_wanted))
+    others = block.labels[rows] != label
+    rows, scores = rows[others], scores[others]
     order = first_rows(block.ids[rows], scores)
     ids, scores = block.ids[rows[order]], scores[order]
     out = []
@@ -180,7 +181,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
             some, queries, block = prepare(some, all_rows)
             for anchor_id, label, query in zip(some["id"].to_pylist(), some["label"].to_pylist(), queries):
                 ids, scores = nearest_alike(block, anchor_id, label, query, positives)
-                out.append((np.full(len(ids), anchor_id), ids, scores.astype(np.int64)))
+                out.append((np.full(len(ids), anchor_id), ids, scores))
         return pa.table([np.concatenate(x) for x in zip(*out)], ["anchor_id", "positive_id", "positive_score"])
 
     def find_negatives(some: pa.Table, all_rows: pa.Table) -> pa.Table:
@@ -193,7 +194,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
                 for target, (ids, scores) in zip(found, nearest_unlike(
                         block, label, query, targets, negatives, low, high)):
                     out.append((np.full(len(ids), anchor_id), np.full(len(ids), target["positive_id"]), ids,
-                                np.full(len(ids), target["positive_score"]), scores.astype(np.int64)))
+                                np.full(len(ids), target["positive_score"]), scores))
         names = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
         return pa.table([np.concatenate(x) for x in zip(*out)], names)
 
