@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix
@@ -73,6 +74,11 @@ def product(left: BlockMatrix, right: BlockMatrix, splits: int = 1) -> BlockMatr
     return BlockMatrix(found, left.rowsPerBlock, right.colsPerBlock)
 
 
+def release(matrix: BlockMatrix) -> None:
+    """Give up the kept blocks of a matrix."""
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+
 def whitening_matrix(covariance: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the columns that project onto the first whitened components, and their eigenvalues.
 
@@ -121,16 +127,18 @@ def whiten(vectors: DataFrame, components: int = 4, scale: int = 256, id_col: st
         return spark.createDataFrame([], schema)
     sums = F.array(*[F.lit(s).cast("long") for s in column_sums(distinct, length)])
     centred = distinct.select("index", F.zip_with("x", sums, lambda x, s: x - s / F.lit(float(n))).alias("centred"))
-    matrix = block_matrix(centred, length)
+    matrix = block_matrix(centred, length).persist(StorageLevel.MEMORY_AND_DISK)
     splits = max(1, n // (BLOCK_ROWS * PRODUCT_BLOCKS))
     scatter = product(matrix.transpose(), matrix, splits).toLocalMatrix().toArray()
     whitening, values = whitening_matrix(scatter / n, components)
     found = len(values)
     if found == 0:
+        release(matrix)
         return spark.createDataFrame([], schema)
     right = BlockMatrix(spark.sparkContext.parallelize(
         [((0, 0), DenseMatrix(length, found, whitening.ravel(order="F")))], 1), length, found)
     projected = stage(matrix_rows(product(matrix, right)), "whitened")
+    release(matrix)
     far = F.aggregate(F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s)),
                       F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     results = distinct.join(projected, "index").select("x", far.alias("deviation"), "whitened")
