@@ -12,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
@@ -24,14 +23,19 @@ PIECE_BYTES = 2048
 
 def sample_texts(labelled: DataFrame, text_col: str, lang_col: str, texts_per_language: int,
                  max_languages: int, dictionary_bytes: int) -> dict[str, bytes]:
-    """Draw sample text for each language: a bounded, repeatable sample."""
+    """Draw sample text for each language: a bounded, repeatable sample of its distinct texts.
+
+    Of a long text the first ``PIECE_BYTES`` characters are taken.
+    """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().limit(max_languages + 1).collect()}
+    found = known.groupBy(lang_col).agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(text_col)))
+    rows = found.limit(max_languages + 1).collect()
+    counts, texts = {r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}
     if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items()
+    share = F.create_map(*[F.lit(x) for k, n in texts.items()
                            for x in (k, min(1.0, texts_per_language / n))])
     drawn = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) / float(1 << 30)
     rows = (known.where(drawn < share[F.col(lang_col)])
@@ -69,6 +73,15 @@ class Compressors:
         pieces = [text[i:i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
         return np.array([sum(len(c.compress(p)) for p in pieces) for c in self._compressors])
 
+    def best(self, text: bytes) -> tuple[str, float]:
+        """The language whose dictionary suits ``text`` best, and by what share it beats the second."""
+        if not self.languages:
+            return UNKNOWN, 0.0
+        sizes = self.sizes(text)
+        best = int(np.argmin(sizes))
+        second = np.delete(sizes, best).min(initial=np.iinfo(np.int64).max)
+        return self.languages[best], float(1 - sizes[best] / second)
+
 
 def identify_languages(docs: DataFrame, labelled: DataFrame,
                        text_col: str = "text", lang_col: str = "lang", min_margin: float = 0.002,
@@ -77,8 +90,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame,
     """Add ``lang_pred``, ``score`` and ``accepted`` to every row of ``docs``.
 
     Dictionaries are made from a sample of the texts of ``labelled`` that have
-    a language: about ``texts_per_language`` texts each, at most
-    ``dictionary_bytes`` in all.  ``score`` is the share by which the best
+    a language: about ``texts_per_language`` different texts each (the beginnings
+    of long ones), at most ``dictionary_bytes`` in all.  ``score`` is the share by which the best
     dictionary beats the second best (1 if there is only one), and a text is
     accepted if that reaches ``min_margin``.  A text that is null or has no
     letter is ``und`` with score 0 and never accepted, and so is every text if
@@ -90,28 +103,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame,
                            dictionary_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang_pred string, score double")
+    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         models = Compressors(shared.value)
         for batch in batches:
-            langs, scores = [], []
-            for text, letters in zip(batch.column(width), batch.column(width + 1)):
-                if not letters.as_py() or not models.languages:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                sizes = models.sizes(text.as_py())
-                best = int(np.argmin(sizes))
-                second = np.delete(sizes, best).min(initial=np.iinfo(np.int64).max)
-                langs.append(models.languages[best])
-                scores.append(float(1 - sizes[best] / second))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:width], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names[:width], "lang_pred", "score"])
-
-    kept = docs.drop("lang_pred", "score", "accepted")
-    width = len(kept.columns)
-    schema = StructType(kept.schema.fields).add("lang_pred", "string").add("score", "double")
-    plain = kept.select("*", F.lower(text_col).cast("binary").alias("_plain"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    return plain.mapInArrow(classify, schema).withColumn(
-        "accepted", ((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin)))
+            found = [models.best(text) if text is not None else (UNKNOWN, 0.0) for text in batch]
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    # a text without a letter goes to Python as null, and no other column goes there at all
+    plain = F.when(F.col(text_col).rlike(r"\p{L}"), F.lower(text_col).cast("binary"))
+    kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
+    accepted = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= min_margin)
+    return docs.withColumn("_found", classify(plain)).select(*kept, "_found.*", accepted.alias("accepted"))

@@ -124,19 +124,29 @@ def candidate_links(classes: DataFrame) -> DataFrame:
         buckets.select("a", F.explode("nodes").alias("b")).where("a != b"))
 
 
+def shingle_codes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct shingles of a column of sets; also where each set starts."""
+    parts = [x.cast(pa.large_binary()) for x in column.chunks if len(x)]
+    sizes = [np.diff(np.frombuffer(x.buffers()[1], np.int64)[x.offset:x.offset + len(x) + 1]) // 8 for x in parts]
+    flat = np.concatenate([np.frombuffer(x.buffers()[2], np.uint64)[
+        np.frombuffer(x.buffers()[1], np.int64)[x.offset] // 8:][:size.sum()] for x, size in zip(parts, sizes)])
+    order = np.argsort(flat)
+    flat = flat[order]
+    codes = np.empty(len(flat), np.int32)
+    codes[order] = np.cumsum(np.concatenate([[False], flat[1:] != flat[:-1]]), dtype=np.int32)
+    return codes, np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+
+
 def link(rows: pa.Table, percent: int) -> pa.Table:
     """Compare the asking members of a block with all its members.
 
     Returns what is connected: each member (b) with the smallest one that
     links lead to (a).  ``large`` tells that the family has other blocks too.
     """
-    rows = rows.combine_chunks()
     nodes = rows["node"].to_numpy()
-    asks = np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False))
-    sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
-    sizes = np.array([len(x) for x in sets])
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    asks = np.flatnonzero(rows["asks"].to_numpy())
+    codes, offsets = shingle_codes(rows["shingles"])
+    sizes = np.diff(offsets)
     asked = np.zeros(codes.max() + 1, np.int32)
     # rows with equal ids belong together from the start
     _, first, same = np.unique(nodes, return_index=True, return_inverse=True)

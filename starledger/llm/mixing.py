@@ -16,9 +16,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 PART_RATE = 500.0
-SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_ROWS = 1000
 
 
 def uniform(*keys: Column) -> Column:
@@ -67,25 +68,27 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, siz
     expected size of the mixture, in sizes of ``docs``.  ``copy_col`` numbers
     a document's copies from 1 and replaces a column of that name; None leaves
     it out.  Null is a source like any other by default and goes where weights
-    are named; rows with equal ids get equal numbers of copies; an empty table
-    gives an empty one.
+    are named; rows with equal ids get equal numbers of copies, and a row
+    without an id is drawn by its content; an empty table gives an empty one.
     """
     parts = F.greatest(F.ceil(F.col("rate") / PART_RATE), F.lit(1)).cast("int")
     rates = source_rates(docs, weights, size, temperature, source_col).select(
-        F.col("source").alias("_source"), parts.alias("_parts"),
-        poisson_steps(F.col("rate") / parts).alias("_steps")).where(F.element_at("_steps", 1) < 1)
-    # a few rows, one for each source; beyond the checked size the join is left to the planner
+        "source", parts.alias("parts"),
+        poisson_steps(F.col("rate") / parts).alias("steps")).where(F.element_at("steps", 1) < 1)
+    # under 7 KB for each source; with more of them the join is left to the planner
     few = docs.select(source_col).distinct().limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
     rates = F.broadcast(rates) if few else rates
-    drawn = F.transform(F.sequence(F.lit(1), F.col("_parts")), lambda part: F.when(
-        part == 1, uniform(F.lit(seed), F.col(id_col))).otherwise(uniform(F.lit(seed), F.col(id_col), part)))
+    plain = [F.col(f.name) for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).alias("own_source"),
+                        F.when(F.col(id_col).isNull(), F.xxhash64(*plain)).otherwise(F.col(id_col)).alias("key"))
+    drawn = F.transform(F.sequence(F.lit(1), F.col("parts")), lambda part: F.when(
+        part == 1, uniform(F.lit(seed), F.col("key"))).otherwise(uniform(F.lit(seed), F.col("key"), part)))
     copies = F.aggregate(drawn, F.lit(0), lambda total, number: total + F.size(
-        F.filter("_steps", lambda reached: reached <= number)))
-    out = (docs
-           .join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-           .withColumn("_copies", copies).where("_copies > 0")
-           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-           .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_copy"))))
-    out = out.repartition(F.col("_order")).sortWithinPartitions("_order")
-    kept = [F.col(c) for c in docs.columns if c != copy_col]
-    return out.select(*kept, *([F.col("_copy").alias(copy_col)] if copy_col else []))
+        F.filter("steps", lambda reached: reached <= number)))
+    out = (whole.join(rates, F.col("own_source").eqNullSafe(F.col("source")))
+           .withColumn("copies", copies).where("copies > 0")
+           .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+           .withColumn("order", F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("copy"))))
+    out = out.repartition(F.col("order")).sortWithinPartitions("order")
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c != copy_col]
+    return out.select(*kept, *([F.col("copy").alias(copy_col)] if copy_col else []))

@@ -54,7 +54,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its 400-byte strings that occur elsewhere."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    cut = cut_repeats(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
+    cut = cut_repeats(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept").dropDuplicates(["doc_id"])
     whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
                         F.sha2(text, 256).alias("sha256"))
     return whole.join(cut, "doc_id", "left").select(
@@ -71,7 +71,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    cut = cut_repeated_passages(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept")
+    cut = cut_repeated_passages(docs).withColumn("cut_sha256", F.sha2("kept", 256)).drop("kept").dropDuplicates(["doc_id"])
     words = F.filter(F.split(F.coalesce("text", F.lit("")), WHITE_SPACE), lambda w: w != "")
     whole = docs.withColumn("words", words).select(
         "doc_id", F.size("words").cast("long").alias("n_words"),

@@ -54,8 +54,9 @@ class Encoder:
 
     A byte-level tokenizer that splits its input with the usual pattern never
     joins a blank and the word after it to what stands before.  A text may
-    therefore be cut there, and equal pieces have equal ids.  Any other
-    tokenizer gets each text in one piece.  Common pieces come early, so the
+    therefore be cut there, and equal pieces have equal ids.  A tokenizer of any
+    other kind, or with special tokens that look beyond themselves, gets each text
+    in one piece.  Common pieces come early, so the
     first ``CACHED_PIECES`` are kept for good.
     """
 
@@ -63,14 +64,15 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         split = settings.get("pre_tokenizer") or {}
-        self._by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                          and not split.get("add_prefix_space") and not settings.get("normalizer"))
         self._known: dict[str, bytes] = {}
         self._cut = re.compile(r"(?= \w)")
+        self._by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                          and not split.get("add_prefix_space") and not settings.get("normalizer")
+                          and not any(x["single_word"] or x["lstrip"] or x["rstrip"] or self._cut.search(x["content"])
+                                      for x in settings.get("added_tokens") or ()))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -162,6 +162,20 @@ def test_language_identification(spark, sf_dir, empty):
     assert identify_languages(empty, table).count() == 0
 
 
+def test_language_of_a_table_full_of_copies(spark):
+    """Made-up sentences; one English text fills nearly all rows of its language."""
+    english = ["the cat sat on the mat and looked at the dog", "she went to the market with her brother",
+               "there is nothing in the house that we want", "they have been waiting for the train all day"]
+    french = ["le chat est sur la table et regarde le chien", "elle va au marché avec son frère",
+              "il n'y a rien dans la maison que nous voulons", "ils attendent le train depuis ce matin"]
+    table = ([(f"{x} {i}", "en") for i in range(10) for x in english] + [("copied words of the page", "en")] * 4000
+             + [(f"{x} {i}", "fr") for i in range(10) for x in french])
+    learned = spark.createDataFrame(table, "text string, lang string")
+    asked = spark.createDataFrame([("we looked at the train in the house", "en"), ("le train est dans la maison", "fr"),
+                                   ("her dog went with the brother", "en")], "text string, real string")
+    assert all(r["real"] == r["lang_pred"] for r in identify_languages(asked, learned).collect())
+
+
 def test_language_of_odd_texts(docs, texts, empty):
     got = {r["doc_id"]: r for r in identify_languages(docs, docs).collect()}
     assert len(got) == len(texts) and all(0 <= r["score"] <= 1 for r in got.values())
@@ -221,6 +235,15 @@ def test_token_files_hold_what_the_tokenizer_gives(docs, texts, empty):
     assert tokenize_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_a_text_that_names_a_special_token(spark):
+    from tokenizers import Tokenizer
+
+    text = "made up<|endoftext|> words <|endoftext|>end"
+    got = tokenize_documents(spark.createDataFrame(rows([text]), SCHEMA), default_tokenizer()).first()
+    ids = Tokenizer.from_file(default_tokenizer()).encode(text, add_special_tokens=False).ids + [0]
+    assert got["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_token_files_of_another_tokenizer(spark, name):
     from tokenizers import Tokenizer
