@@ -8,6 +8,7 @@ it again for the next one, so a stage that fails can be repeated by itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.llm.decontamination import find_contamination
 from starledger.llm.language_id import identify_languages
@@ -19,29 +20,43 @@ from starledger.llm.token_files import tokenize_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language, null and empty ones among them."""
     return identify_languages(docs, docs).where("accepted").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``docs`` with a number of its own for each row, whatever their ids are."""
+    key = "row"
+    while key in docs.columns:
+        key += "_"
+    return stage(docs.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = find_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates, the first in the order of the files.
+
+    Documents without words all stay.  Null and repeated ids make no difference:
+    a document that was delivered twice stays once.
+    """
+    rows, key = with_row_key(docs)
+    kept = find_near_duplicates(rows, id_col=key).where("kept").select(key)
+    return rows.join(kept.hint("merge"), key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    found = find_contamination(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark, whatever their ids are."""
+    rows, key = with_row_key(docs)
+    found = find_contamination(rows, table(spark, folder, "benchmark"), id_col=key).select(key).distinct()
+    return rows.join(found.hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that small sources weigh more."""
+    """Repeat or leave out documents so that small sources weigh more; null is a source too."""
     return mix_sources(docs, copy_col=None)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the mixture, in its shuffled order, into packed token files."""
+    """Encode the mixture, in its shuffled order, into packed token files; returns their index."""
     return tokenize_documents(docs, default_tokenizer(), by_id=False)
 
 
