@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 UNKNOWN = "und"
 PIECE_BYTES = 2048
@@ -73,11 +74,11 @@ class Compressors:
         pieces = [text[i:i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
         return np.array([sum(len(c.compress(p)) for p in pieces) for c in self._compressors])
 
-    def best(self, text: bytes) -> tuple[str, float]:
+    def best(self, text: str | None) -> tuple[str, float]:
         """The language whose dictionary suits ``text`` best, and by what share it beats the second."""
-        if not self.languages:
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        sizes = self.sizes(text)
+        sizes = self.sizes(text.lower().encode())
         best = int(np.argmin(sizes))
         second = np.delete(sizes, best).min(initial=np.iinfo(np.int64).max)
         return self.languages[best], float(1 - sizes[best] / second)
@@ -103,15 +104,19 @@ def identify_languages(docs: DataFrame, labelled: DataFrame,
                            dictionary_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kept = docs.drop("lang_pred", "score", "accepted")
+    place = kept.columns.index(text_col)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = Compressors(shared.value)
         for batch in batches:
-            found = [models.best(text) if text is not None else (UNKNOWN, 0.0) for text in batch]
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
-
-    # a text without a letter goes to Python as null, and no other column goes there at all
-    plain = F.when(F.col(text_col).rlike(r"\p{L}"), F.lower(text_col).cast("binary"))
-    kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score", "accepted")]
-    accepted = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= min_margin)
-    return docs.withColumn("_found", classify(plain)).select(*kept, "_found.*", accepted.alias("accepted"))
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                found = [models.best(text) for text in rows.column(place).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([x[0] for x in found], pa.string()),
+                     pa.array([x[1] for x in found], pa.float64())], [*rows.schema.names, "lang_pred", "score"])
+
+    schema = StructType([*kept.schema.fields]).add("lang_pred", "string").add("score", "double")
+    return kept.mapInArrow(classify, schema).withColumn(
+        "accepted", (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_margin))
