@@ -291,13 +291,13 @@ def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
             vw.dim_date.coalesce(1).write.mode("overwrite").parquet(f"{location}/dim_date")
             continue
         v = vw.tables[name]
-        if name == "fact_sales":
+        if name not in FIXED_SIZE_TABLES:
             # one validation pass feeds both the table and its quarantine
             staged = f"{location}/_staging/{name}"
             v.rows.write.mode("overwrite").parquet(staged)
             stored = v.rows.sparkSession.read.parquet(staged)
         else:
-            # dimensions are small: validating them twice is cheaper than staging
+            # small tables: validating them twice is cheaper than staging
             stored = v.rows
         accepted = stored.where(F.col(REASON).isNull()).drop(REASON)
         if name == "fact_sales":

@@ -35,10 +35,16 @@ def committed_batches(spark: SparkSession, progress: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
 
 
-def read_ingested_sales(spark: SparkSession, target: str, progress: str) -> DataFrame:
-    """The committed rows: the union of the appends the progress log records."""
-    runs = sorted({r[0] for r in committed_batches(spark, progress)
-                   .select("run_id").distinct().collect()})
+def read_ingested_sales(spark: SparkSession, target: str, progress: str, since=None) -> DataFrame:
+    """The committed rows: the union of the appends the progress log records.
+
+    With ``since``, only appends with sales that arrived on that day or later, or
+    without an arrival time.
+    """
+    batches = committed_batches(spark, progress)
+    if since is not None:
+        batches = batches.where((F.col("batch_day") >= F.lit(since)) | F.col("batch_day").isNull())
+    runs = sorted({r[0] for r in batches.select("run_id").distinct().collect()})
     if not runs:
         return spark.createDataFrame([], RAW_SCHEMAS["fact_sales"])
     return (spark.read.schema(RAW_SCHEMAS["fact_sales"])
@@ -46,7 +52,12 @@ def read_ingested_sales(spark: SparkSession, target: str, progress: str) -> Data
 
 
 def pending_sales(spark: SparkSession, arriving: DataFrame, target: str, progress: str) -> DataFrame:
-    """Sales that are not stored yet, each once, with the day it first arrived."""
+    """Sales that are not stored yet, each once, with the day it first arrived.
+
+    Sales that arrived before the last committed day count as stored: load a
+    backfill of older days into a table of its own.  All copies of a sale have the
+    same arrival time, so only the appends from that day on are compared.
+    """
     last = committed_batches(spark, progress).agg(F.max("batch_day")).first()[0]
     rows = arriving.withColumn("batch_day", F.to_date("created_at"))
     if last is not None:
@@ -54,7 +65,7 @@ def pending_sales(spark: SparkSession, arriving: DataFrame, target: str, progres
     others = [F.col(c) for c in (*SALES_COLUMNS, "batch_day") if c != "sale_id"]
     first = rows.groupBy("sale_id").agg(F.min_by(
         F.struct(*others), F.struct(F.col("created_at").isNull(), "created_at")).alias("_row"))
-    stored = read_ingested_sales(spark, target, progress).select(F.col("sale_id").alias("_stored"))
+    stored = read_ingested_sales(spark, target, progress, since=last).select(F.col("sale_id").alias("_stored"))
     return (first.select("sale_id", "_row.*")
             .join(stored, F.col("sale_id").eqNullSafe(F.col("_stored")), "left_anti"))
 

@@ -34,6 +34,20 @@ def read_batches(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch long").parquet(location)
 
 
+def stored_periods(spark: SparkSession, store: str, schema: str, batch_id: int, periods: DataFrame) -> DataFrame:
+    """What batches before ``batch_id`` stored in the given periods (a one-column table of dates).
+
+    There are no more periods than the calendar has, so they are listed in the
+    filter, and other folders are not read.
+    """
+    name = periods.columns[0]
+    values = [r[0] for r in periods.distinct().collect()]
+    wanted = F.col(name).isin([v for v in values if v is not None])
+    if None in values:
+        wanted = wanted | F.col(name).isNull()
+    return read_batches(spark, store, schema).where((F.col("batch") < batch_id) & wanted)
+
+
 def store_new_rows(batch: DataFrame, batch_id: int, store: str, key: str, period: Column,
                    period_col: str = "period") -> DataFrame:
     """Add to ``store`` the rows of ``batch`` whose ``key`` no earlier batch has.
@@ -46,7 +60,7 @@ def store_new_rows(batch: DataFrame, batch_id: int, store: str, key: str, period
     fresh = batch.dropDuplicates([key]).withColumn(period_col, period)
     kind = fresh.schema[period_col].dataType.simpleString()
     schema = f"{batch._jdf.schema().toDDL()}, {period_col} {kind}"
-    stored = read_batches(spark, store, schema).where(F.col("batch") < batch_id).select(
+    stored = stored_periods(spark, store, schema, batch_id, batch.select(period.alias(period_col))).select(
         F.col(key).alias("_key"), F.col(period_col).alias("_period"))
     fresh = fresh.join(stored, F.col(key).eqNullSafe(F.col("_key"))
                        & F.col(period_col).eqNullSafe(F.col("_period")), "left_anti")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from starledger import jobs
+from starledger.streaming.usage_stream import stored_periods
 
 from conftest import data_dir
 
@@ -23,3 +26,15 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, name):
     df = getattr(jobs, f"{name}_job")(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [f for f in FORBIDDEN if f in plan], plan
+
+
+def test_a_batch_reads_only_its_own_periods_of_the_store(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "event_id long, period date"
+    rows = [(i, dt.date(2024, 1 + i % 12, 1)) for i in range(24)]
+    spark.createDataFrame(rows, schema).write.partitionBy("period").parquet(f"{store}/batch=000000000000")
+    arriving = spark.createDataFrame([(30, dt.date(2024, 3, 1)), (31, dt.date(2024, 4, 1))], schema)
+    stored = stored_periods(spark, store, schema, 1, arriving.select("period"))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert "2024-03-01" in filters and "2024-04-01" in filters and "2024-05-01" not in filters
+    assert sorted(r["event_id"] for r in stored.collect()) == [2, 3, 14, 15]
