@@ -21,12 +21,17 @@ from starledger.operators.cleaning import (distinct_events, distinct_feedback, d
                                            drop_copies)
 from starledger.plans import billing, models, usage
 from starledger.plans import customers as cust
+from starledger.plans import recommendations as recommend
 from starledger.plans import reps
 from starledger.plans import revenue as rev
 from starledger.plans import sales
 from starledger.plans import synthetic as synth
+from starledger.plans.feedback import feature_complaint_terms
+from starledger.plans.funnel import signup_to_paid_funnel
 from starledger.session import checkpoint_dir
 from starledger.sources import warehouse as whm
+from starledger.sources.product_warehouse import load_product_warehouse
+from starledger.streaming import customer_feed as feed
 from starledger.streaming import ingest
 from starledger.streaming import usage_stream as stream
 from starledger.sources.raw import RawTables
@@ -538,6 +543,47 @@ def customer_history_scd2_job(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+FEED_BATCHES = 4
+
+
+def apply_customer_feed_job(spark: SparkSession, location: str) -> DataFrame:
+    """Store the customers' history, apply the change feed in ``FEED_BATCHES`` deliveries, and
+    return which histories each one changed."""
+    raw = _raw(spark, location)
+    target = _out(spark, "customer_feed")
+    feed.start_history(raw.dim_customer, target)
+    for batch in range(FEED_BATCHES):
+        arriving = raw.customer_updates.where(F.pmod("update_id", F.lit(FEED_BATCHES)) == batch)
+        feed.apply_changes(spark, target, arriving, batch)
+    return feed.changed_histories(spark, target)
+
+
+def load_product_warehouse_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write the product-analytics warehouse and report loaded and rejected rows per table."""
+    return load_product_warehouse(spark, location, _out(spark, "product_warehouse"))
+
+
+def product_recommendations_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write five recommended products for every buying customer, and read them back."""
+    raw = _raw(spark, location)
+    target = _out(spark, "recommendations")
+    recommend.baskets(raw.fact_sales, raw.dim_product, raw.dim_customer).write.parquet(f"{target}/baskets")
+    recommend.product_recommendations(spark.read.parquet(f"{target}/baskets"), raw.dim_product).write.parquet(
+        f"{target}/table")
+    return spark.read.parquet(f"{target}/table")
+
+
+def feature_complaint_terms_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per feature, the ten words that set comments with low ratings apart from the others."""
+    return feature_complaint_terms(_feedback(_raw(spark, location)))
+
+
+def signup_to_paid_funnel_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per signup month, how many new users use the product, upgrade from the free plan and pay."""
+    raw = _raw(spark, location)
+    return signup_to_paid_funnel(raw.dim_customer, raw.fact_usage, raw.fact_upgrades, raw.fact_payments)
+
+
 # --- streams and incremental loads -------------------------------------------------------
 
 def usage_hourly_counts_stream_job(spark: SparkSession, location: str) -> DataFrame:

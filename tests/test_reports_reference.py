@@ -6,8 +6,9 @@ import pytest
 
 from starledger import jobs
 from starledger.operators import integrity, scd
-from starledger.plans import billing, revenue, usage
-from starledger.streaming import ingest, usage_stream
+from starledger.plans import billing, funnel, recommendations, revenue, usage
+from starledger.sources import product_warehouse
+from starledger.streaming import customer_feed, ingest, usage_stream
 
 from conftest import assert_same_rows
 
@@ -66,6 +67,10 @@ CASES = [
     (jobs.sales_stream_running_totals_job, usage_stream.DAILY_SALES_TOTALS_SQL, False),
     (jobs.ingest_sales_incremental_job, ingest.INGESTED_SALES_SQL, False),
     (jobs.ingest_usage_events_job, ingest.INGESTED_USAGE_EVENTS_SQL, False),
+    (jobs.apply_customer_feed_job, customer_feed.CHANGED_HISTORIES_SQL, False),
+    (jobs.load_product_warehouse_job, product_warehouse.PRODUCT_WAREHOUSE_SQL, False),
+    (jobs.product_recommendations_job, recommendations.PRODUCT_RECOMMENDATIONS_SQL, False),
+    (jobs.signup_to_paid_funnel_job, funnel.SIGNUP_TO_PAID_FUNNEL_SQL, False),
 ]
 
 
