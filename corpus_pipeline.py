@@ -15,8 +15,8 @@ from starledger.llm.language_id import identify_languages
 from starledger.llm.minhash import find_near_duplicates
 from starledger.llm.mixing import mix_sources
 from starledger.llm.queries import default_tokenizer, table
-from starledger.llm.scratch import stage
 from starledger.llm.token_files import tokenize_documents
+from starledger.staging import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from starledger.functions.calendar import calendar_dimension, day_from_id
 from starledger.operators import integrity, scd
 from starledger.operators.cleaning import (distinct_events, distinct_feedback, distinct_sales,
                                            drop_copies)
-from starledger.plans import billing, models, usage
+from starledger.plans import billing, buyer_summaries, models, usage
 from starledger.plans import customers as cust
 from starledger.plans import recommendations as recommend
 from starledger.plans import reps
@@ -584,6 +584,32 @@ def signup_to_paid_funnel_job(spark: SparkSession, location: str) -> DataFrame:
     return signup_to_paid_funnel(raw.dim_customer, raw.fact_usage, raw.fact_upgrades, raw.fact_payments)
 
 
+def feature_paths_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per feature, how often users go on to which other one or end their session."""
+    return usage.feature_paths(_events(_raw(spark, location)))
+
+
+def payment_failure_by_plan_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per month and plan, the share of charges that fail and what paid retries recover."""
+    raw = _raw(spark, location)
+    return billing.payment_failure_by_plan(raw.fact_payments, raw.fact_upgrades)
+
+
+def subscription_survival_job(spark: SparkSession, location: str) -> DataFrame:
+    """Per first plan, the share of subscribers still paying after each 30-day period."""
+    return billing.subscription_survival(_raw(spark, location).fact_payments)
+
+
+def buyers_over_any_period_job(spark: SparkSession, location: str) -> DataFrame:
+    """Store one summary of buyers per sale day, and estimate from these the distinct buyers
+    of the week, month, quarter and year that end with each day of 2020 to 2024."""
+    target = _out(spark, "buyer_summaries")
+    buyer_summaries.add_sales(_raw(spark, location).fact_sales.where("date_id between 1 and 1827"), target)
+    periods = buyer_summaries.trailing_periods(spark, "2020-01-01", "2024-12-31", (7, 30, 90, 365))
+    return buyer_summaries.distinct_buyers(buyer_summaries.stored_summaries(spark, target), periods).select(
+        F.col("last_day").alias("end_date"), "window_days", "approx_buyers")
+
+
 # --- streams and incremental loads -------------------------------------------------------
 
 def usage_hourly_counts_stream_job(spark: SparkSession, location: str) -> DataFrame:

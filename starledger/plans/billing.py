@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.money import half_up_ratio, sql_half_up_ratio
@@ -16,17 +16,21 @@ def _zero():
     return F.lit(Decimal("0.00"))
 
 
-def paid_with_plan(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
-    """Paid charges with their plan: the charge's own plan, else the plan in
-    effect when it was paid (latest upgrade at or before it), else 'unknown'."""
-    paid = payments.where(F.col("status") == "paid")
-    cols = ["payment_id", "customer_id", "paid_at", "amount"]
-    known = paid.where(F.col("plan").isNotNull()).select(*cols, "plan")
-    unknown = asof_lookup(paid.where(F.col("plan").isNull()).select(*cols), "paid_at",
+def charges_with_plan(charges: DataFrame, upgrades: DataFrame) -> DataFrame:
+    """Charges with their plan: the charge's own plan, else the plan in effect at
+    its time (latest upgrade at or before it), else 'unknown'."""
+    cols = ["payment_id", "customer_id", "paid_at", "amount", "status"]
+    known = charges.where(F.col("plan").isNotNull()).select(*cols, "plan")
+    unknown = asof_lookup(charges.where(F.col("plan").isNull()).select(*cols), "paid_at",
                           "customer_id", plan_intervals(upgrades), "plan", F.lit("unknown"))
     return known.unionByName(unknown)
 
 
+def paid_with_plan(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
+    """Paid charges with their plan."""
+    return charges_with_plan(payments.where(F.col("status") == "paid"), upgrades)
+
+
 def plan_mrr_by_month(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
     """Paid revenue and paying customers per month and plan.
 
@@ -60,9 +64,9 @@ def plan_churn_by_month(payments: DataFrame, upgrades: DataFrame) -> DataFrame:
                                                     factor=100, num_scale=0)))
 
 
-def payment_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFrame:
-    """Failed charges recovered by a paid charge of the same amount within
-    ``within_days``, per month of the failure.
+def recovered_charges(payments: DataFrame, within_days: int = 7) -> DataFrame:
+    """``payment_id`` of the failed charges that a paid charge of the same customer
+    and amount followed within ``within_days``.
 
     Each failed charge lists the days its retry window touches (a bounded
     fan-out), so it meets only paid charges of the same customer, amount and
@@ -76,10 +80,68 @@ def payment_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFra
     paid = payments.where(F.col("status") == "paid").select(
         "customer_id", "amount", F.col("paid_at").alias("_retry_at"),
         F.to_date("paid_at").alias("_day"))
-    recovered = (reach.join(paid, ["customer_id", "amount", "_day"])
-                 .where((F.col("_retry_at") > F.col("paid_at"))
-                        & (F.col("_retry_at") <= F.col("paid_at") + window))
-                 .select("payment_id").distinct().withColumn("_ok", F.lit(True)))
+    return (reach.join(paid, ["customer_id", "amount", "_day"])
+            .where((F.col("_retry_at") > F.col("paid_at"))
+                   & (F.col("_retry_at") <= F.col("paid_at") + window))
+            .select("payment_id").distinct())
+
+
+def payment_failure_by_plan(payments: DataFrame, upgrades: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per month and plan: how many charges fail, and how much of it paid retries recover.
+
+    Every row is a charge, retries and refunded ones included.  A recovery counts
+    in the month and plan of the failed charge.
+    """
+    recovered = recovered_charges(payments, within_days).withColumn("_ok", F.lit(True))
+    failed, ok = F.col("status") == "failed", F.col("_ok").isNotNull()
+    return (charges_with_plan(payments, upgrades).join(recovered, "payment_id", "left")
+            .groupBy(F.trunc(F.to_date("paid_at"), "month").alias("month"), "plan")
+            .agg(F.count(F.lit(1)).alias("charges"), F.count_if(failed).alias("failed"),
+                 F.coalesce(F.sum(F.when(failed, F.col("amount"))), _zero())
+                 .cast("decimal(22,2)").alias("failed_amount"),
+                 F.count_if(ok).alias("recovered"),
+                 F.coalesce(F.sum(F.when(ok, F.col("amount"))), _zero())
+                 .cast("decimal(22,2)").alias("recovered_amount"))
+            .select("month", "plan", "charges", "failed",
+                    half_up_ratio("failed", "charges", factor=100, num_scale=0).alias("failure_rate"),
+                    "failed_amount", "recovered", "recovered_amount",
+                    half_up_ratio("recovered", "failed", factor=100, num_scale=0).alias("recovery_rate")))
+
+
+def subscription_survival(payments: DataFrame, end: str = "2025-01-01", left_after_days: int = 60,
+                          period_days: int = 30) -> DataFrame:
+    """Kaplan-Meier estimate of how long subscribers keep paying, per first plan.
+
+    A subscriber's tenure is the number of whole periods from the first to the
+    last paid charge before ``end``.  Who paid nothing in the last
+    ``left_after_days`` days has left; the others are known only to have stayed
+    that long, and count as at risk up to there.  Subscribers are counted per
+    plan and tenure first, so later steps see one row for each period.
+    """
+    end_ts = F.lit(end).cast("timestamp_ntz")
+    subscribers = payments.where((F.col("status") == "paid") & (F.col("paid_at") < end_ts)).groupBy(
+        "customer_id").agg(
+        F.coalesce(F.min_by("plan", F.struct("paid_at", "payment_id")), F.lit("unknown")).alias("first_plan"),
+        F.min("paid_at").alias("first"), F.max("paid_at").alias("last"))
+    seconds = F.timestamp_diff("SECOND", F.col("first"), F.col("last"))
+    counts = subscribers.groupBy("first_plan", F.floor(seconds / (period_days * 86400)).cast("int").alias("period")).agg(
+        F.count(F.lit(1)).alias("stayed"),
+        F.count_if(F.col("last") < end_ts - F.expr(f"INTERVAL {int(left_after_days)} DAYS")).alias("left_count"))
+    periods = counts.groupBy("first_plan").agg(F.max("period").alias("longest")).select(
+        "first_plan", F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("period"))
+    by_plan = Window.partitionBy("first_plan").orderBy("period")
+    onwards = by_plan.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (periods.join(counts, ["first_plan", "period"], "left")
+            .withColumns({"at_risk": F.sum("stayed").over(onwards),
+                          "left_count": F.coalesce("left_count", F.lit(0))})
+            .select("first_plan", "period", "at_risk", "left_count",
+                    F.product(1 - F.col("left_count") / F.col("at_risk")).over(by_plan).alias("survival")))
+
+
+def payment_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFrame:
+    """Failed charges and their recovery by paid retries, per month of the failure."""
+    failed = payments.where(F.col("status") == "failed").select("payment_id", "amount", "paid_at")
+    recovered = recovered_charges(payments, within_days).withColumn("_ok", F.lit(True))
     ok = F.col("_ok").isNotNull()
     return (failed.join(recovered, "payment_id", "left")
             .groupBy(F.trunc(F.to_date("paid_at"), "month").alias("month"))
@@ -206,3 +268,40 @@ SELECT m AS month, coalesce(sum(cur), 0.00) AS revenue, coalesce(sum(prv), 0.00)
        coalesce(-sum(prv) FILTER (WHERE cur IS NULL), 0.00) AS churned_revenue
 FROM x GROUP BY m
 """
+
+PAYMENT_FAILURE_BY_PLAN_SQL = f"""
+WITH c AS (
+  SELECT p.*, coalesce(p.plan, (SELECT u.to_plan FROM fact_upgrades u
+      WHERE u.customer_id = p.customer_id AND u.upgraded_at <= p.paid_at
+      ORDER BY u.upgraded_at DESC, u.upgrade_id DESC LIMIT 1), 'unknown') AS in_plan,
+    p.status = 'failed' AS fails,
+    p.status = 'failed' AND EXISTS (SELECT 1 FROM fact_payments r
+      WHERE r.customer_id = p.customer_id AND r.amount = p.amount AND r.status = 'paid'
+        AND r.paid_at > p.paid_at AND r.paid_at <= p.paid_at + INTERVAL 7 DAY) AS mended
+  FROM fact_payments p),
+g AS (
+  SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, in_plan AS plan, count(*) AS charges,
+    count(*) FILTER (fails) AS failed,
+    CAST(coalesce(sum(amount) FILTER (fails), 0) AS DECIMAL(22,2)) AS failed_amount,
+    count(*) FILTER (mended) AS recovered,
+    CAST(coalesce(sum(amount) FILTER (mended), 0) AS DECIMAL(22,2)) AS recovered_amount
+  FROM c GROUP BY 1, 2)
+SELECT month, plan, charges, failed, {sql_half_up_ratio("failed", "charges", 100, 0)} AS failure_rate,
+  failed_amount, recovered, recovered_amount, {sql_half_up_ratio("recovered", "failed", 100, 0)} AS recovery_rate
+FROM g
+"""
+
+SUBSCRIPTION_SURVIVAL_SQL = """
+WITH s AS (
+  SELECT customer_id, coalesce(first(plan ORDER BY paid_at, payment_id), 'unknown') AS first_plan,
+    CAST(floor(epoch(max(paid_at) - min(paid_at)) / 2592000) AS INTEGER) AS tenure,
+    max(paid_at) < TIMESTAMP '2024-11-02' AS has_left
+  FROM fact_payments WHERE status = 'paid' AND paid_at < TIMESTAMP '2025-01-01' GROUP BY customer_id),
+p AS (SELECT first_plan, CAST(unnest(range(0, max(tenure) + 1)) AS INTEGER) AS period FROM s GROUP BY first_plan),
+r AS (
+  SELECT p.first_plan, p.period, count(*) AS at_risk,
+    count(*) FILTER (s.tenure = p.period AND s.has_left) AS left_count
+  FROM p JOIN s ON s.first_plan = p.first_plan AND s.tenure >= p.period GROUP BY 1, 2)
+SELECT a.first_plan, a.period, a.at_risk, a.left_count, product(1 - b.left_count / b.at_risk) AS survival
+FROM r a JOIN r b ON a.first_plan = b.first_plan AND b.period <= a.period GROUP BY 1, 2, 3, 4
+"""

@@ -173,6 +173,36 @@ def usage_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
         F.expr("timestampdiff(SECOND, session_start, session_end)").cast("bigint"))
 
 
+def feature_paths(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 1) -> DataFrame:
+    """How often each feature is followed by which other one, or by the end of the session.
+
+    Consecutive events of one feature are one step, which ends where the
+    customer's next event has another feature or comes more than
+    ``gap_minutes`` later (``next_feature_id`` NULL).  As for sessions, events are
+    ordered within slices of ``bucket_minutes`` only; a slice's last event takes
+    its successor from the first event of the customer's next slice.
+    """
+    checkpoint_dir(events.sparkSession)
+    event = F.struct("event_ts", "event_id", "feature_id")
+    in_slice = Window.partitionBy("customer_id", "_b").orderBy("event_ts", "event_id")
+    ev = (events.select("customer_id", "event_id", "feature_id", "event_ts",
+                        F.floor(minute_index(F.col("event_ts")) / bucket_minutes).alias("_b"))
+          .withColumn("_next", F.lead(event).over(in_slice)).checkpoint(eager=True))
+    slices = ev.groupBy("customer_id", "_b").agg(F.min(event).alias("_first")).select(
+        "customer_id", "_b", F.lead("_first").over(
+            Window.partitionBy("customer_id").orderBy("_b")).alias("_next_first"))
+    ev = ev.join(slices, ["customer_id", "_b"]).withColumn("_next", F.coalesce("_next", "_next_first"))
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    follows = F.when(F.col("_next.event_ts") <= F.col("event_ts") + gap, F.col("_next.feature_id"))
+    paths = (ev.withColumn("next_feature_id", follows)
+             .where(~F.col("next_feature_id").eqNullSafe(F.col("feature_id")))
+             .groupBy("feature_id", "next_feature_id")
+             .agg(F.count(F.lit(1)).alias("steps"), F.count_distinct("customer_id").alias("users")))
+    # one row for each pair of features
+    return paths.withColumn("share_pct", half_up_ratio(
+        F.col("steps"), F.sum("steps").over(Window.partitionBy("feature_id")), factor=100, num_scale=0))
+
+
 def feature_adoption(users: DataFrame, events: DataFrame, as_of="2025-01-01", days: int = 7,
                      signup_from="2023-07-01") -> DataFrame:
     """Share of eligible new users using each feature within ``days`` of signup."""
@@ -700,3 +730,21 @@ SELECT feature_id, count(*) FILTER (WHERE heavy) AS heavy_raters,
          - sum(s) FILTER (WHERE NOT heavy) / sum(n) FILTER (WHERE NOT heavy) AS rating_gap
 FROM r GROUP BY feature_id
 """
+
+FEATURE_PATHS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) customer_id, event_id, feature_id, event_ts FROM fact_usage),
+o AS (
+  SELECT *, event_ts > lag(event_ts) OVER w + INTERVAL 30 MINUTE AS breaks FROM e
+  WINDOW w AS (PARTITION BY customer_id ORDER BY event_ts, event_id)),
+s AS (
+  SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS session FROM o),
+n AS (
+  SELECT *, lag(feature_id) OVER (PARTITION BY customer_id, session ORDER BY event_ts, event_id) AS before FROM s),
+t AS (
+  SELECT customer_id, feature_id,
+    lead(feature_id) OVER (PARTITION BY customer_id, session ORDER BY event_ts, event_id) AS next_feature_id
+  FROM n WHERE before IS DISTINCT FROM feature_id),
+g AS (
+  SELECT feature_id, next_feature_id, count(*) AS steps, count(DISTINCT customer_id) AS users FROM t GROUP BY 1, 2)
+SELECT *, {sql_half_up_ratio("steps", "(sum(steps) OVER (PARTITION BY feature_id))", 100, 0)} AS share_pct FROM g
+"""

@@ -70,6 +70,9 @@ CASES = [
     (jobs.apply_customer_feed_job, customer_feed.CHANGED_HISTORIES_SQL, False),
     (jobs.load_product_warehouse_job, product_warehouse.PRODUCT_WAREHOUSE_SQL, False),
     (jobs.product_recommendations_job, recommendations.PRODUCT_RECOMMENDATIONS_SQL, False),
+    (jobs.feature_paths_job, usage.FEATURE_PATHS_SQL, False),
+    (jobs.payment_failure_by_plan_job, billing.PAYMENT_FAILURE_BY_PLAN_SQL, False),
+    (jobs.subscription_survival_job, billing.SUBSCRIPTION_SURVIVAL_SQL, False),
     (jobs.signup_to_paid_funnel_job, funnel.SIGNUP_TO_PAID_FUNNEL_SQL, False),
 ]
 
