@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.scratch import new_folder
+from starledger.staging import new_folder
 
 BLOCK_IDS = 1 << 18
 CACHED_PIECES = 600_000

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.ranking import global_rank
-from starledger.llm.scratch import new_folder, stage
+from starledger.staging import new_folder, stage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST_SCHEMA = "file string, shard long, records long, bytes long"

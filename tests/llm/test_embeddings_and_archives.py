@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm import hard_negatives, warc
 from starledger.llm.hard_negatives import mine_hard_negatives
-from starledger.llm.scratch import new_folder
+from starledger.staging import new_folder
 from starledger.llm.warc import archive_pages, read_archive, write_archive
 from starledger.llm.whitening import whiten
 

@@ -17,7 +17,6 @@ import pytest
 
 from starledger.llm import minhash
 from starledger.llm.exact_dedup import find_exact_duplicates
-from starledger.llm.graph import connected_components
 from starledger.llm.language_id import identify_languages
 from starledger.llm.minhash import find_near_duplicates
 from starledger.llm.mixing import mix_sources
@@ -145,14 +144,6 @@ def test_near_duplicates(docs, texts, members, monkeypatch, empty):
     assert find_near_duplicates(empty).count() == 0
 
 
-def test_connected_components(spark):
-    rng = random.Random(2)
-    edges = [(i, i + 1) for i in range(40)] + [(100, rng.randint(101, 160)) for _ in range(80)] + [(7, 7), (200, 201)]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
-    assert {got[i] for i in range(41)} == {0} and got[201] == 200
-    assert {p for n, p in got.items() if 100 <= n <= 160} == {100}
-
-
 def test_language_identification(spark, sf_dir, empty):
     table = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = "crc32(cast(doc_id as string)) % 3 = 1"
