@@ -3,9 +3,11 @@
 Documents with equal texts are linked, and links should not be cut.  Every
 document starts in a shard by its place in a hashed order, which makes all
 shards equally large.  In each round a group of linked documents elects the
-shard that holds most of it, and its other members ask to move there.  A shard
-takes in as many as it has unlinked documents to give away in exchange, so no
-move changes the size of a shard.
+shard that holds most of it, and all its members ask to be there.  A shard
+admits whole groups in order until its quota, the size it had, is used up.
+Groups that found no room and then the unlinked documents fill the places left
+over, shard by shard, so that they stay together too.  Rounds go on until the
+number of documents away from their group stops falling.
 
 A group larger than a share of a shard is first divided by a hash, so that a
 text with a third of all copies fills several shards instead of one.  Places
@@ -14,7 +16,7 @@ are numbered by range partitioning; no shard passes through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.ranking import global_rank
@@ -39,30 +41,29 @@ def elect(linked: DataFrame) -> DataFrame:
         F.max(F.struct("n", F.xxhash64("team", "shard").alias("tie"), "shard"))["shard"].alias("target"))
 
 
-def propagate(state: DataFrame, seed: int) -> DataFrame:
-    """One round: move linked documents towards their team, and unlinked ones back.
+def propagate(wishes: DataFrame) -> DataFrame:
+    """One round: move documents (row, team, shard, target) to their targets, as far as quotas allow.
 
-    Within each shard the documents that ask to enter are numbered, and so are
-    its unlinked documents.  The i-th newcomer changes places with the i-th
-    unlinked document, and newcomers beyond the last of those stay where they
-    are.
+    Every shard keeps its size.  Unlinked documents have no target.
     """
-    state = state.withColumn("order", F.xxhash64(F.lit(seed), "row"))
-    linked = state.where("team is not null")
-    asking = linked.join(elect(linked), "team").where("shard != target").select(
-        "row", F.col("shard").alias("old"), F.col("target").alias("shard"), "order")
-    giving = state.where("team is null").select("row", F.lit(None).cast("int").alias("old"), "shard", "order")
-    both = numbered(asking.unionByName(giving).withColumn("enters", F.col("old").isNotNull()),
-                    ["shard", "enters"], ["order", "row"], "turn")
-    pairs = both.where("enters").select("shard", "turn", "old", F.col("row").alias("newcomer")).join(
-        both.where("not enters").select("shard", "turn", F.col("row").alias("leaver")), ["shard", "turn"])
-    moves = pairs.select(F.explode(F.array(
-        F.struct(F.col("newcomer").alias("row"), F.col("shard").alias("to")),
-        F.struct(F.col("leaver").alias("row"), F.col("old").alias("to")))).alias("move")).select("move.*")
-    return state.join(moves, "row", "left").select("row", "team", F.coalesce("to", "shard").alias("shard"))
-
-
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3, id_col: str = "doc_id",
+    sizes = wishes.groupBy("shard").agg(F.count(F.lit(1)).alias("size"))
+    asking = numbered(wishes.where("target is not null").select("row", "team", F.col("target").alias("shard")),
+                      ["shard"], ["team", "row"], "turn").join(sizes, "shard")
+    admitted = F.col("turn") < F.col("size")
+    waiting = asking.where(~admitted).select("row", "team").unionByName(
+        wishes.where("target is null").select("row", "team"))
+    waiting = global_rank(waiting, [F.col("team").asc_nulls_last(), F.col("row")], "place")
+    taken = asking.where(admitted).groupBy("shard").agg(F.count(F.lit(1)).alias("taken"))
+    # one row for each shard
+    free = sizes.join(taken, "shard", "left").select("shard", F.sum(
+        F.col("size") - F.coalesce("taken", F.lit(0))).over(Window.orderBy("shard")).alias("last"))
+    ends = free.agg(F.array_sort(F.collect_list(F.struct("last", "shard")))).scalar()
+    left_over = waiting.withColumn("ends", ends).select("row", "team", F.filter(
+        "ends", lambda end: end["last"] >= F.col("place"))[0]["shard"].alias("shard"))
+    return asking.where(admitted).select("row", "team", "shard").unionByName(left_over)
+
+
+def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id",
                     text_col: str = "text", seed: int = 29) -> DataFrame:
     """Put every row of ``docs`` into one of ``shards`` shards, equal texts together.
 
@@ -84,9 +85,17 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 3, id_col:
     team = F.when(F.col("group_size").isNotNull(),
                   F.xxhash64("digest", F.pmod(F.xxhash64("row"), teams)))
     state = rows.select("row", team.alias("team"), F.pmod("row", F.lit(shards)).cast("int").alias("shard"))
-    for number in range(rounds):
-        state = stage(propagate(state, seed + number), "shards")
-    whole = rows.join(state.select("row", "shard"), "row")
+    best, least = state, None
+    while True:
+        wishes = stage(state.join(elect(state.where("team is not null")), "team", "left"), "shards")
+        apart = wishes.where("shard != target").count()
+        if least is not None and apart >= least:
+            break
+        best, least = wishes, apart
+        if apart == 0:
+            break
+        state = stage(propagate(wishes), "shards")
+    whole = rows.join(best.select("row", "shard"), "row")
     return numbered(whole, ["shard"], ["row"], "slot").select(
         F.col("id").alias(id_col), "size", "text_crc32",
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "shard", "slot")

@@ -33,6 +33,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert shard_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_groups_settle_although_every_document_has_copies(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id % 400) as text")
+    got = shard_documents(docs).collect()
+    homes = collections.defaultdict(collections.Counter)
+    for r in got:
+        homes[r["doc_id"] % 400][r["shard"]] += 1
+    sizes = collections.Counter(r["shard"] for r in got)
+    assert len(got) == 4000 and len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
+    assert sum(max(shards.values()) for shards in homes.values()) >= 0.95 * 4000
+    assert sum(len(shards) == 1 for shards in homes.values()) >= 0.9 * 400
+
+
 def test_contaminated_documents_are_found_and_clean_ones_left(spark):
     rng = random.Random(4)
     items = [[word(rng) for _ in range(n)] for n in (30, 45, 60)]
