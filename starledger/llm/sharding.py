@@ -87,7 +87,10 @@ def shard_documents(docs: DataFrame, shards: int = 24, id_col: str = "doc_id",
     state = rows.select("row", team.alias("team"), F.pmod("row", F.lit(shards)).cast("int").alias("shard"))
     best, least = state, None
     while True:
-        wishes = stage(state.join(elect(state.where("team is not null")), "team", "left"), "shards")
+        linked = state.where("team is not null")
+        # unlinked documents take no part in the join: their null teams would meet in one task
+        wishes = stage(linked.join(elect(linked), "team").unionByName(
+            state.where("team is null").withColumn("target", F.lit(None).cast("int"))), "shards")
         apart = wishes.where("shard != target").count()
         if least is not None and apart >= least:
             break
