@@ -1,14 +1,18 @@
 """Finding benchmark items in documents with SimHash windows.
 
 A document is contaminated if some window of it, as long as an item, is nearly
-the item.  Windows start at the shingles that the document shares with an item:
-moved right to its first shared shingle, a window never becomes less similar.
+the item.  A similar window misses few of the item's shingles, so it holds one
+of any choice of slightly more.  The choice falls on those that are rarest in the
+documents, and only documents that hold one of them are compared with the item.
+
+Windows start at the shingles that the document shares with the item: moved
+right to its first shared shingle, a window never becomes less similar.
 Of these only windows with enough shared shingles to be similar are kept, and
 none whose shared shingles all lie in another window of the same size.  Window
 and item get a SimHash fingerprint.
 Fingerprints are cut into one block more than the Hamming radius has bits, so
-any two within the radius agree in at least one block, and items are looked up
-by block.  Pairs within the radius are then compared exactly, by the weighted
+any two within the radius agree in at least one block, and a window looks up its
+items by block.  Pairs within the radius are then compared exactly, by the weighted
 Jaccard similarity of their shingles, each weighing as often as it occurs.
 
 Everything is a DataFrame expression.
@@ -18,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.staging import stage
@@ -65,24 +69,41 @@ def weighted(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys, "shingle").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def rarest_shingles(items: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
+    """Return (item, shingle): for each item so many shingles that a similar window holds one of them.
+
+    A window of the required similarity has at least ``percent`` / 100 of the
+    item's shingles.  Those that occur least in ``hits`` are taken.
+    """
+    found = hits.groupBy("shingle").agg(F.count(F.lit(1)).alias("hits"))
+    own = Window.partitionBy("item")
+    return (items.join(found, "shingle", "left")
+            .withColumn("turn", F.row_number().over(own.orderBy(F.coalesce("hits", F.lit(0)), "shingle")))
+            .withColumn("all", F.count(F.lit(1)).over(own))
+            .where(F.col("hits").isNotNull()
+                   & (F.col("turn") <= F.col("all") - F.ceil(percent * F.col("all") / F.lit(100) - 1e-9) + 1))
+            .select("item", "length", "shingle").distinct())
+
+
 def promising_starts(shared: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Return (id, length, start) of the windows that may be similar to an item of ``length`` words.
+    """Return (id, item, length, start) of the windows that may be similar to an item of ``length`` words.
 
-    ``shared`` has (id, length, count, at): the places of shingles that occur
-    in items of that length, in a document of ``count`` shingles.
+    ``shared`` has (id, item, length, count, at): the places of the item's
+    shingles in a document of ``count`` shingles.
     """
-    full = F.col("length") - (shingle_words - 1)
+    full = F.greatest(F.col("length") - (shingle_words - 1), F.lit(1))
     size = F.least(full, F.col("count") - F.col("start"))
     # common / (size + full - common) >= percent / 100, solved for common and rounded up
     least = F.ceil(percent * (size + full) / F.lit(100 + percent) - 1e-9).cast("int")
     end = F.col("start") + full
-    return (shared.groupBy("id", "length", "count").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    pair = ["id", "item", "length", "count"]
+    return (shared.groupBy(*pair).agg(F.array_sort(F.collect_set("at")).alias("places"))
             .select("*", F.posexplode("places").alias("turn", "start"))
             .where(F.get("places", F.col("turn") + F.greatest(least, F.lit(1)) - 1) < end)
             .withColumn("size", size)
             .withColumn("last", F.array_max(F.filter(F.slice("places", F.col("turn") + 1, full), lambda at: at < end)))
-            .groupBy("id", "length", "count", "size", "last").agg(F.min("start").alias("start"))
-            .select("id", "length", "start"))
+            .groupBy(*pair, "size", "last").agg(F.min("start").alias("start"))
+            .select("id", "item", "length", "start"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75, radius: int = 23,
@@ -93,46 +114,52 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
     An item is contained if a window of as many words has a weighted Jaccard
     similarity of at least ``percent`` / 100 to it, over shingles of
     ``shingle_words`` words; the similarity given is that of the best window.
-    The parts of the item may stand in another order.  A window near the end of a document may be shorter.  Items with fewer words
-    than a shingle, and items and documents that are null, empty or without an
-    id, are never matched.  At a similarity
-    of 0.75 fingerprints differ in 11 of 64 bits on average; the default
+    The parts of the item may stand in another order.  A window near the end of a
+    document may be shorter.  An item with fewer words than a shingle is found
+    where it is the whole document: inside longer texts a few words prove nothing.
+    Items and documents that are null, empty or without an id are never matched.
+    At a similarity of 0.75 fingerprints differ in 11 of 64 bits on average; the default
     radius is four standard deviations above that.  Items of equal text and
     rows with equal ids each count once for each pair of ids.
     """
-    items = stage(benchmark.where(F.col(item_col).isNotNull())
-                  .select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("words"))
-                  .withColumn("length", F.size("words")).where("length > 0")
-                  .select("item", "length", F.posexplode(shingles_of("words", shingle_words))
-                          .alias("at", "shingle")), "items")
     # texts with equal ids are told apart by their hash
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("id"),
-        F.col(text_col).alias("text"))
+    def texts_of(rows: DataFrame, id_name: str, text_name: str) -> DataFrame:
+        return rows.where(F.col(id_name).isNotNull()).select(
+            F.struct(F.col(id_name).alias("id"), F.xxhash64(text_name).alias("hash")).alias("id"),
+            F.col(text_name).alias("text"))
+
+    items = stage(texts_of(benchmark, item_col, item_text_col).dropDuplicates(["id"])
+                  .select(F.col("id").alias("item"), words_of(F.col("text")).alias("words"))
+                  .select("item", F.size("words").alias("length"),
+                          F.explode(shingles_of("words", shingle_words)).alias("shingle")), "items")
+    texts = texts_of(docs, id_col, text_col)
     placed = texts.select("id", words_of(F.col("text")).alias("words")).select(
         "id", F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)).alias("count"),
         F.posexplode(shingles_of("words", shingle_words)).alias("at", "shingle"))
-    wanted = items.where(f"length >= {shingle_words}").select("shingle", "length").distinct()
-    starts = stage(promising_starts(placed.join(wanted, "shingle"), percent, shingle_words), "starts")
+    hits = stage(placed.join(items.select("shingle").distinct(), "shingle").distinct(), "hits")
+    pairs = (hits.select("id", "shingle").join(rarest_shingles(items, hits, percent), "shingle")
+             .select("id", "item", "length").distinct())
+    shared = (pairs.join(items.select("item", "shingle").distinct(), "item")
+              .join(hits, ["id", "shingle"]))
+    starts = stage(promising_starts(shared, percent, shingle_words), "starts")
+    keys = ["id", "start", "length"]
     # starts grow with the corpus, so the join is the same at every size: never a broadcast
     windows = (texts.join(starts.groupBy("id").agg(
-        F.collect_list(F.struct("start", "length")).alias("windows")).hint("merge"), "id").dropDuplicates(["id"])
+        F.collect_set(F.struct("start", "length")).alias("windows")).hint("merge"), "id").dropDuplicates(["id"])
         .withColumn("words", words_of(F.col("text")))
         .withColumn("all", shingles_of("words", shingle_words))
         .select("id", "all", F.explode("windows").alias("window"))
-        .select("id", "window.*", F.explode(F.slice("all", F.col("window.start") + 1,
-                                                    F.col("window.length") - (shingle_words - 1)))
-                .alias("shingle")))
-    keys = ["id", "start", "length"]
+        .select("id", "window.*", F.explode(F.slice("all", F.col("window.start") + 1, F.greatest(
+            F.col("window.length") - (shingle_words - 1), F.lit(1)))).alias("shingle")))
     in_windows = stage(weighted(windows, keys), "windows")
     in_items = stage(weighted(items, ["item", "length"]), "item-shingles")
     prints = in_windows.groupBy(*keys).agg(simhash(F.col("shingle"), F.col("weight")).alias("print"),
                                            F.sum("weight").alias("size"))
     item_prints = in_items.groupBy("item", "length").agg(
         simhash(F.col("shingle"), F.col("weight")).alias("item_print"), F.sum("weight").alias("item_size"))
-    near = (prints.withColumn("block", F.explode(blocks_of(F.col("print"), radius)))
+    near = (prints.join(starts, keys).withColumn("block", F.explode(blocks_of(F.col("print"), radius)))
             .join(item_prints.withColumn("block", F.explode(blocks_of(F.col("item_print"), radius))),
-                  ["length", "block"])
+                  ["item", "length", "block"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
             .select(*keys, "size", "item", "item_size").distinct())
     common = (near.join(in_windows, keys)
@@ -142,5 +169,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
               .agg(F.sum(F.least("weight", "item_weight")).alias("common")))
     whole = F.col("size") + F.col("item_size") - F.col("common")
     return (common.where(100 * F.col("common") >= percent * whole)
-            .groupBy("id.id", "item").agg(F.max(F.col("common") / whole).alias("similarity"))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity"))
+            .groupBy(F.col("id.id").alias(id_col), F.col("item.id").alias(item_col))
+            .agg(F.max(F.col("common") / whole).alias("similarity")))

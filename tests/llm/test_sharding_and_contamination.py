@@ -60,7 +60,7 @@ def test_contaminated_documents_are_found_and_clean_ones_left(spark):
                                       "item_id long, text string")
     docs = spark.createDataFrame(rows, SCHEMA)
     got = {(r[0], r[1]): round(r[2], 3) for r in find_contamination(docs, benchmark).collect()}
-    assert got == {(0, 0): 1.0, (1, 1): 1.0, (2, 1): round(36 / 46, 3), (7, 2): 1.0}
+    assert got == {(0, 0): 1.0, (1, 1): 1.0, (2, 1): round(36 / 46, 3), (7, 2): 1.0, (6, 9): 1.0}
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
 
@@ -91,3 +91,33 @@ def test_items_are_found_wherever_the_best_window_lies(spark):
         "0L as doc_id", "text", "shard", "item", "row"))
     got = {(r[0], r[1]): round(r[2], 6) for r in find_contamination(docs, benchmark).collect()}
     assert got == expected
+
+
+def test_templated_items_are_found_at_the_edge_of_similarity(spark):
+    """Items that share their opening words; documents hold them with a few words replaced."""
+    rng = random.Random(15)
+    text = lambda n: [word(rng) for _ in range(n)]
+    opening = text(8)
+    items = [opening + text(42) for _ in range(300)]
+    texts = [text(rng.randrange(60)) + opening + text(60) for _ in range(100)]
+    for item in items:
+        changed = list(item)
+        first = rng.randrange(45)
+        for at in range(first, first + rng.randrange(4)):
+            changed[at] = word(rng)
+        texts.append(text(rng.randrange(30)) + changed + text(rng.randrange(30)))
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    def contains(words, item):
+        want = shingles(item)
+        windows = (shingles(words[i:i + len(item)]) for i in range(len(words) - 4))
+        return any(4 * len(w & want) >= 3 * len(w | want) for w in windows)
+
+    expected = {(100 + k, k) for k, item in enumerate(items) if contains(texts[100 + k], item)}
+    assert len(expected) >= 200
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    got = {(r[0], r[1]) for r in find_contamination(docs, benchmark).collect()}
+    assert got <= expected and len(got) >= 0.99 * len(expected)
