@@ -28,6 +28,7 @@ from starledger.plans import sales
 from starledger.plans import synthetic as synth
 from starledger.plans.feedback import feature_complaint_terms
 from starledger.plans.funnel import signup_to_paid_funnel
+from starledger.plans.snapshots import customer_month_snapshot, write_by_month
 from starledger.session import checkpoint_dir
 from starledger.sources import warehouse as whm
 from starledger.sources.product_warehouse import load_product_warehouse
@@ -600,6 +601,26 @@ def subscription_survival_job(spark: SparkSession, location: str) -> DataFrame:
     return billing.subscription_survival(_raw(spark, location).fact_payments)
 
 
+def unpaid_product_use_job(spark: SparkSession, location: str) -> DataFrame:
+    """Customers who used the product on a paid plan while no successful payment covered them."""
+    raw = _raw(spark, location)
+    return billing.unpaid_product_use(_events(raw), raw.fact_upgrades, raw.fact_payments, raw_events=raw.fact_usage)
+
+
+def store_opening_cohort_revenue_job(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue per store by opening year, against stores that opened in earlier years."""
+    raw = _raw(spark, location)
+    return rev.store_opening_cohort_revenue(_sales(raw), raw.dim_store)
+
+
+def customer_month_snapshot_job(spark: SparkSession, location: str) -> DataFrame:
+    """Write the month-end snapshot of every customer, one folder a month, and read it back."""
+    raw = _raw(spark, location)
+    history = scd.customer_history(raw.dim_customer, raw.customer_updates)
+    return write_by_month(customer_month_snapshot(history, _sales(raw), _events(raw), raw.fact_upgrades,
+                                                  raw.fact_payments), _out(spark, "customer_months"))
+
+
 def buyers_over_any_period_job(spark: SparkSession, location: str) -> DataFrame:
     """Store one summary of buyers per sale day, and estimate from these the distinct buyers
     of the week, month, quarter and year that end with each day of 2020 to 2024."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.money import half_up_ratio, sql_half_up_ratio
-from starledger.operators.asof import asof_lookup
+from starledger.operators.asof import asof_lookup, validity_intervals
 from starledger.plans.usage import plan_intervals
 
 
@@ -108,6 +108,27 @@ def payment_failure_by_plan(payments: DataFrame, upgrades: DataFrame, within_day
                     half_up_ratio("recovered", "failed", factor=100, num_scale=0).alias("recovery_rate")))
 
 
+def unpaid_product_use(events: DataFrame, upgrades: DataFrame, payments: DataFrame,
+                       cover_days: int = 35, raw_events: DataFrame | None = None) -> DataFrame:
+    """Use on a paid plan that no successful payment of the ``cover_days`` before it covers.
+
+    One row per customer, month and plan.  ``last_paid_at`` is the latest
+    successful payment before the row's first unpaid event, if there is one.
+    """
+    planned = asof_lookup(events.select("customer_id", "event_ts"), "event_ts", "customer_id",
+                          plan_intervals(upgrades), "plan", F.lit("Free"), horizon_source=raw_events)
+    paid = validity_intervals(payments.where("status = 'paid'").withColumn("time", F.col("paid_at")),
+                              "customer_id", "paid_at", "payment_id", "time")
+    used = asof_lookup(planned.where("plan <> 'Free'"), "event_ts", "customer_id", paid, "last_paid",
+                       horizon_source=raw_events)
+    covered = F.col("event_ts") < F.col("last_paid") + F.make_dt_interval(F.lit(cover_days))
+    return (used.where(~F.coalesce(covered, F.lit(False)))
+            .groupBy("customer_id", F.trunc(F.to_date("event_ts"), "month").alias("month"), "plan")
+            .agg(F.count(F.lit(1)).alias("unpaid_events"),
+                 F.count_distinct(F.to_date("event_ts")).alias("unpaid_days"),
+                 F.min_by("last_paid", "event_ts").alias("last_paid_at")))
+
+
 def subscription_survival(payments: DataFrame, end: str = "2025-01-01", left_after_days: int = 60,
                           period_days: int = 30) -> DataFrame:
     """Kaplan-Meier estimate of how long subscribers keep paying, per first plan.
@@ -305,3 +326,23 @@ r AS (
 SELECT a.first_plan, a.period, a.at_risk, a.left_count, product(1 - b.left_count / b.at_risk) AS survival
 FROM r a JOIN r b ON a.first_plan = b.first_plan AND b.period <= a.period GROUP BY 1, 2, 3, 4
 """
+
+UNPAID_PRODUCT_USE_SQL = """
+WITH used AS (
+  SELECT e.customer_id, e.event_ts, coalesce((
+      SELECT arg_max(u.to_plan, (u.upgraded_at, u.upgrade_id)) FROM fact_upgrades u
+      WHERE u.customer_id = e.customer_id AND u.upgraded_at <= e.event_ts), 'Free') AS plan
+  FROM (SELECT DISTINCT ON (event_id) * FROM fact_usage) e),
+unpaid AS (
+  SELECT * FROM used WHERE plan <> 'Free' AND NOT EXISTS (
+    SELECT 1 FROM fact_payments p WHERE p.customer_id = used.customer_id AND p.status = 'paid'
+      AND p.paid_at <= used.event_ts AND used.event_ts < p.paid_at + INTERVAL 35 DAY)),
+g AS (
+  SELECT customer_id, CAST(date_trunc('month', event_ts) AS DATE) AS month, plan, count(*) AS unpaid_events,
+    count(DISTINCT CAST(event_ts AS DATE)) AS unpaid_days, min(event_ts) AS first_at
+  FROM unpaid GROUP BY 1, 2, 3)
+SELECT customer_id, month, plan, unpaid_events, unpaid_days,
+  (SELECT max(p.paid_at) FROM fact_payments p
+   WHERE p.customer_id = g.customer_id AND p.status = 'paid' AND p.paid_at <= g.first_at) AS last_paid_at
+FROM g
+"""

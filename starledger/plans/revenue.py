@@ -117,6 +117,31 @@ def supplier_revenue(sales: DataFrame, products: DataFrame, suppliers: DataFrame
                  _money_sum("profit").alias("profit")))
 
 
+def store_opening_cohort_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue per store by the year in which stores opened, against all stores opened earlier.
+
+    Stores without an opening date form a row of their own and are older than none.
+    """
+    per_store = sales.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    years = (stores.select("store_id", F.year("opening_date").alias("opening_year"))
+             .join(per_store, "store_id", "left").groupBy("opening_year")
+             .agg(F.count(F.lit(1)).alias("stores"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("sales"),
+                  _money_sum("amount").alias("revenue")))
+    # one row for each year, so one task holds them all
+    before = (Window.partitionBy(F.col("opening_year").isNull()).orderBy("opening_year")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    older = years.withColumns({
+        "older_stores": F.coalesce(F.sum("stores").over(before), F.lit(0)).cast("bigint"),
+        "older_revenue": F.sum("revenue").over(before).cast("decimal(22,2)")})
+    # (a / b - c / d) / (c / d) = (a * d - c * b) / (c * b)
+    own = F.col("revenue") * F.col("older_stores").cast("decimal(10,0)")
+    other = F.col("older_revenue") * F.col("stores").cast("decimal(10,0)")
+    return older.select(
+        "opening_year", "stores", "sales", "revenue", half_up_ratio("revenue", "stores").alias("revenue_per_store"),
+        "older_stores", half_up_ratio("older_revenue", "older_stores").alias("older_revenue_per_store"),
+        half_up_ratio(own - other, other, factor=100, num_scale=2, den_scale=2).alias("difference_pct"))
+
+
 def brand_region_revenue(sales: DataFrame, products: DataFrame,
                          customers: DataFrame) -> DataFrame:
     """Brand revenue per customer region, ranked within the region."""
@@ -690,3 +715,21 @@ FROM sales s JOIN dim_product p ON s.product_id = p.product_id
 LEFT JOIN dim_supplier u ON p.supplier_id = u.supplier_id
 GROUP BY 1, 2
 """
+
+STORE_OPENING_COHORT_REVENUE_SQL = f"""
+{DISTINCT_INPUTS_SQL},
+per_store AS (
+  SELECT year(t.opening_date) AS y, t.store_id, count(s.sale_id) AS n, coalesce(sum(s.total_amount), 0) AS amount
+  FROM dim_store t LEFT JOIN sales s ON s.store_id = t.store_id GROUP BY 1, 2),
+years AS (SELECT y, count(*) AS stores, sum(n) AS sales, sum(amount) AS revenue FROM per_store GROUP BY 1),
+pairs AS (
+  SELECT a.*, (SELECT count(*) FROM per_store b WHERE b.y < a.y) AS older_stores,
+    (SELECT sum(amount) FROM per_store b WHERE b.y < a.y) AS older_revenue
+  FROM years a)
+SELECT CAST(y AS INTEGER) AS opening_year, stores, CAST(sales AS BIGINT) AS sales, revenue,
+  {sql_half_up_ratio("revenue", "stores")} AS revenue_per_store, older_stores,
+  {sql_half_up_ratio("older_revenue", "older_stores")} AS older_revenue_per_store,
+  {sql_half_up_ratio("revenue * older_stores - older_revenue * stores", "older_revenue * stores", 100, 2, 2)}
+    AS difference_pct
+FROM pairs
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from starledger import jobs
 from starledger.operators import integrity, scd
-from starledger.plans import billing, funnel, recommendations, revenue, usage
+from starledger.plans import billing, funnel, recommendations, revenue, snapshots, usage
 from starledger.sources import product_warehouse
 from starledger.streaming import customer_feed, ingest, usage_stream
 
@@ -73,6 +73,9 @@ CASES = [
     (jobs.feature_paths_job, usage.FEATURE_PATHS_SQL, False),
     (jobs.payment_failure_by_plan_job, billing.PAYMENT_FAILURE_BY_PLAN_SQL, False),
     (jobs.subscription_survival_job, billing.SUBSCRIPTION_SURVIVAL_SQL, False),
+    (jobs.unpaid_product_use_job, billing.UNPAID_PRODUCT_USE_SQL, False),
+    (jobs.store_opening_cohort_revenue_job, revenue.STORE_OPENING_COHORT_REVENUE_SQL, False),
+    (jobs.customer_month_snapshot_job, snapshots.CUSTOMER_MONTH_SNAPSHOT_SQL, False),
     (jobs.signup_to_paid_funnel_job, funnel.SIGNUP_TO_PAID_FUNNEL_SQL, False),
 ]
 
