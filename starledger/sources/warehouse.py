@@ -138,18 +138,22 @@ def validate_reps(reps: DataFrame) -> Validated:
     return Validated("dim_sales_rep", staged.select(*cols, reason.alias(REASON)))
 
 
-def validate_sales(fact_sales: DataFrame, products: DataFrame, customers: DataFrame,
-                   stores: DataFrame, reps: DataFrame, days: int) -> Validated:
-    """Distinct, filled sales with the first broken rule of each."""
+def validate_sales(fact_sales: DataFrame, products: DataFrame, stores: DataFrame, reps: DataFrame,
+                   unknown_customers: DataFrame, days: int) -> Validated:
+    """Delivered sales, copies included, filled and with the first broken rule of each.
+
+    Customers grow with the sales, so their keys are not joined to all of them:
+    ``unknown_customers`` lists only the ids that name no customer.
+    """
     cols = fact_sales.columns
-    df = fill_sale_measures(drop_copies(fact_sales, "sale_id"))
+    df = fill_sale_measures(fact_sales)
     df = _parent_flag(df, "product_id", products, "product_id", "_product_ok")
     df = _parent_flag(df, "store_id", stores, "store_id", "_store_ok")
     df = _parent_flag(df, "sales_rep_id", reps, "sales_rep_id", "_rep_ok")
-    df = _parent_flag(df, "customer_id", customers, "customer_id", "_customer_ok")
+    df = _parent_flag(df, "customer_id", unknown_customers, "customer_id", "_no_customer")
     checks = _column_checks("fact_sales", df) + [
         (_orphan("product_id", "_product_ok"), "unknown_product"),
-        (_orphan("customer_id", "_customer_ok"), "unknown_customer"),
+        (F.col("_no_customer").isNotNull(), "unknown_customer"),
         (_orphan("store_id", "_store_ok"), "unknown_store"),
         (_orphan("sales_rep_id", "_rep_ok"), "unknown_rep"),
         (F.col("date_id").isNotNull() & ~F.col("date_id").between(1, days), "unknown_date"),
@@ -157,15 +161,34 @@ def validate_sales(fact_sales: DataFrame, products: DataFrame, customers: DataFr
     return Validated("fact_sales", df.select(*cols, _first_failure(checks).alias(REASON)))
 
 
+def _place() -> Column:
+    """Where a delivered sale is stored: the day of an accepted one, 0 for the quarantine."""
+    return F.when(F.col(REASON).isNull(), F.col("date_id")).otherwise(F.lit(0))
+
+
+def contested_sales(delivered: DataFrame) -> DataFrame:
+    """``sale_id, _kept_place`` of sales whose copies belong to different places.
+
+    An accepted copy goes before a rejected one, and a later day before an earlier one.
+    """
+    return (delivered.groupBy("sale_id")
+            .agg(F.max(_place()).alias("_kept_place"), F.min(_place()).alias("_other"))
+            .where(F.col("_kept_place") != F.col("_other")).drop("_other"))
+
+
 @dataclass
 class ValidatedWarehouse:
+    """Validated dimensions, and the sales to be checked against them once they are written."""
+
     tables: dict[str, Validated]
     dim_date: DataFrame
+    fact_sales: DataFrame
+    days: int
 
 
 def validate_warehouse(raw: RawTables, start=CALENDAR_START, end=CALENDAR_END,
                        fiscal_start_month: int = 4) -> ValidatedWarehouse:
-    """Lazily validate the raw tables into warehouse tables and rejects."""
+    """Lazily validate the raw dimensions into warehouse tables and rejects."""
     suppliers = _validate_plain("dim_supplier", raw.dim_supplier)
     products = validate_products(raw.dim_product, suppliers.accepted)
     customers = _validate_plain("dim_customer", raw.dim_customer)
@@ -173,11 +196,8 @@ def validate_warehouse(raw: RawTables, start=CALENDAR_START, end=CALENDAR_END,
     reps = validate_reps(raw.dim_sales_rep)
     dim_date = calendar_dimension(raw.spark, start, end, fiscal_start_month,
                                   holidays=raw.holiday_dates)
-    days = date_id_of(end, start)
-    sales = validate_sales(raw.fact_sales, products.accepted, customers.accepted,
-                           stores.accepted, reps.accepted, days)
-    tables = {v.table: v for v in (suppliers, products, customers, stores, reps, sales)}
-    return ValidatedWarehouse(tables, dim_date)
+    tables = {v.table: v for v in (suppliers, products, customers, stores, reps)}
+    return ValidatedWarehouse(tables, dim_date, raw.fact_sales, date_id_of(end, start))
 
 
 class Warehouse:
@@ -280,6 +300,49 @@ def _key_of(table: str) -> Column:
     return F.lit(None).cast("bigint")
 
 
+def _write_quarantine(name: str, rejected: DataFrame, location: str) -> None:
+    rejected.select(
+        F.lit(name).alias("table_name"), _key_of(name).alias("row_key"),
+        F.col(REASON).alias("reason"),
+        F.to_json(F.struct(*[c for c in RAW_SCHEMAS[name].names])).alias("row")
+    ).write.mode("overwrite").parquet(f"{location}/_quarantine/{name}")
+
+
+def _write_sales(fact_sales: DataFrame, days: int, location: str) -> None:
+    """Check the sales against the written dimensions and store each once.
+
+    Whole rows are shuffled a single time, into the date ranges of the stored
+    files.  What has to be known of all sales before is found from their keys
+    alone and written down, so that the planner knows how short these lists are.
+    """
+    spark = fact_sales.sparkSession
+
+    def keys(table: str) -> DataFrame:
+        return spark.read.parquet(f"{location}/{table}").select(PRIMARY_KEYS[table])
+
+    def listed(df: DataFrame, label: str) -> DataFrame:
+        folder = f"{location}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
+    unknown = listed(fact_sales.select("customer_id").distinct()
+                     .join(keys("dim_customer"), "customer_id", "left_anti")
+                     .where(F.col("customer_id").isNotNull()), "unknown_customers")
+    delivered = validate_sales(fact_sales, keys("dim_product"), keys("dim_store"),
+                               keys("dim_sales_rep"), unknown, days).rows
+    contested = listed(contested_sales(delivered), "contested_sales")
+    placed = Validated("fact_sales", delivered.join(contested, "sale_id", "left")
+                       .where(F.col("_kept_place").isNull() | (F.col("_kept_place") == _place()))
+                       .select(delivered.columns))
+    # files hold disjoint date ranges, so date filters skip whole files; copies
+    # of a sale share its day by now and meet in one range
+    (placed.accepted.repartitionByRange(F.col("date_id"), F.col("sale_id"))
+     .dropDuplicates(["date_id", "sale_id"])
+     .sortWithinPartitions("date_id", "product_id")
+     .write.mode("overwrite").parquet(f"{location}/fact_sales"))
+    _write_quarantine("fact_sales", drop_copies(placed.rejected, "sale_id"), location)
+
+
 def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
     """Write the seven tables and the quarantine, parents before children.
 
@@ -290,31 +353,22 @@ def write_warehouse(vw: ValidatedWarehouse, location: str) -> None:
         if name == "dim_date":
             vw.dim_date.coalesce(1).write.mode("overwrite").parquet(f"{location}/dim_date")
             continue
+        if name == "fact_sales":
+            _write_sales(vw.fact_sales, vw.days, location)
+            continue
         v = vw.tables[name]
-        if name not in FIXED_SIZE_TABLES:
+        accepted, rejected = v.accepted, v.rejected
+        if name in FIXED_SIZE_TABLES:
+            # small tables: validating them twice is cheaper than staging
+            accepted, rejected = accepted.coalesce(1), rejected.coalesce(1)
+        else:
             # one validation pass feeds both the table and its quarantine
             staged = f"{location}/_staging/{name}"
             v.rows.write.mode("overwrite").parquet(staged)
-            stored = v.rows.sparkSession.read.parquet(staged)
-        else:
-            # small tables: validating them twice is cheaper than staging
-            stored = v.rows
-        accepted = stored.where(F.col(REASON).isNull()).drop(REASON)
-        if name == "fact_sales":
-            # files hold disjoint date ranges, so date filters skip whole files
-            accepted = (accepted.repartitionByRange(F.col("date_id"), F.col("sale_id"))
-                        .sortWithinPartitions("date_id", "product_id"))
-        elif name in FIXED_SIZE_TABLES:
-            accepted = accepted.coalesce(1)
+            stored = Validated(name, v.rows.sparkSession.read.parquet(staged))
+            accepted, rejected = stored.accepted, stored.rejected
         accepted.write.mode("overwrite").parquet(f"{location}/{name}")
-        rejected = stored.where(F.col(REASON).isNotNull())
-        quarantine = rejected.select(
-            F.lit(name).alias("table_name"), _key_of(name).alias("row_key"),
-            F.col(REASON).alias("reason"),
-            F.to_json(F.struct(*[c for c in RAW_SCHEMAS[name].names])).alias("row"))
-        if name in FIXED_SIZE_TABLES:
-            quarantine = quarantine.coalesce(1)
-        quarantine.write.mode("overwrite").parquet(f"{location}/_quarantine/{name}")
+        _write_quarantine(name, rejected, location)
 
 
 def load_report(spark: SparkSession, location: str) -> DataFrame:
