@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starledger.functions.calendar import calendar_dimension, day_from_id
 from starledger.operators import integrity, scd
 from starledger.operators.cleaning import (distinct_events, distinct_feedback, distinct_sales,
-                                           drop_copies)
+                                           drop_copies, spread_by_key)
 from starledger.plans import billing, buyer_summaries, models, usage
 from starledger.plans import customers as cust
 from starledger.plans import recommendations as recommend
@@ -617,8 +617,10 @@ def customer_month_snapshot_job(spark: SparkSession, location: str) -> DataFrame
     """Write the month-end snapshot of every customer, one folder a month, and read it back."""
     raw = _raw(spark, location)
     history = scd.customer_history(raw.dim_customer, raw.customer_updates)
-    return write_by_month(customer_month_snapshot(history, _sales(raw), _events(raw), raw.fact_upgrades,
-                                                  raw.fact_payments), _out(spark, "customer_months"))
+    sales = distinct_sales(spread_by_key(raw.fact_sales, "sale_id"))
+    events = distinct_events(spread_by_key(raw.fact_usage, "event_id"))
+    return write_by_month(customer_month_snapshot(history, sales, events, raw.fact_upgrades, raw.fact_payments),
+                          _out(spark, "customer_months"))
 
 
 def buyers_over_any_period_job(spark: SparkSession, location: str) -> DataFrame:

@@ -25,6 +25,15 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def spread_by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in all of the session's shuffle partitions, equal keys together.
+
+    Spark merges partitions by their compressed size. Many short rows that
+    compress well would then meet in one task and need far more memory there.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), key)
+
+
 def fill_sale_measures(sales: DataFrame) -> DataFrame:
     """Omitted discount means 0.00; a missing profit is total minus cost."""
     return sales.withColumns({

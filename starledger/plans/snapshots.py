@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.calendar import month_start
-from starledger.operators.cleaning import DISTINCT_INPUTS_SQL
+from starledger.operators.cleaning import DISTINCT_INPUTS_SQL, spread_by_key
 from starledger.operators.scd import CUSTOMER_HISTORY_SCD2_SQL
 from starledger.plans.usage import plan_intervals
 
@@ -25,8 +25,10 @@ def customer_month_snapshot(history: DataFrame, sales: DataFrame, events: DataFr
     """One row per month and customer known by its end: tier, region, plan, revenue, events, payments.
 
     ``history`` holds dated customer versions; sales and events are free of
-    copies.  All parts meet in one aggregate on (customer, month).  Sales before
-    the first month count towards the running total only.
+    copies.  Sales before the first month count towards the running total only.
+
+    Facts are summed on their own, where all values are numbers and a hash
+    aggregate does not sort them; only sums meet the customers' tiers and plans.
     """
     first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
 
@@ -34,21 +36,27 @@ def customer_month_snapshot(history: DataFrame, sales: DataFrame, events: DataFr
         return rows.select("customer_id", month_start(day).alias("month"), value.alias(name)).where(
             F.col("month") <= last)
 
-    parts = [
-        history.select("customer_id", _months_in_effect("valid_from", "valid_to", first, last).alias("month"),
-                       "customer_tier", "region", F.lit(True).alias("known")),
-        plan_intervals(upgrades).select(
-            "customer_id", _months_in_effect("valid_from", "valid_to", first, last).alias("month"),
-            F.col("value").alias("plan")),
+    facts = [
         monthly(sales, F.col("sale_date"), F.col("total_amount"), "revenue"),
         monthly(events, F.to_date("event_ts"), F.lit(1), "events").where(F.col("month") >= first),
         monthly(payments.where("status = 'paid'"), F.to_date("paid_at"), F.col("amount"), "paid")
         .where(F.col("month") >= first)]
+    states = [
+        history.select("customer_id", _months_in_effect("valid_from", "valid_to", first, last).alias("month"),
+                       "customer_tier", "region", F.lit(True).alias("known")),
+        plan_intervals(upgrades).select(
+            "customer_id", _months_in_effect("valid_from", "valid_to", first, last).alias("month"),
+            F.col("value").alias("plan"))]
+
+    def together(parts: list[DataFrame]) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def money(total: Column) -> Column:
         return F.coalesce(total, F.lit(0)).cast("decimal(22,2)")
 
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("customer_id", "month").agg(
+    sums = together(facts).groupBy("customer_id", "month").agg(
+        *[F.sum(name).alias(name) for name in ("revenue", "events", "paid")])
+    cells = spread_by_key(together([sums, *states]), "customer_id").groupBy("customer_id", "month").agg(
         F.max("known").alias("known"), F.max("customer_tier").alias("customer_tier"), F.max("region").alias("region"),
         F.coalesce(F.max("plan"), F.lit("Free")).alias("plan"), money(F.sum("revenue")).alias("month_revenue"),
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("month_events"),

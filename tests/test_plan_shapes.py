@@ -7,6 +7,10 @@ import datetime as dt
 import pytest
 
 from starledger import jobs
+from starledger.operators.cleaning import distinct_events, distinct_sales
+from starledger.operators.scd import customer_history
+from starledger.plans.snapshots import customer_month_snapshot
+from starledger.sources.raw import RawTables
 from starledger.streaming.usage_stream import stored_periods
 
 from conftest import data_dir
@@ -38,3 +42,14 @@ def test_a_batch_reads_only_its_own_periods_of_the_store(spark, tmp_path):
     filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
     assert "2024-03-01" in filters and "2024-04-01" in filters and "2024-05-01" not in filters
     assert sorted(r["event_id"] for r in stored.collect()) == [2, 3, 14, 15]
+
+
+def test_month_snapshot_does_not_sort_single_facts(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    snapshot = customer_month_snapshot(customer_history(raw.dim_customer, raw.customer_updates),
+                                       distinct_sales(raw.fact_sales), distinct_events(raw.fact_usage),
+                                       raw.fact_upgrades, raw.fact_payments)
+    plan = snapshot._jdf.queryExecution().executedPlan().toString().splitlines()
+    sums = [line for line in plan if "partial_sum(revenue" in line]
+    # the lowest step is the last line: it meets every sale and event
+    assert " HashAggregate" in sums[-1], sums
