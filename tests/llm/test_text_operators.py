@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 import pytest
 
-from starledger.llm import minhash
+from starledger.llm import minhash, token_files
 from starledger.llm.exact_dedup import find_exact_duplicates
 from starledger.llm.language_id import identify_languages
 from starledger.llm.minhash import find_near_duplicates
@@ -23,7 +23,7 @@ from starledger.llm.mixing import mix_sources
 from starledger.llm.queries import URL_RULES, default_tokenizer
 from starledger.llm.substring_dedup import cut_repeated_passages
 from starledger.llm.suffix_dedup import cut_repeats
-from starledger.llm.token_files import pack, tokenize_documents, unpack
+from starledger.llm.token_files import Encoder, pack, tokenize_documents, unpack
 from starledger.llm.url_filter import Rule, RuleTrie, judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, copies int"
@@ -235,6 +235,35 @@ def test_a_text_that_names_a_special_token(spark):
     assert got["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+class CountingTokenizer:
+    """Passes texts on to a tokenizer and counts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("kept", [0, 50, 600_000])
+@pytest.mark.parametrize("lengths_fit", [True, False])
+def test_new_words_are_encoded_together(texts, monkeypatch, kept, lengths_fit):
+    monkeypatch.setattr(token_files, "CACHED_PIECES", kept)
+    encoder = Encoder(default_tokenizer())
+    tokenizer = encoder._tokenizer
+    encoder._tokenizer = counting = CountingTokenizer(tokenizer)
+    if not lengths_fit:
+        encoder._token_bytes[:] = 1
+    many = [f"{i} new{i} wörd{i}, ñ{i}  _{i}\n ({i}) don't{i} " for i in range(400)]
+    for some in (many, [t or "" for t in texts], many[:9]):
+        expected = [x.ids for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+        counting.texts = 0
+        assert [x.tolist() for x in encoder.encode(some)] == expected
+        if lengths_fit:
+            assert counting.texts <= len(some) + 10  # the first words of texts, and the others together
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_token_files_of_another_tokenizer(spark, name):
     from tokenizers import Tokenizer
