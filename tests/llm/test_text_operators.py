@@ -264,6 +264,32 @@ def test_new_words_are_encoded_together(texts, monkeypatch, kept, lengths_fit):
             assert counting.texts <= len(some) + 10  # the first words of texts, and the others together
 
 
+def test_known_words_beside_new_marks_are_not_encoded_again(monkeypatch):
+    encoder = Encoder(default_tokenizer())
+    words = [f"word{i}" for i in range(300)]
+    encoder.encode(["x " + " ".join(words)])
+    encoder._tokenizer = counting = CountingTokenizer(encoder._tokenizer)
+    sent = []
+    monkeypatch.setattr(encoder, "_encode", lambda texts, encode=encoder._encode: sent.extend(texts) or encode(texts))
+    ids = encoder.encode(["x " + ", ".join(words) + " "])[0].tolist()
+    assert ids == counting.tokenizer.encode("x " + ", ".join(words) + " ", add_special_tokens=False).ids
+    assert sum(map(len, sent)) < 20
+
+
+def test_odd_texts_get_the_ids_of_the_tokenizer():
+    """The texts are made up for this test from random pieces: white space, marks and special tokens."""
+    encoder, rng = Encoder(default_tokenizer()), np.random.default_rng(5)
+    pieces = ["a", "Wörd", "é", "7", "²", "\u0661", "中文", "“", "’s", "'s", "'ll", "_", ".", ",", "...", "-",
+              "<", "[", "|>", "<|endoftext|>", " ", " ", " ", "  ", "\n", "\n", "\r\n", "\t", "\x0b", "\x0c",
+              "\x00", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "\ufeff", "e\u0301",
+              "\u0e01", "\u1e00", "😀", "\U0001e900"]
+    for size in (1, 2, 3, 5, 12, 40):
+        some = ["".join(rng.choice(pieces, rng.integers(0, size + 1))) for _ in range(3000)]
+        expected = encoder._tokenizer.encode_batch(some, add_special_tokens=False)
+        assert [x.tolist() for x in encoder.encode(some)] == [x.ids for x in expected]
+    assert [x.tolist() for x in encoder.encode(["", ""])] == [[], []]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_token_files_of_another_tokenizer(spark, name):
     from tokenizers import Tokenizer
