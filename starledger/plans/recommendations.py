product_recommendations: each customer's products are brought together once

Symptom: the query spilled to disk and shuffled many times its input, because every product suggested to a customer was moved before it was added up.
Evidence: over 16 million sales, one stage built 153 million customer and product pairs from 11 million purchases, spilled 2,054 MB and held 1,645 MB in one task.
Fix: the list of similar products is written first, so that it is broadcast only while it is small; purchases are shuffled by customer, and scores are summed and ranked in place. Counting common buyers shuffles the purchases once instead of twice.
Effect: at 1 GB of input CPU 1298 -> 481 s, shuffle 3.09 -> 0.41 GB, spill 1.77 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 840 -> 185 MB; at 6 GB of input CPU 5077 -> 1878 s, shuffle 16.40 -> 1.98 GB, spill 12.13 -> 0.00 GB, read 1.92 -> 1.23 GB, longest task 257 -> 48 s, peak JVM execution memory of a task 3256 -> 520 MB; with hot keys, at 1 GB of input CPU 705 -> 374 s, shuffle 2.38 -> 0.31 GB, spill 1.17 -> 0.00 GB, read 0.27 -> 0.18 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 840 -> 185 MB.

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.operators.cleaning import spread_by_key
+from starledger.staging import stage
+
 MILLION = 1_000_000
 
 
@@ -27,9 +30,11 @@ def product_likeness(bought: DataFrame) -> DataFrame:
     ``likeness`` is customers who bought both, by customers who bought either,
     in millionths, rounded half up.
     """
-    other = bought.withColumnRenamed("product_id", "other_id")
-    both = (bought.join(other, "customer_id").where("product_id < other_id")
-            .groupBy("product_id", "other_id").agg(F.count(F.lit(1)).alias("both")))
+    # both sides stay as they are, so that they share one shuffle
+    both = (bought.alias("one").join(bought.alias("two"), F.expr(
+        "one.customer_id = two.customer_id and one.product_id < two.product_id"))
+            .groupBy("one.product_id", F.col("two.product_id").alias("other_id"))
+            .agg(F.count(F.lit(1)).alias("both")))
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     either = F.col("buyers") + F.col("other_buyers") - F.col("both")
     pairs = (both.join(buyers, "product_id")
@@ -47,17 +52,22 @@ def product_recommendations(bought: DataFrame, products: DataFrame, neighbours:
     A product's neighbours are the ``neighbours`` active products most like it.
     A product scores the sum of its likeness to all products of the customer
     that have it as a neighbour.  Ties go to the smaller product id.
+
+    The neighbours are written down first, so that the planner knows how few
+    they are.  Each customer's products are then brought together once; the many
+    more products that they suggest are added up and ranked where they arise.
     """
     active = products.where("is_active").select(F.col("product_id").alias("other_id"))
     nearest = Window.partitionBy("product_id").orderBy(F.desc("likeness"), "other_id")
     near = (product_likeness(bought).where("likeness > 0").join(active, "other_id", "left_semi")
             .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
-            .select("product_id", "other_id", "likeness"))
-    offers = bought.join(near, "product_id").select(
-        "customer_id", F.col("other_id").alias("product_id"), "likeness", F.lit(False).alias("owned"))
-    owned = bought.select("customer_id", "product_id", F.lit(0).cast("long").alias("likeness"),
-                          F.lit(True).alias("owned"))
-    scores = (offers.unionByName(owned).groupBy("customer_id", "product_id")
+            .select("product_id", "other_id", "likeness", F.lit(False).alias("owned")))
+    # a product also leads to itself, which marks it as owned
+    itself = active.select(F.col("other_id").alias("product_id"), "other_id",
+                           F.lit(0).cast("long").alias("likeness"), F.lit(True).alias("owned"))
+    leads = stage(near.unionByName(itself), "neighbours")
+    scores = (spread_by_key(bought, "customer_id").join(leads, "product_id")
+              .groupBy("customer_id", F.col("other_id").alias("product_id"))
               .agg(F.sum("likeness").alias("total"), F.max("owned").alias("owned")).where("not owned"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("total"), "product_id")
     return (scores.withColumn("recommendation_rank", F.row_number().over(best))
