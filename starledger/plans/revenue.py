@@ -54,6 +54,15 @@ ROLLUP_SCHEMA = ("sale_date date, store_id bigint, product_category string, sale
                  "profit decimal(22,2), sale_month date")
 
 
+def sales_of_touched_months(fact_sales: DataFrame, touched_days: DataFrame) -> DataFrame:
+    """The sales of all months that hold a day of ``touched_days`` (a ``date_id`` column)."""
+    month = month_start(day_from_id(F.col("date_id")))
+    # one row for each month of the calendar, however many sales there are
+    months = F.broadcast(touched_days.select(month.alias("sale_month")).distinct())
+    return fact_sales.withColumn("sale_month", month).join(
+        months, "sale_month", "left_semi").drop("sale_month")
+
+
 def write_daily_rollup(fact_sales: DataFrame, products: DataFrame, location: str,
                        touched_days: DataFrame | None = None) -> None:
     """Write the rollup partitioned by sale month.
@@ -66,10 +75,7 @@ def write_daily_rollup(fact_sales: DataFrame, products: DataFrame, location: str
     """
     spark = fact_sales.sparkSession
     if touched_days is not None:
-        month = month_start(day_from_id(F.col("date_id")))
-        months = touched_days.select(month.alias("sale_month")).distinct()
-        fact_sales = fact_sales.withColumn("sale_month", month).join(
-            months, "sale_month", "left_semi").drop("sale_month")
+        fact_sales = sales_of_touched_months(fact_sales, touched_days)
     sales = distinct_sales(fact_sales)
     rollup = daily_sales_rollup(sales, products).withColumn(
         "sale_month", month_start(F.col("sale_date")))
