@@ -82,12 +82,16 @@ def cohort_retention(wh: Warehouse, max_months: int = 12, min_months: int | None
                          (F.year("acquisition_date") * 12 + F.month("acquisition_date"))
                          .alias("_acq_m")))
     sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # one row for each buyer holds its months with sales, so that sales are shuffled once:
+    # the join and the count of distinct buyers find each customer's months together
     months = (wh.sales().join(F.broadcast(wh.dim_date.select("date_id", "year", "month")),
                               "date_id")
-              .select("customer_id", (F.col("year") * 12 + F.col("month")).alias("_sale_m"))
-              .distinct())
-    offsets = months.join(customers, "customer_id").withColumn(
-        "months_since_acquisition", (F.col("_sale_m") - F.col("_acq_m")).cast("int"))
+              .groupBy("customer_id")
+              .agg(F.collect_set(F.col("year") * 12 + F.col("month")).alias("_sale_months")))
+    offsets = (months.join(customers, "customer_id")
+               .withColumn("_sale_m", F.explode("_sale_months"))
+               .withColumn("months_since_acquisition",
+                           (F.col("_sale_m") - F.col("_acq_m")).cast("int")))
     keep = F.col("months_since_acquisition") <= max_months
     if min_months is not None:
         keep = keep & (F.col("months_since_acquisition") >= min_months)

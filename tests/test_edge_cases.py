@@ -82,6 +82,24 @@ def test_cohort_offsets_keep_negative_and_drop_beyond_twelve(spark):
     assert got == [(-1, D("25.00")), (0, D("50.00")), (1, D("25.00"))]
 
 
+def test_cohorts_count_each_buyer_of_a_month_once(spark):
+    # made up: customer 1 is listed three times, twice in one cohort; customer 3 has no acquisition date
+    listed = [(1, dt.date(2024, 3, 1)), (1, dt.date(2024, 3, 9)), (1, dt.date(2024, 4, 1)),
+              (2, dt.date(2024, 3, 5)), (3, None)]
+    custs = [(c, f"C{c}", "B2B", None, "Small", "X", "R", "Y", day, "Gold", None, None) for c, day in listed]
+    buyers = [1, 1, 1, 2, 3, None, 99]
+    rows = [_sale(i, 1, c, dt.date(2024, 4, i), 1) for i, c in enumerate(buyers, 1)]
+    got = [tuple(r)[:4] for r in customers.cohort_retention(_warehouse(spark, rows, custs=custs)).collect()]
+    assert got == [("2024-03", 3, 1, 2), ("2024-04", 1, 0, 1)]
+
+
+def test_cohorts_shuffle_sales_once(spark):
+    wh = _warehouse(spark, [_sale(1, 1, 1, dt.date(2024, 4, 1), 1)])
+    plan = customers.cohort_retention(wh)._jdf.queryExecution().executedPlan().toString()
+    # one shuffle of the sales and one of the customers
+    assert plan.count("Exchange hashpartitioning(customer_id") == 2, plan
+
+
 def test_dashboard_windows(spark):
     rows = [_sale(1, 1, 1, dt.date(2023, 11, 1), 10), _sale(2, 1, 1, dt.date(2023, 12, 1), 20),
             _sale(3, 1, 1, dt.date(2024, 1, 1), 60), _sale(4, 1, 1, dt.date(2024, 3, 1), 40)]
